@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from couponcast.features.rows import ROW_KEY, with_receipt_day
 from couponcast.functions.days import HORIZON_DAYS
-from couponcast.operators.skew import HotKeys
+from couponcast.operators.skew import HotKeys, find_hot_keys
 from couponcast.operators.windows import GroupAggregate, with_group_aggregates
 
 # The four user counts, and the fields besides the user that each is taken within.
@@ -27,7 +27,7 @@ USER_COUNTS = {
 def with_user_counts(log: DataFrame, hot_users: HotKeys | None = None) -> DataFrame:
     """Add the four ``USER_COUNTS``. They cover the whole log, so they also see rows later than the current one."""
     counts = {name: GroupAggregate(F.sum, F.lit(1), within) for name, within in USER_COUNTS.items()}
-    return with_group_aggregates(log, ["user_id"] if hot_users is None else hot_users, ["row_id"], counts)
+    return with_group_aggregates(log, _hot_users(log) if hot_users is None else hot_users, ["row_id"], counts)
 
 
 def count_by_level(log: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def count_by_level(log: DataFrame, levels: Sequence[str]) -> DataFrame:
         )
         for level in levels
     )
-    return log.select(F.inline(F.array(*groups))).groupBy("level", "user_id", *fields).agg(F.count("*").alias("rows"))
+    return log.select(F.inline(F.array(*groups))).groupBy("user_id", *fields, "level").agg(F.count("*").alias("rows"))
 
 
 def widen_counts(counts: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -54,22 +54,22 @@ def widen_counts(counts: DataFrame, levels: Sequence[str]) -> DataFrame:
         level: GroupAggregate(F.max, F.when(F.col("level") == level, F.col("rows")), USER_COUNTS[level])
         for level in levels[:-1]
     }
-    wide = with_group_aggregates(counts, ["user_id"], _fields(levels), spread)
+    wide = with_group_aggregates(counts, _hot_users(counts), _fields(levels), spread)
     return wide.where(F.col("level") == levels[-1]).withColumnRenamed("rows", levels[-1]).drop("level")
 
 
 def monthly_counts(log: DataFrame) -> DataFrame:
     """Per receipt: its user's receipts in that calendar month, those of the same coupon, and the distinct coupons."""
     receipts = _receipts(log).withColumn("month_start", F.trunc("received", "month"))
-    this_row = F.struct(*ROW_KEY)
+    month, coupon, this_row = ("month_start",), ("month_start", "coupon_id"), F.struct(*ROW_KEY)
     counts = {
-        "month_receipts": GroupAggregate(F.sum, F.lit(1)),
-        "month_same_coupon": GroupAggregate(F.sum, F.lit(1), ("coupon_id",)),
-        "coupon_leader": GroupAggregate(F.min, this_row, ("coupon_id",)),
+        "month_receipts": GroupAggregate(F.sum, F.lit(1), month),
+        "month_same_coupon": GroupAggregate(F.sum, F.lit(1), coupon),
+        "coupon_leader": GroupAggregate(F.min, this_row, coupon),
     }
     # Each coupon has one leading row, so counting the leaders counts the coupons without holding them in a set.
-    distinct = {"month_coupons": GroupAggregate(F.sum, (F.col("coupon_leader") == this_row).cast("int"))}
-    counted = with_group_aggregates(receipts, ["user_id", "month_start"], ["row_id"], counts, distinct)
+    distinct = {"month_coupons": GroupAggregate(F.sum, (F.col("coupon_leader") == this_row).cast("int"), month)}
+    counted = with_group_aggregates(receipts, _hot_users(log), ["row_id"], counts, distinct)
     return counted.select(*ROW_KEY, "month_start", "month_receipts", "month_same_coupon", "month_coupons")
 
 
@@ -83,13 +83,17 @@ def past_counts(log: DataFrame) -> DataFrame:
         "past_15_days": GroupAggregate(F.sum, F.lit(1), order="day", between=(-HORIZON_DAYS, -1)),
     }
     last_day = {"last_day": GroupAggregate(F.max, F.col("day"), order="day", between=earlier)}
-    return with_group_aggregates(receipts, ["user_id"], ["row_id"], counts | last_day).select(
+    return with_group_aggregates(receipts, _hot_users(log), ["row_id"], counts | last_day).select(
         *ROW_KEY,
         *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
         (F.col("day") - F.col("last_day")).alias("days_since_last"),
     )
 
 
+def _hot_users(rows: DataFrame) -> HotKeys:
+    return find_hot_keys(rows, ["user_id"])
+
+
 def _fields(levels: Sequence[str]) -> list[str]:
     return sorted({field for level in levels for field in USER_COUNTS[level]})
 

@@ -18,6 +18,13 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def all_finite(values: Column) -> Column:
+    """Whether an array holds only finite numbers. Unlike ``forall``, this is compiled."""
+    # Searching an array that holds a null gives null, not false.
+    nan, high, low = (F.array_contains(values, value) for value in (math.nan, math.inf, -math.inf))
+    return (nan | high | low).eqNullSafe(False)
+
+
 def finite_or_null(value: Column) -> Column:
     """The value, with NaN and the infinities as null."""
     return F.when(is_finite(value), value)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from couponcast.features.counts import count_by_level, widen_counts
 from couponcast.features.rows import with_outcome
-from couponcast.operators.joins import join_on
-from couponcast.sources.stored import KeyedTable
+from couponcast.session import checkpointed
+from couponcast.sources.stored import KeyedTable, TotalsTable
 from couponcast.sources.tables import OFFLINE_FIELDS, OFFLINE_LOG, text_columns
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -51,11 +51,11 @@ class ReceiptCounts:
     """Row counts per user and per user and coupon. Both lie in one table, so a batch changes both or neither."""
 
     _LEVELS = ("user_rows", "user_coupon_rows")
-    _KEY = ("level", "user_id", "coupon_id")
+    _KEY = ("user_id", "coupon_id", "level")
     _COLUMNS = {**text_columns(*_KEY), "rows": "bigint", "added_rows": "bigint"}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, self._COLUMNS, self._KEY)
+        self.table = TotalsTable(spark, path, self._COLUMNS, self._KEY)
 
     def create(self, history: DataFrame) -> None:
         """Count the history and store the counts."""
@@ -63,12 +63,9 @@ class ReceiptCounts:
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Add a named batch of log rows, writing only the counts that it touches. A known name changes nothing."""
-        new = count_by_level(rows, self._LEVELS).withColumnRenamed("rows", "new_rows")
-        paired = join_on(new, self.table.require().read(), self._KEY, "left", null_safe=True)
-        grown = {name: F.coalesce(name, F.lit(0)) + F.col("new_rows") for name in ("rows", "added_rows")}
-        self.table.upsert(paired.withColumns(grown), batch)
+        self.table.require().upsert(count_by_level(rows, self._LEVELS).withColumn("added_rows", F.col("rows")), batch)
 
     def read(self) -> DataFrame:
         """One row per user and coupon with both counts, and how many of the pair's rows came from merged batches."""
-        counts = widen_counts(self.table.read(), self._LEVELS)
+        counts = widen_counts(checkpointed(self.table.read()), self._LEVELS)
         return counts.select("user_id", "coupon_id", *self._LEVELS, "added_rows")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couponcast.functions.numbers import is_finite
+from couponcast.functions.numbers import all_finite
 
 
 class Shape(NamedTuple):
@@ -47,7 +47,7 @@ def screen_shape(samples: DataFrame, shape: Shape, finite: bool = True) -> Scree
     """Set aside the samples of another size and, with ``finite``, those that hold a null, NaN or infinity."""
     reason = F.when(F.size("features") != shape.size, f"not {shape.size} values")
     if finite:
-        reason = reason.when(~F.forall("features", is_finite).eqNullSafe(True), "a value is not finite")
+        reason = reason.when(~all_finite(F.col("features")), "a value is not finite")
     return _screen(samples, reason)
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from couponcast.operators.joins import join_on
-from couponcast.operators.skew import SHARD, HotKeys, find_hot_keys
+from couponcast.operators.skew import SHARD, HotKeys
+
+_CELL = "_cell"
 
 
 @dataclass(frozen=True)
@@ -32,52 +32,60 @@ class GroupAggregate:
         """The columns, besides the owner, on which the result depends."""
         return (*self.within, self.order) if self.order else self.within
 
-    def window(self, owner: Sequence[str]) -> WindowSpec:
-        """The rows, or partial results, that feed one result."""
-        group = Window.partitionBy(*owner, *self.within)
-        return group.orderBy(self.order).rangeBetween(*self.between) if self.order else group
+    def frame(self, group: Sequence[str]) -> WindowSpec:
+        """The rows, or partial results, of a group that feed one result."""
+        window = Window.partitionBy(*group)
+        return window.orderBy(self.order).rangeBetween(*self.between) if self.order else window
 
 
 Step = Mapping[str, GroupAggregate]
 
 
-def with_group_aggregates(
-    rows: DataFrame, owner: Sequence[str] | HotKeys, spread_by: Sequence[str], *steps: Step
-) -> DataFrame:
+def with_group_aggregates(rows: DataFrame, owner: HotKeys, spread_by: Sequence[str], *steps: Step) -> DataFrame:
     """Add the named aggregates to every row. Null is a value in all keys, and a step may read earlier steps' columns.
 
-    Ordinary owners are shuffled once, and all windows run on that partitioning. Frequent owners would each fill one
-    task, so their rows are sharded by ``spread_by``, aggregated per shard and joined to the merged results.
+    Ordinary owners are shuffled once, and all windows run on that partitioning. A frequent owner would fill one task
+    that way, so its rows are cut into shards by ``spread_by``, and each shard is sent the results that it needs.
     """
-    hot = owner if isinstance(owner, HotKeys) else find_hot_keys(rows, owner)
-    ordinary = (rows.where(~hot.is_hot) if hot else rows).repartition(*hot.keys)
+    ordinary = (rows.where(~owner.is_hot) if owner else rows).repartition(*owner.keys)
     for step in steps:
-        ordinary = _over_rows(ordinary, hot.keys, step)
-    if not hot:
+        ordinary = ordinary.withColumns(
+            {name: spec.merge(spec.value).over(spec.frame([*owner.keys, *spec.within])) for name, spec in _by_sort(step)}
+        )
+    if not owner:
         return ordinary
-    sharded = rows.where(hot.is_hot).withColumn(SHARD, hot.shard(spread_by))
+    sharded = rows.where(owner.is_hot).withColumn(SHARD, owner.shard(spread_by))
     for step in steps:
-        sharded = _over_shards(sharded, hot.keys, step)
+        sharded = _deliver(sharded, _shard_results(sharded, owner.keys, step), [*owner.keys, SHARD], step)
     return ordinary.unionByName(sharded.drop(SHARD))
 
 
-def _over_rows(rows: DataFrame, owner: Sequence[str], step: Step) -> DataFrame:
-    # Longer keys come before their prefixes, which can then reuse the same sort.
-    by_sort = sorted(step.items(), key=lambda item: item[1].cell, reverse=True)
-    return rows.withColumns({name: spec.merge(spec.value).over(spec.window(owner)) for name, spec in by_sort})
-
+def _shard_results(rows: DataFrame, owner: Sequence[str], step: Step) -> DataFrame:
+    """One row per shard and cell that occur together, holding that cell's aggregates over all shards.
 
-def _over_shards(rows: DataFrame, owner: Sequence[str], step: Step) -> DataFrame:
-    """Windows here see one partial result per shard and ``order`` value, however many rows the owner has."""
-    by_cell = defaultdict(dict)
+    The window sees one partial result per shard and ``order`` value, however many rows the owner has.
+    """
+    cells = sorted({spec.cell for spec in step.values()})
+    columns = sorted({column for cell in cells for column in cell})
+    partial = rows.groupingSets([(*owner, SHARD, *cell) for cell in cells], *owner, SHARD, *columns).agg(
+        F.grouping_id().alias(_CELL), *(spec.merge(spec.value).alias(name) for name, spec in step.items())
+    )
+    # Columns outside a row's cell are null, so one partitioning serves every kind of cell.
+    group = [*owner, *sorted({column for spec in step.values() for column in spec.within}), _CELL]
+    merged = {}
     for name, spec in step.items():
-        by_cell[spec.cell][name] = spec
-    result = rows
-    for cell, specs in by_cell.items():
-        keys = [*owner, *cell, SHARD]
-        partial = rows.groupBy(*keys).agg(*(spec.merge(spec.value).alias(name) for name, spec in specs.items()))
-        merged = partial.withColumns(
-            {name: spec.merge(F.col(name)).over(spec.window(owner)) for name, spec in specs.items()}
-        )
-        result = join_on(result, merged, keys, "left", null_safe=True)
-    return result
+        own_cell = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in spec.cell)
+        merged[name] = spec.merge(F.when(F.col(_CELL) == own_cell, F.col(name))).over(spec.frame(group))
+    return partial.withColumns(merged)
+
+
+def _deliver(rows: DataFrame, results: DataFrame, shard: Sequence[str], step: Step) -> DataFrame:
+    """Shuffle the results in among the rows and copy each across its cell: one shuffle in place of a join per cell."""
+    mixed = rows.unionByName(results, allowMissingColumns=True).repartition(*shard)
+    copied = {name: F.max(name).over(Window.partitionBy(*shard, *spec.cell)) for name, spec in _by_sort(step)}
+    return mixed.withColumns(copied).where(F.col(_CELL).isNull()).drop(_CELL)
+
+
+def _by_sort(step: Step) -> list[tuple[str, GroupAggregate]]:
+    """Longer cells before their prefixes, whose windows can then reuse the same sort."""
+    return sorted(step.items(), key=lambda item: item[1].cell, reverse=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class Table:
         """Whether any write has finished."""
         return self.versions.exists()
 
-    def require(self) -> Table:
+    def require(self) -> Self:
         """This table, after checking that it was written. Otherwise a wrong path would read as an empty table."""
         self.versions.latest()
         return self
@@ -85,10 +86,9 @@ class CsvTable(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which null is a key value like any other.
+    """A table with one row per key, in which null is a key value like any other and the newest row of a key wins.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Reading lets the newest
-    row of each key win.
+    An upsert writes only the changed rows, so its cost follows the batch and not the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, key: Sequence[str]) -> None:
@@ -96,21 +96,31 @@ class KeyedTable(Table):
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, batch: str | int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
+        """Merge in ``rows``, which hold each key at most once."""
         self.append(rows, batch)
         if len(self._current_paths()) > MAX_PENDING_UPSERTS:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The newest row of every key."""
+        """The current row of every key."""
         paths = self._current_paths()
-        if len(paths) < 2:
-            return self._scan(paths)
+        return self._merged(paths).select(*self.columns) if len(paths) > 1 else self._scan(paths)
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
+        """The bulk of the table meets the changes in an anti join, so it isn't shuffled while they are few."""
         *upserts, base = (self._scan([path]) for path in paths)
         changed = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
         newest = first_rows(changed, self.key, ["_age"]) if len(upserts) > 1 else changed
         untouched = join_on(base, changed.select(self.key), self.key, "left_anti", null_safe=True)
-        return untouched.unionByName(newest.drop("_age")).select(*self.columns)
+        return untouched.unionByName(newest.drop("_age"))
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table of running totals: an upsert adds to a key's numbers, without having to read them first."""
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in self.columns if name not in self.key)
+        return self._scan(paths).groupBy(self.key).agg(*totals)
 
 
 def store(rows: DataFrame, path: str) -> Table:

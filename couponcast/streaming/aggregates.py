@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from couponcast.features.counts import USER_COUNTS, count_by_level, widen_counts
 from couponcast.operators.grouping import first_rows
 from couponcast.reports.redemption import by_merchant_and_day
-from couponcast.sources.stored import KeyedTable
+from couponcast.sources.stored import KeyedTable, TotalsTable
 from couponcast.sources.tables import Columns, text_columns
 from couponcast.streaming.runner import StreamJob
 
@@ -31,19 +31,6 @@ class RunningAggregate(StreamJob):
         return self.table.read()
 
 
-class UserCounts(RunningAggregate):
-    """The four user counts, for every combination of user, coupon and receipt day seen so far."""
-
-    key = ("level", "user_id", "coupon_id", "date_received")
-    columns = {**text_columns(*key), "rows": "bigint"}
-
-    def transform(self, log: DataFrame) -> DataFrame:
-        return count_by_level(log, list(USER_COUNTS))
-
-    def read(self) -> DataFrame:
-        return widen_counts(self.table.read(), list(USER_COUNTS)).select(*self.key[1:], *USER_COUNTS)
-
-
 class CouponEntities(RunningAggregate):
     """Each coupon's row with the lowest id so far, and its number of rows."""
 
@@ -71,3 +58,27 @@ class DailyRedemptions(RunningAggregate):
 
     def transform(self, log: DataFrame) -> DataFrame:
         return by_merchant_and_day(log)
+
+
+class UserCounts(StreamJob):
+    """The four user counts, for every combination of user, coupon and receipt day seen so far.
+
+    There are about as many such counts as log rows, too many to hold a second time as streaming state. Each batch is
+    counted on its own and added to the stored totals.
+    """
+
+    _GROUP = ("user_id", "coupon_id", "date_received")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        key = (*self._GROUP, "level")
+        self.table = TotalsTable(spark, f"{folder}/table", {**text_columns(*key), "rows": "bigint"}, key)
+        super().__init__(spark, folder, [self.table])
+
+    def transform(self, log: DataFrame) -> DataFrame:
+        return log.select(*self._GROUP)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.table.upsert(count_by_level(rows, list(USER_COUNTS)), batch)
+
+    def read(self) -> DataFrame:
+        return widen_counts(self.table.read(), list(USER_COUNTS)).select(*self._GROUP, *USER_COUNTS)

@@ -11,7 +11,7 @@ from couponcast.functions.numbers import clamped, predicts_positive
 from couponcast.jobs.predictions import PREDICTION_COLUMNS
 from couponcast.models.trees import TreeModel
 from couponcast.reports.scores import scored_by
-from couponcast.sources.stored import KeyedTable, Table
+from couponcast.sources.stored import Table, TotalsTable
 from couponcast.streaming.runner import StreamJob
 
 
@@ -43,7 +43,7 @@ class AccuracyMonitor(StreamJob):
     _TOTALS = {"pairs": "bigint", "redeemed": "bigint", "score_total": "double", "correct": "bigint"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/table", {"score_day": "date", **self._TOTALS}, ["score_day"])
+        self.table = TotalsTable(spark, f"{folder}/table", {"score_day": "date", **self._TOTALS}, ["score_day"])
         super().__init__(spark, folder, [self.table])
 
     def transform(self, scores: DataFrame, log: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ class AccuracyMonitor(StreamJob):
             F.sum("score").alias("score_total"),
             F.count_if(predicts_positive(F.col("score")) == F.col("redeemed")).alias("correct"),
         )
-        days = added.unionByName(self.table.read()).groupBy("score_day")
-        self.table.upsert(days.agg(*(F.sum(name).alias(name) for name in self._TOTALS)), batch)
+        self.table.upsert(added, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
