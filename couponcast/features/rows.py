@@ -69,6 +69,11 @@ def with_outcome(log: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     )
 
 
+def with_target(rows: DataFrame) -> DataFrame:
+    """Add ``target`` to rows that already have a ``label``. A late redemption is as bad as none."""
+    return rows.withColumn("target", binary_target(F.col("label")))
+
+
 def receipt_outcomes(log: DataFrame) -> DataFrame:
     """The log's receipts, each with its outcome."""
     return with_outcome(log).where(F.col("is_receipt"))

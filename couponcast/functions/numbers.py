@@ -32,7 +32,7 @@ def finite_or_null(value: Column) -> Column:
 
 def finite_or_zero(value: Column) -> Column:
     """The value, with null, NaN and the infinities as 0."""
-    return finite_or_null(value).otherwise(0.0)
+    return F.coalesce(finite_or_null(value), F.lit(0.0))
 
 
 def zero_missing_and_overflow(value: Column) -> Column:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field, fields
 from functools import partial
+from typing import Any
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 
 from couponcast.session import concurrently
+from couponcast.sources.tables import small_table
 
 _MLLIB_PARTS = (GBTClassificationModel, RandomForestClassificationModel, RandomForestRegressionModel)
 
@@ -41,12 +44,22 @@ class _Writer(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
+        metadata = small_table(self.sparkSession, [(json.dumps(self._metadata()),)], {"value": "string"})
+        saves = [partial(part.save, f"{path}/part-{index}") for index, part in enumerate(self.model.parts)]
+        concurrently(self.sparkSession, [*saves, lambda: metadata.write.text(f"{path}/metadata")])
+
+    def _metadata(self) -> dict[str, Any]:
+        """The fields that MLlib's readers expect, and the model's own."""
         model = self.model
-        values = {item.name: getattr(model, item.name) for item in fields(model) if item.name != "parts"}
-        described = {"values": values, "parts": [type(part).__name__ for part in model.parts]}
-        saves = [partial(part.save, f"{path}/part-{index}") for index, part in enumerate(model.parts)]
-        saves.append(partial(DefaultParamsWriter.saveMetadata, model, path, self.sparkSession, described))
-        concurrently(self.sparkSession, saves)
+        return {
+            "class": _class_name(type(model)),
+            "uid": model.uid,
+            "sparkVersion": self.sparkSession.version,
+            "paramMap": {},
+            "defaultParamMap": {},
+            "values": {item.name: getattr(model, item.name) for item in fields(model) if item.name != "parts"},
+            "parts": [type(part).__name__ for part in model.parts],
+        }
 
 
 class _Reader(MLReader):
@@ -55,10 +68,13 @@ class _Reader(MLReader):
         self.model_class = model_class
 
     def load(self, path: str) -> CompositeModel:
-        expected = f"{self.model_class.__module__}.{self.model_class.__name__}"
-        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession, expected)
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession, _class_name(self.model_class))
         known = {kind.__name__: kind for kind in (*_MLLIB_PARTS, *CompositeModel.__subclasses__())}
         loads = (partial(known[name].load, f"{path}/part-{index}") for index, name in enumerate(metadata["parts"]))
         model = self.model_class(parts=concurrently(self.sparkSession, loads), **metadata["values"])
         model.uid = metadata["uid"]
         return model
+
+
+def _class_name(model_class: type) -> str:
+    return f"{model_class.__module__}.{model_class.__name__}"

@@ -79,7 +79,7 @@ QUICK = Profile(
     classifier=replace(FULL.classifier, rounds=12, learning_rate=0.2),
     forest=replace(FULL.forest, trees=20),
     scanning=replace(FULL.scanning, trees=8, folds=2),
-    cascade=Cascading(layer=replace(FULL.cascade.layer, trees=20, folds=2), layer_limit=3),
+    cascade=Cascading(layer=replace(FULL.cascade.layer, trees=20, folds=2), layer_limit=2),
 )
 
 PROFILES = {"full": FULL, "quick": QUICK}

@@ -24,6 +24,11 @@ def input_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(finite_or_zero(F.col(name).cast("double")) for name in inputs)))
 
 
+def dense_values(vector: str) -> Column:
+    """The numbers of a dense vector column, read in place; ``vector_to_array`` would convert every row twice."""
+    return F.unwrap_udt(vector)["values"]
+
+
 @contextmanager
 def laid_out(rows: DataFrame, row_id: str, expansion: int = 1) -> Iterator[DataFrame]:
     """Cache ``rows`` in an arrangement that depends on their ids alone.

@@ -165,6 +165,7 @@ def _accumulate(
     """Run ``accumulate`` along each range, after a leading carry row that stands for all earlier ranges."""
     ranged = Ranges.over(rows, order).assign(rows).withColumns(dict(values))
     summaries = ranged.groupBy(RANGE).agg(*(summarize(name).alias(name) for name in values))
+    # The only window without partitions. It sees one row per range, so never more than MAX_RANGES.
     earlier_ranges = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carries = summaries.withColumns({name: accumulate(name).over(earlier_ranges) for name in values})
 

@@ -49,9 +49,8 @@ def with_group_aggregates(rows: DataFrame, owner: HotKeys, spread_by: Sequence[s
     """
     ordinary = (rows.where(~owner.is_hot) if owner else rows).repartition(*owner.keys)
     for step in steps:
-        ordinary = ordinary.withColumns(
-            {name: spec.merge(spec.value).over(spec.frame([*owner.keys, *spec.within])) for name, spec in _by_sort(step)}
-        )
+        direct = {name: spec.merge(spec.value).over(spec.frame([*owner.keys, *spec.within])) for name, spec in step.items()}
+        ordinary = _add_windows(ordinary, owner.keys, step, direct)
     if not owner:
         return ordinary
     sharded = rows.where(owner.is_hot).withColumn(SHARD, owner.shard(spread_by))
@@ -82,10 +81,16 @@ def _shard_results(rows: DataFrame, owner: Sequence[str], step: Step) -> DataFra
 def _deliver(rows: DataFrame, results: DataFrame, shard: Sequence[str], step: Step) -> DataFrame:
     """Shuffle the results in among the rows and copy each across its cell: one shuffle in place of a join per cell."""
     mixed = rows.unionByName(results, allowMissingColumns=True).repartition(*shard)
-    copied = {name: F.max(name).over(Window.partitionBy(*shard, *spec.cell)) for name, spec in _by_sort(step)}
-    return mixed.withColumns(copied).where(F.col(_CELL).isNull()).drop(_CELL)
-
-
-def _by_sort(step: Step) -> list[tuple[str, GroupAggregate]]:
-    """Longer cells before their prefixes, whose windows can then reuse the same sort."""
-    return sorted(step.items(), key=lambda item: item[1].cell, reverse=True)
+    copies = {name: F.max(name).over(Window.partitionBy(*shard, *spec.cell)) for name, spec in step.items()}
+    return _add_windows(mixed, shard, step, copies).where(F.col(_CELL).isNull()).drop(_CELL)
+
+
+def _add_windows(rows: DataFrame, partition: Sequence[str], step: Step, columns: Mapping[str, Column]) -> DataFrame:
+    """Sort once for a cell and all its prefixes. Left to itself, the optimizer would sort again for every window."""
+    sorted_by = None
+    for name, spec in sorted(step.items(), key=lambda item: item[1].cell, reverse=True):
+        if sorted_by is None or sorted_by[: len(spec.cell)] != spec.cell:
+            sorted_by = spec.cell
+            rows = rows.sortWithinPartitions(*partition, *sorted_by)
+        rows = rows.withColumn(name, columns[name])
+    return rows

@@ -18,7 +18,7 @@ from couponcast.models.cascade import Cascade, fit_cascade
 from couponcast.models.deep_forest import DeepForest, DeepForestModel
 from couponcast.models.forests import FOLD, find_classes, fit_forest_pairs, with_folds
 from couponcast.models.scanning import fit_scanner
-from couponcast.models.settings import QUICK, Forests, Profile
+from couponcast.models.settings import QUICK, Cascading, Forests, Profile
 from couponcast.models.training import laid_out
 from couponcast.operators.holdouts import ROLE, with_random_holdout
 from couponcast.operators.slicing import Screened, Shape, image_patches, screen_length, screen_shape, sequence_slices
@@ -45,6 +45,9 @@ class SampleSet(NamedTuple):
 SEQUENCES = SampleSet(SPEND_SEQUENCES, Shape(1, 28), windows=(14, 21))
 IMAGES = SampleSet(VISIT_GRIDS, Shape(7, 8), windows=(5, 6))
 
+# A cascade without scanning is cheap, so its quick form may grow further than that of a whole deep forest.
+QUICK_CASCADE = replace(QUICK.cascade, layer_limit=4)
+
 
 def slice_sequences(spark: SparkSession, data_dir: str, width: int = 7, stride: int = 3) -> DataFrame:
     """Every sequence cut into overlapping slices that carry its label."""
@@ -97,15 +100,17 @@ def scan_images(spark: SparkSession, data_dir: str, profile: Profile = QUICK) ->
     return _scan(spark, data_dir, IMAGES, profile)
 
 
-def cascade_growth(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
+def cascade_growth(spark: SparkSession, data_dir: str, settings: Cascading = QUICK_CASCADE) -> DataFrame:
     """The holdout accuracy of each layer of a cascade grown on the raw images, and whether it was kept."""
-    cascade, _ = _grow_cascade(spark, data_dir, profile)
+    cascade, _ = _grow_cascade(spark, data_dir, settings)
     return cascade.growth(spark)
 
 
-def cascade_classify(spark: SparkSession, data_dir: str, profile: Profile = QUICK, shop_type: int = 20) -> DataFrame:
+def cascade_classify(
+    spark: SparkSession, data_dir: str, settings: Cascading = QUICK_CASCADE, shop_type: int = 20
+) -> DataFrame:
     """Every image classified by a cascade without scanning, with the probability of one shop type picked out."""
-    cascade, samples = _grow_cascade(spark, data_dir, profile)
+    cascade, samples = _grow_cascade(spark, data_dir, settings)
     picked = class_probability(F.col("probs"), cascade.classes, shop_type).alias(f"prob_{shop_type}")
     return cascade.transform(samples).select("sample_id", "label", ROLE, "forest_probs", "probs", "predicted", picked)
 
@@ -139,10 +144,10 @@ def _scan(spark: SparkSession, data_dir: str, kind: SampleSet, profile: Profile)
     return scanner.transform(samples).select("sample_id", "label", F.col("features").alias("scanned"))
 
 
-def _grow_cascade(spark: SparkSession, data_dir: str, profile: Profile) -> tuple[Cascade, DataFrame]:
+def _grow_cascade(spark: SparkSession, data_dir: str, settings: Cascading) -> tuple[Cascade, DataFrame]:
     usable = IMAGES.screen(spark, data_dir).accepted
-    samples = with_random_holdout(usable, "sample_id", profile.cascade.holdout, seed=0, label="label")
-    return fit_cascade(samples, find_classes(samples), profile.cascade), samples
+    samples = with_random_holdout(usable, "sample_id", settings.holdout, seed=0, label="label")
+    return fit_cascade(samples, find_classes(samples), settings), samples
 
 
 def _classify(spark: SparkSession, data_dir: str, kind: SampleSet, profile: Profile) -> DataFrame:

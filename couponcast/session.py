@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM won't optimize a longer method, so stages that apply many models run faster without being fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -79,7 +79,8 @@ class CsvTable(Table):
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.columns)).options(**self._FORMAT)
-        return reader.csv(list(paths), mode="FAILFAST", multiLine="string" in self.columns.values())
+        # Any null marker but the default keeps a quoted empty text apart from a missing field.
+        return reader.csv(list(paths), mode="FAILFAST", nullValue="\0", multiLine="string" in self.columns.values())
 
     def _write(self, rows: DataFrame, path: str) -> None:
         self._conformed(rows).write.options(**self._FORMAT).csv(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -52,9 +52,21 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small tables take the paths of huge ones: frequent keys are sharded and nothing is broadcast."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from couponcast.models.settings import QUICK, Cascading, Forests
 from tests.made_up import SOURCES
 
+# The smallest models that still exercise every step, for tests of mechanics rather than of accuracy.
+TINY = replace(
+    QUICK,
+    ranker=replace(QUICK.ranker, rounds=2, depth=3),
+    classifier=replace(QUICK.classifier, rounds=2, depth=3),
+    forest=replace(QUICK.forest, trees=3, depth=3),
+    tree=replace(QUICK.tree, depth=3),
+    scanning=Forests(pairs=1, trees=4, split_share=0.4, folds=2),
+    cascade=Cascading(Forests(pairs=1, trees=4, split_share=0.4, folds=2), layer_limit=1),
+)
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -43,9 +59,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9, key_columns: int | None = None
+) -> None:
     """Equal as bags of rows, with doubles compared up to rounding and NaN equal to itself."""
-    actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = (
+        sorted(map(tuple, rows), key=lambda row: _sort_key(row[:key_columns])) for rows in (actual, expected)
+    )
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
@@ -63,6 +83,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task produces."""
+    sizes = [row["count"] for row in rows.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def read_csv_parts(folder: str) -> list[dict[str, str]]:
+    """The records of a folder of CSV parts with headers, in order of file name."""
+    parts = sorted(Path(folder).glob("part-*.csv"))
+    return [record for part in parts for record in csv.DictReader(io.StringIO(part.read_text("utf-8")))]
+
+
+def snapshot(folder: Path) -> dict[str, int]:
+    """Every file below a folder with its modification time."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if isinstance(value, str | int) or hasattr(value, "isoformat")]
     return exact, [f"{value + 0.0:.9e}" if isinstance(value, float) else repr(value) for value in row]
