@@ -137,7 +137,10 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, handler: Callable, *folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(
-            name, help=handler.__doc__, description=handler.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         added.set_defaults(handler=handler)
         for folder in folders:

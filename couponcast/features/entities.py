@@ -135,12 +135,14 @@ def coupon_graph(log: DataFrame) -> EntityGraph:
     )
     received = parse_day(F.col("date_received")).alias("received")
     band = distance_band(F.col("distance")).alias("band")
+    offers = with_offer(coupons).select("coupon_id", "merchant_id", "discount_rate", *OFFER_MEASURES, received)
+    discounts = with_offer(discount_table(coupons)).select("merchant_id", "rate", received)
     return EntityGraph(
         entities=[
             Entity("user", "user_id", users.select("user_id", F.col("coupon_id").alias("first_coupon"))),
             Entity("merchant", "merchant_id", merchants.select("merchant_id", "user_id", band)),
-            Entity("coupon", "coupon_id", with_offer(coupons).select("coupon_id", "merchant_id", "discount_rate", *OFFER_MEASURES, received)),
-            Entity("discount", "merchant_id", with_offer(discount_table(coupons)).select("merchant_id", "rate", received)),
+            Entity("coupon", "coupon_id", offers),
+            Entity("discount", "merchant_id", discounts),
         ],
         links=[
             Link(parent="user", child="merchant", foreign_key="user_id"),

@@ -117,4 +117,5 @@ def _median_bands(events: DataFrame) -> DataFrame:
     balance = 2 * F.sum("count").over(merchant.orderBy("band")) - F.sum("count").over(merchant)
     lower = F.min(F.when(F.col("balance") >= 0, F.col("band")))
     upper = F.min(F.when(F.col("balance") > 0, F.col("band")))
-    return histogram.withColumn("balance", balance).groupBy("merchant_id").agg(((lower + upper) / 2).alias("median_band"))
+    median = ((lower + upper) / 2).alias("median_band")
+    return histogram.withColumn("balance", balance).groupBy("merchant_id").agg(median)

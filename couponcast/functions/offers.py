@@ -1,4 +1,4 @@
-"""Terms of a discount text: ``threshold:reduction`` such as ``35:6``, or the share of the price paid such as ``0.92``."""
+"""Terms of a discount text: ``threshold:reduction`` as in ``35:6``, or the share of the price paid as in ``0.92``."""
 
 from __future__ import annotations
 

@@ -61,7 +61,8 @@ def convert_offline_log(log: DataFrame, output_dir: str) -> Loaded:
     checked = converted.withColumn("failing_columns", F.concat_ws(",", *failures))
     is_clean = F.col("failing_columns") == ""
     typed = checked.where(is_clean).select("row_id", "typed.*")
-    rejected = checked.where(~is_clean).select("row_id", *OFFLINE_FIELDS, F.split("failing_columns", ",").alias("failing_columns"))
+    failing = F.split("failing_columns", ",").alias("failing_columns")
+    rejected = checked.where(~is_clean).select("row_id", *OFFLINE_FIELDS, failing)
     writes = [partial(store, typed, f"{output_dir}/typed_log"), partial(store, rejected, f"{output_dir}/quarantine")]
     return Loaded(*concurrently(log.sparkSession, writes))
 

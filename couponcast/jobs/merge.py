@@ -21,7 +21,13 @@ class CorrectedLog:
     """
 
     _VERSION = ("changed_at", "change_id")
-    _COLUMNS = {**OFFLINE_LOG.columns, "origin": "string", "label": "int", "changed_at": "timestamp", "change_id": "bigint"}
+    _COLUMNS = {
+        **OFFLINE_LOG.columns,
+        "origin": "string",
+        "label": "int",
+        "changed_at": "timestamp",
+        "change_id": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, self._COLUMNS, ["row_id"])
@@ -34,7 +40,8 @@ class CorrectedLog:
     def merge(self, corrections: DataFrame) -> None:
         """Apply each row's latest correction, where it is newer than the stored row."""
         version = F.struct(*self._VERSION)
-        latest = corrections.groupBy("row_id").agg(F.max_by(F.struct(*OFFLINE_FIELDS, *self._VERSION), version).alias("row"))
+        winner = F.max_by(F.struct(*OFFLINE_FIELDS, *self._VERSION), version)
+        latest = corrections.groupBy("row_id").agg(winner.alias("row"))
         stored = self.table.require().read().select("row_id", "origin", version.alias("stored_version"))
         paired = latest.select("row_id", "row.*").join(stored, "row_id", "left")
         # A row that was never corrected has a version of nulls, which sorts before any other.

@@ -1,4 +1,4 @@
-"""Per-key selections and summaries. Each reduces its groups before the shuffle, so a frequent key costs nothing extra."""
+"""Per-key selections and summaries. Groups are reduced before the shuffle, so a frequent key costs nothing extra."""
 
 from __future__ import annotations
 

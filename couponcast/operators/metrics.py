@@ -108,7 +108,8 @@ def with_score_tile(scored: DataFrame, tiles: int, name: str, row_id: str = "row
 
 def _outcome_counts(scored: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     positive = F.col("positive")
-    return scored.groupBy(*keys).agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"), *more)
+    counts = (F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
+    return scored.groupBy(*keys).agg(*counts, *more)
 
 
 def _as_tied_blocks(counts: DataFrame) -> DataFrame:

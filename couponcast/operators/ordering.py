@@ -95,7 +95,7 @@ def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def forward_fill(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """Replace each null or NaN in ``columns`` with the nearest earlier value, however far back; null if there is none."""
+    """Replace each null or NaN in ``columns`` with the nearest earlier value, however far back, or else null."""
     floating = {name for name, data_type in rows.dtypes if data_type in ("float", "double")}
     values = {name: F.when(~F.isnan(name), F.col(name)) if name in floating else F.col(name) for name in columns}
     position = order_key(order) if len(order) > 1 else order_key(order)["by_0"]

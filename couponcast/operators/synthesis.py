@@ -20,7 +20,14 @@ from couponcast.operators.skew import find_hot_keys
 from couponcast.session import checkpointed
 
 DATE_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "weekday": F.weekday}
-NUMERIC_AGGREGATES = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp, "skew": sample_skewness}
+NUMERIC_AGGREGATES = {
+    "sum": F.sum,
+    "mean": F.avg,
+    "min": F.min,
+    "max": F.max,
+    "std": F.stddev_samp,
+    "skew": sample_skewness,
+}
 
 
 class Entity(NamedTuple):

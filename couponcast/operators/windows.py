@@ -49,7 +49,9 @@ def with_group_aggregates(rows: DataFrame, owner: HotKeys, spread_by: Sequence[s
     """
     ordinary = (rows.where(~owner.is_hot) if owner else rows).repartition(*owner.keys)
     for step in steps:
-        direct = {name: spec.merge(spec.value).over(spec.frame([*owner.keys, *spec.within])) for name, spec in step.items()}
+        direct = {
+            name: spec.merge(spec.value).over(spec.frame([*owner.keys, *spec.within])) for name, spec in step.items()
+        }
         ordinary = _add_windows(ordinary, owner.keys, step, direct)
     if not owner:
         return ordinary

@@ -133,3 +133,13 @@ def synthesize_linked_features(spark: SparkSession, data_dir: str, target: str =
     A column's name spells its path: ``merchant__mean__coupon__rate`` is the mean rate of the merchant's coupons.
     """
     return coupon_graph(read_combined_log(spark, data_dir)).synthesize(target, depth).rows
+
+
+def synthesize_merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generated features of each merchant, which has both a parent to inherit from and children to aggregate."""
+    return synthesize_linked_features(spark, data_dir, "merchant")
+
+
+def synthesize_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generated features of each user: aggregates over its merchants' aggregates of their coupons."""
+    return synthesize_linked_features(spark, data_dir, "user")

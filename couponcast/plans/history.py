@@ -91,4 +91,5 @@ WITH activity AS (
            {_REDEEMED} AS online_redeemed
     FROM {with_outcome("online_log")} GROUP BY user_id)
 SELECT *, online_redeemed / nullif(online_receipts, 0) AS online_redemption_rate
-FROM (SELECT row_id, coalesce(COLUMNS('online_.*'), 0) AS '\\0' FROM scoring_receipts LEFT JOIN activity USING (user_id))"""
+FROM (SELECT row_id, coalesce(COLUMNS('online_.*'), 0) AS '\\0'
+      FROM scoring_receipts LEFT JOIN activity USING (user_id))"""

@@ -48,8 +48,8 @@ def forward_fill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return forward_fill(FEATURE_ROWS.read(spark, data_dir).drop("label"), ["row_id"], FEATURE_COLUMNS)
 
 
-FORWARD_FILL_FEATURES_SQL = f"""
-SELECT row_id, {", ".join(f"last_value(nullif({name}, 'nan') IGNORE NULLS) OVER w AS {name}" for name in FEATURE_COLUMNS)}
+FORWARD_FILL_FEATURES_SQL = """
+SELECT row_id, last_value(nullif(COLUMNS('f[0-9]+'), 'nan') IGNORE NULLS) OVER w AS '\\0'
 FROM feature_rows WINDOW w AS (ORDER BY row_id)"""
 
 

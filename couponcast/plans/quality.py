@@ -98,7 +98,8 @@ def composite_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPOSITE_KEY_COLLISIONS_SQL = f"""
 WITH {COMBINED},
-ids AS (SELECT coalesce(user_id, '0') AS u, coalesce(merchant_id, '0') AS m, coalesce(coupon_id, '0') AS c FROM combined)
+ids AS (
+    SELECT coalesce(user_id, '0') AS u, coalesce(merchant_id, '0') AS m, coalesce(coupon_id, '0') AS c FROM combined)
 SELECT key_name, a || b AS key_text, count(DISTINCT (a, b)) AS pairs, count(*) AS row_count
 FROM (SELECT 'unid' AS key_name, u AS a, c AS b FROM ids
       UNION ALL SELECT 'umid', u, m FROM ids UNION ALL SELECT 'mcid', m, c FROM ids)

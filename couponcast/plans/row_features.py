@@ -45,7 +45,8 @@ def receipt_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECEIPT_ROW_FEATURES_SQL = f"""
-WITH {COMBINED} SELECT split, row_id, rate, threshold, reduction, kind, band, weekday, monthday, weekend FROM combined"""
+WITH {COMBINED}
+SELECT split, row_id, rate, threshold, reduction, kind, band, weekday, monthday, weekend FROM combined"""
 
 
 def receipt_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ SELECT split, row_id, count(*) OVER past AS past_receipts,
                       RANGE BETWEEN INTERVAL 15 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS past_15_days,
        (received - max(received) OVER past)::INT AS days_since_last
 FROM combined WHERE is_receipt
-WINDOW past AS (PARTITION BY user_id ORDER BY received RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+WINDOW past AS (PARTITION BY user_id ORDER BY received
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
 
 
 def receipt_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

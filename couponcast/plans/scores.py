@@ -72,7 +72,8 @@ THRESHOLD_ACCURACY_SQL = f"""
 WITH {MATCHED}, finite AS (SELECT * FROM (SELECT positive, {_STACKED} FROM matched) WHERE isfinite(score))
 SELECT model, {count_where("score >= 0.5 AND positive")} AS true_pos,
        {count_where("score >= 0.5 AND NOT positive")} AS false_pos,
-       {count_where("score < 0.5 AND NOT positive")} AS true_neg, {count_where("score < 0.5 AND positive")} AS false_neg,
+       {count_where("score < 0.5 AND NOT positive")} AS true_neg,
+       {count_where("score < 0.5 AND positive")} AS false_neg,
        (true_pos + true_neg) / nullif(count(score), 0) AS accuracy
 FROM {_MODELS} LEFT JOIN finite USING (model) WHERE model <> 'ranker' GROUP BY model"""
 

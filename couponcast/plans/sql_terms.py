@@ -5,7 +5,8 @@ from __future__ import annotations
 
 def day(text: str) -> str:
     """The date that a ``yyyyMMdd`` column names."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') AND {text} >= '1900' THEN try_strptime({text}, '%Y%m%d')::DATE END"
+    return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') AND {text} >= '1900'
+                    THEN try_strptime({text}, '%Y%m%d')::DATE END"""
 
 
 def band(text: str) -> str:

@@ -110,7 +110,8 @@ def offer_catalogue(logs: Mapping[str, DataFrame]) -> DataFrame:
 def _rules() -> dict[str, Column]:
     """Each rule is true for a row that breaks it, and false or null otherwise."""
     offer = parse_offer(F.col("discount_rate"))
-    receipt_parts = sum(F.col(field).isNotNull().cast("int") for field in ("coupon_id", "discount_rate", "date_received"))
+    receipt_fields = ("coupon_id", "discount_rate", "date_received")
+    receipt_parts = sum(F.col(field).isNotNull().cast("int") for field in receipt_fields)
     bad_ids = (~is_digits(F.col(field), BIGINT_DIGITS) for field in ID_FIELDS)
     bad_days = (is_given(F.col(f"date_{day}")) & F.col(day).isNull() for day in ("received", "used"))
     return {

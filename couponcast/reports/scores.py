@@ -126,7 +126,8 @@ def likeliest_holders(matched: DataFrame, places: int = 10, model: str = "classi
     scored = scored_by(matched, model).select("coupon_id", "user_id", "row_id", "score").dropna()
     best_first = [-F.col("score"), F.col("row_id")]
     holders = first_rows(scored, ["coupon_id", "user_id"], best_first)
-    return top_rows(holders, ["coupon_id"], best_first, places).select("coupon_id", "place", "user_id", "row_id", "score")
+    leaders = top_rows(holders, ["coupon_id"], best_first, places)
+    return leaders.select("coupon_id", "place", "user_id", "row_id", "score")
 
 
 def _for_every_model(figures: DataFrame, models: Sequence[str]) -> DataFrame:

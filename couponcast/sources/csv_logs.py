@@ -11,14 +11,16 @@ from couponcast.sources.lines import field_value
 from couponcast.sources.tables import Source, ddl, text_columns
 
 
-def read_csv_log(spark: SparkSession, path: str, source: Source) -> DataFrame:
+def read_csv_log(spark: SparkSession, path: str, source: Source, multi_line: bool = False) -> DataFrame:
     """Read a file or a folder of files as ``source``, numbering the rows from 0 in order of file name and line.
 
     Each file's first line is a header and is skipped; fields are named by position and stay text. A line of the
-    wrong width fails the job. Use ``jobs.ingest`` for deliveries in which such lines are expected.
+    wrong width fails the job. Use ``jobs.ingest`` for deliveries in which such lines are expected. ``multi_line``
+    allows line breaks inside quoted fields, at the price of reading each file in a single task.
     """
     fields = [name for name in source.columns if name != "row_id"]
-    rows = spark.read.schema(ddl(text_columns(*fields))).csv(path, header=True, mode="FAILFAST", escape='"')
+    reader = spark.read.schema(ddl(text_columns(*fields)))
+    rows = reader.csv(path, header=True, mode="FAILFAST", escape='"', multiLine=multi_line)
     # The last part of the position rises within a file split only, and is stable only once it has been stored.
     position = {
         "_file": F.col("_metadata.file_path"),

@@ -110,7 +110,8 @@ class KeyedTable(Table):
     def _merged(self, paths: Sequence[str]) -> DataFrame:
         """The bulk of the table meets the changes in an anti join, so it isn't shuffled while they are few."""
         *upserts, base = (self._scan([path]) for path in paths)
-        changed = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts))
+        changed = reduce(DataFrame.unionByName, aged)
         newest = first_rows(changed, self.key, ["_age"]) if len(upserts) > 1 else changed
         untouched = join_on(base, changed.select(self.key), self.key, "left_anti", null_safe=True)
         return untouched.unionByName(newest.drop("_age"))

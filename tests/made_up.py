@@ -26,11 +26,11 @@ ARROW_TYPES = {
 
 ODD_IDS = [None, None, "", "0", "007", " 7", "7\n", "７", "1", "12", "23", "3", "9" * 18, "9" * 19, "null", "é", "😀"]
 OFFERS = ["35:6", "200:5", "40:15", "0.875", "0.665", "0.8", "0.80", "0.005", "12:20", "1000:1001"]
-ODD_OFFERS = [None, None, "", "0", " 0 ", "00", "0.0", "0:5", " 35 : 6 ", "35:", "1:2:3", "\t8:1", "8:1\n", "NaN", "1e2",
-              ".5", "５:１", "1234567890:1", "999999999:1", "1:999999999", "x" * 2500]
+ODD_OFFERS = [None, None, "", "0", " 0 ", "00", "0.0", "0:5", " 35 : 6 ", "35:", "1:2:3", "\t8:1", "8:1\n", "NaN"]
+ODD_OFFERS += ["1e2", ".5", "５:１", "1234567890:1", "999999999:1", "1:999999999", "x" * 2500]
 ODD_DISTANCES = [None, "", "00", "010", " 1", "-1", "2.5", "far", "999999999", "9999999999"]
-ODD_DAYS = [None, None, None, "", "0", "00000000", "20240230", "20230229", "20240229", "18991231", "19000101",
-            "99991231", "20250315", "2024-03-01", "202403", " 20240301", "20240301\n", "２０２４０３０１", "20241301"]
+ODD_DAYS = [None, None, None, "", "0", "00000000", "20240230", "20230229", "20240229", "18991231", "19000101"]
+ODD_DAYS += ["99991231", "20250315", "2024-03-01", "202403", " 20240301", "20240301\n", "２０２４０３０１", "20241301"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.5, 1.0]
 
 
@@ -69,7 +69,8 @@ def hostile_tables(seed: int = 7, size: int = 900) -> dict[str, list[tuple]]:
         return mostly((dt.date(2024, 2, 10) + dt.timedelta(rng.randrange(55))).strftime("%Y%m%d"), ODD_DAYS)
 
     def an_instant() -> dt.datetime:
-        return dt.datetime(2024, 2, 1, tzinfo=dt.UTC) + dt.timedelta(days=rng.choice([0, 29]), seconds=rng.randint(-2, 1))
+        midnight = dt.datetime(2024, rng.choice([2, 3]), 1, tzinfo=dt.UTC)
+        return midnight + dt.timedelta(seconds=rng.randint(-2, 1))
 
     def fields() -> tuple:
         if rng.random() < 1 / 6:

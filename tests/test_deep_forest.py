@@ -52,7 +52,8 @@ def accuracy(rows, probs, classes):
 
 
 def test_slices_and_patches_come_in_order(spark):
-    assert [row.cells for row in sequence_slices(samples_of(spark, range(1, 7)), 3, 2).collect()] == [[1, 2, 3], [3, 4, 5]]
+    slices = sequence_slices(samples_of(spark, range(1, 7)), 3, 2).collect()
+    assert [row.cells for row in slices] == [[1, 2, 3], [3, 4, 5]]
     patches = image_patches(samples_of(spark, range(1, 10)), Shape(3, 3), 2).collect()
     assert [row.cells for row in patches] == [[1, 2, 4, 5], [4, 5, 7, 8], [2, 3, 5, 6], [5, 6, 8, 9]]
 
@@ -87,7 +88,7 @@ def test_both_kinds_of_forest_learn(spark, usual_data):
 
 def test_a_samples_own_label_never_reaches_its_probabilities(spark):
     noise = F.array(*(F.hash("id", F.lit(column)).cast("double") for column in range(4)))
-    samples = spark.range(600).select(F.col("id").alias("sample_id"), noise.alias("features"), (F.col("id") % 2).alias("label"))
+    samples = spark.range(600).select("id", noise, F.col("id") % 2).toDF("sample_id", "features", "label")
     folded = with_folds(samples, 3)
     memorizing = fit_forest_pairs(folded, F.col("features"), [0, 1], Forests(pairs=1, trees=12, split_share=0.0))
     seen, unseen = (memorizing.transform(rows).collect() for rows in (samples, folded))
@@ -98,7 +99,8 @@ def test_a_samples_own_label_never_reaches_its_probabilities(spark):
 def test_a_lone_sample_has_no_trees_to_describe_it(spark):
     samples = small_table(spark, [(1, [1.0], 9), (2, [2.0], None)], SPEND_SEQUENCES.columns)
     folded = with_folds(samples, 2)
-    forests = fit_forest_pairs(folded.dropna(), F.col("features"), [4, 9], Forests(1, trees=40, split_share=0.1, folds=2))
+    settings = Forests(pairs=1, trees=40, split_share=0.1, folds=2)
+    forests = fit_forest_pairs(folded.dropna(), F.col("features"), [4, 9], settings)
     assert [row.forest_probs for row in sorted(forests.transform(folded).collect())] == [[[0.5, 0.5]] * 2, [[0, 1]] * 2]
 
 

@@ -38,7 +38,8 @@ def test_offer_terms(spark):
 
 def test_rounding_follows_the_exact_binary_value(spark):
     rates = {1 - reduction / threshold for threshold in range(1, 401) for reduction in range(0, 2 * threshold, 3)}
-    values = sorted(rates | {whole + thousandths / 1000 for whole in (0, 7, 999_999_998) for thousandths in range(1000)})
+    decimals = {whole + thousandths / 1000 for whole in (0, 7, 999_999_998) for thousandths in range(1000)}
+    values = sorted(rates | decimals)
     assert evaluate(spark, "double", values, numbers.round_to_hundredths) == [round(value, 2) for value in values]
 
 

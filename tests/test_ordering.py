@@ -51,7 +51,8 @@ def test_forward_fill_crosses_any_number_of_empty_ranges(spark):
 )
 def test_conforming_to_an_index_across_blocks(spark, monkeypatch, fill, expected):
     monkeypatch.setattr(ordering, "SLOTS_PER_BLOCK", 2)
-    keyed = small_table(spark, [(-1, "z"), (1, "a"), (4, "b"), (5, None), (7, "c")], {"key": "bigint", "value": "string"})
+    rows = [(-1, "z"), (1, "a"), (4, "b"), (5, None), (7, "c")]
+    keyed = small_table(spark, rows, {"key": "bigint", "value": "string"})
     dense = sorted(ordering.conform_to_index(keyed, "key", 7, "found", fill).collect())
     assert dense == [(key, key in (1, 4, 5), value) for key, value in enumerate(expected)]
 

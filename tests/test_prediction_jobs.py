@@ -80,7 +80,8 @@ def test_a_restart_reuses_finished_work_and_equals_one_run(spark, hostile_data,
 
     assert_same_rows(run(spark, hostile_data, stopped, TINY).collect(), resumed)
     assert snapshot(stopped) == finished
-    written = [(*(record[key] for key in KEYS), float(record["prob"])) for record in written_predictions(spark, stopped)]
+    records = written_predictions(spark, stopped)
+    written = [(*(record[key] for key in KEYS), float(record["prob"])) for record in records]
     assert written == [(*(row[key] or "" for key in KEYS), row.prob) for row in sorted(resumed)]
 
 

@@ -28,7 +28,7 @@ def test_a_failed_write_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_
     table.replace(rows_of(spark, ("a", 1)))
     before = snapshot(tmp_path)
     with pytest.raises(Exception, match="disk on fire"):
-        table.append(spark.range(1).select(F.raise_error("disk on fire").alias("name"), F.lit(2).alias("amount")), "july")
+        table.append(spark.range(1).selectExpr("raise_error('disk on fire') AS name", "2 AS amount"), "july")
     assert len(list(tmp_path.iterdir())) == 2
     assert table.read().collect() == [("a", 1)]
 

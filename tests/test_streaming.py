@@ -72,7 +72,11 @@ def test_a_batch_that_reached_only_some_tables_is_completed(spark, hostile_data,
 def test_streamed_scores_equal_one_batch_run(spark, hostile_data, tmp_path):
     model = fit_regression_trees(labelled_receipts(OFFLINE_LOG.read(spark, hostile_data)), ROW_FEATURES, TINY.forest)
     streamed = run_with_a_crash(
-        spark, hostile_data, tmp_path / "inbox", lambda: ReceiptScorer(spark, tmp_path / "job", model), [SCORING_RECEIPTS]
+        spark,
+        hostile_data,
+        tmp_path / "inbox",
+        lambda: ReceiptScorer(spark, tmp_path / "job", model),
+        [SCORING_RECEIPTS],
     )
     at_once = model.score(with_row_features(SCORING_RECEIPTS.read(spark, hostile_data)), "prob")
     assert_same_rows(streamed.collect(), at_once.select(streamed.columns).collect())

@@ -39,7 +39,7 @@ class SlowGraph:
 
     def __init__(self, graph):
         self.keys = {name: entity.key for name, entity in graph.entities.items()}
-        self.rows = {name: {row[entity.key]: row for row in entity.rows.collect()} for name, entity in graph.entities.items()}
+        self.rows = {name: {row[key]: row for row in rows.collect()} for name, key, rows in graph.entities.values()}
         self.foreign_keys = {(link.parent, link.child): link.foreign_key for link in graph.links}
 
     def value(self, entity, row, path):

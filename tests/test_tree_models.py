@@ -96,7 +96,8 @@ def test_early_stopping_extends_short_fits_and_keeps_the_best_round(spark, small
     lineup = Lineup(rows, FEATURE_COLUMNS, ["classifier"], replace(QUICK, classifier=settings))
     model = lineup.fit("classifier")
     assert model.tree_count == boosting.best_round(model.holdout_curve) == len(model.holdout_curve) - 2
-    assert holdout_area(model.transform(lineup.rows["classifier"]).toPandas()) == pytest.approx(max(model.holdout_curve))
+    scored = model.transform(lineup.rows["classifier"]).toPandas()
+    assert holdout_area(scored) == pytest.approx(max(model.holdout_curve))
 
     model.save(str(tmp_path / "model"))
     loaded = TreeModel.load(str(tmp_path / "model"))
@@ -112,7 +113,8 @@ def test_the_curve_marks_its_best_round(spark, small_data):
 
 def test_a_fit_does_not_depend_on_how_rows_are_stored(spark, small_data):
     rows = with_target(FEATURE_ROWS.read(spark, small_data)).dropna(subset="target")
-    first, second = (fit_regression_trees(layout, FEATURE_COLUMNS, TINY.forest) for layout in (rows, rows.repartition(7)))
+    layouts = (rows, rows.repartition(7))
+    first, second = (fit_regression_trees(layout, FEATURE_COLUMNS, TINY.forest) for layout in layouts)
     assert scores_of(first, rows) == scores_of(second, rows)
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_regression_trees(rows.where("false"), FEATURE_COLUMNS, TINY.forest)
@@ -121,6 +123,7 @@ def test_a_fit_does_not_depend_on_how_rows_are_stored(spark, small_data):
 def test_models_are_stages_of_a_saved_pipeline(spark, small_data, tmp_path):
     rows = with_target(FEATURE_ROWS.read(spark, small_data)).dropna(subset="target")
     components = fit_components(rows, FEATURE_COLUMNS)
-    pipeline = PipelineModel([components, boosting.fit_ranker(components.transform(rows), component_names(), TINY.ranker)])
+    ranker = boosting.fit_ranker(components.transform(rows), component_names(), TINY.ranker)
+    pipeline = PipelineModel([components, ranker])
     pipeline.save(str(tmp_path / "pipeline"))
     assert scores_of(PipelineModel.load(str(tmp_path / "pipeline")), rows) == scores_of(pipeline, rows)
