@@ -58,11 +58,13 @@ def convert_offline_log(log: DataFrame, output_dir: str) -> Loaded:
     failures = (
         F.when(expected & F.col(f"typed.{name}").isNull(), field) for field, (name, expected, _) in conversions.items()
     )
-    checked = converted.withColumn("failing_columns", F.concat_ws(",", *failures))
-    is_clean = F.col("failing_columns") == ""
-    typed = checked.where(is_clean).select("row_id", "typed.*")
-    failing = F.split("failing_columns", ",").alias("failing_columns")
-    rejected = checked.where(~is_clean).select("row_id", *OFFLINE_FIELDS, failing)
+    # Parsing is the costly part, so both tables are written from one checkpoint, which keeps only bad rows' text.
+    raw = F.when(F.col("failing") != "", F.struct(*OFFLINE_FIELDS, F.split("failing", ",").alias("failing_columns")))
+    checked = checkpointed(
+        converted.withColumn("failing", F.concat_ws(",", *failures)).select("row_id", "typed", raw.alias("raw"))
+    )
+    typed = checked.where(F.col("raw").isNull()).select("row_id", "typed.*")
+    rejected = checked.where(F.col("raw").isNotNull()).select("row_id", "raw.*")
     writes = [partial(store, typed, f"{output_dir}/typed_log"), partial(store, rejected, f"{output_dir}/quarantine")]
     return Loaded(*concurrently(log.sparkSession, writes))
 

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponcast.functions.numbers import is_finite, predicts_positive
-from couponcast.operators.joins import lookup
+from couponcast.operators.joins import join_on, lookup
 from couponcast.operators.ordering import RANGE, Ranges, keys_at, order_key, with_running_sums
 from couponcast.session import checkpointed
 
 # Logarithmic bins: about 0.2% of the score wide, and evenly spaced for scores closer to 0 than the knee.
 _LOG_BINS_PER_UNIT = 512
 _LOG_BIN_KNEE = 1e-3
+# A list of this many doubtful bins takes a few megabytes. A longer one is joined by shuffle.
+_MAX_BROADCAST_BINS = 100_000
 
 
 def one_row_per_score(rows: DataFrame, models: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -28,14 +30,12 @@ def one_row_per_score(rows: DataFrame, models: Sequence[str], keep: Sequence[str
 
 def roc_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: ``positives``, ``negatives`` and the exact ROC area ``auc``, which is null if either is missing."""
-    ranged = Ranges.over(scored, [*keys, "score"]).assign(_outcome_counts(scored, [*keys, "score"]))
-    per_range = _merge_blocks(_as_tied_blocks(ranged), [*keys, RANGE], "score")
-    return _merge_blocks(per_range, keys, RANGE).select(*keys, "positives", "negatives", _of_pairs("wins").alias("auc"))
+    return _as_areas(_exact_blocks(scored, keys), keys)
 
 
 def model_roc_areas(scored: DataFrame, models: Sequence[str], positive: Column) -> dict[str, float | None]:
-    """The exact ROC area of each score column, for reports."""
-    stacked = one_row_per_score(checkpointed(scored.select(positive.alias("positive"), *models)), models, ["positive"])
+    """The exact ROC area of each of a few score columns."""
+    stacked = one_row_per_score(scored, models, [positive.alias("positive")])
     return dict.fromkeys(models) | dict(roc_areas(stacked, ["model"]).select("model", "auc").collect())
 
 
@@ -45,22 +45,24 @@ def binned_roc_areas(
     """Like ``roc_areas``, with ``auc`` guaranteed within ``tolerance``, from one pass that shuffles only histograms.
 
     ``score_bin`` must not fall as the score rises. Pairs that share a bin are taken for ties, so each of them can be
-    off by a half. Groups in which these doubts add up to more than the tolerance are measured exactly instead.
+    off by a half. Where these doubts add up to more than the tolerance, a second pass resolves the worst bins exactly.
     """
-    mixed = (F.min("score") < F.max("score")).alias("mixed")
-    bins = _as_tied_blocks(_outcome_counts(scored.withColumn("bin", score_bin), [*keys, "bin"], mixed))
-    doubt = F.sum(F.when(F.col("mixed"), F.col("wins")).otherwise(0.0)).alias("doubt")
-    is_loose = F.coalesce(_of_pairs("doubt") > tolerance, F.lit(False))
-    merged = _merge_blocks(bins, keys, "bin", doubt)
-    estimates = checkpointed(
-        merged.select(*keys, "positives", "negatives", _of_pairs("wins").alias("auc"), is_loose.alias("loose"))
-    )
-    close = estimates.where(~F.col("loose")).drop("loose")
-    loose = estimates.where(F.col("loose")).select(*keys, "loose")
-    if loose.isEmpty():
-        return close
-    doubtful = lookup(scored, loose, keys, [row_id], null_safe=True).where(F.col("loose"))
-    return close.unionByName(roc_areas(checkpointed(doubtful.select(*keys, "score", "positive")), keys))
+    binned, cell = scored.withColumn("bin", score_bin), [*keys, "bin"]
+    histogram = _as_tied_blocks(_outcome_counts(binned, cell, (F.min("score") < F.max("score")).alias("mixed")))
+    histogram = histogram.withColumn("doubt", F.when(F.col("mixed"), F.col("wins")).otherwise(0.0))
+    group = Window.partitionBy(*keys)
+    allowed = F.sum("positives").over(group) * tolerance * F.sum("negatives").over(group)
+    bins = checkpointed(histogram.withColumn("doubtful", F.sum("doubt").over(group.orderBy("doubt")) > allowed))
+
+    blocks = bins.where(~F.col("doubtful")).select(*cell, "positives", "negatives", "wins")
+    doubtful = bins.where(F.col("doubtful")).select(*cell, "doubtful")
+    if count := doubtful.count():
+        if count <= _MAX_BROADCAST_BINS:
+            inside = join_on(binned, F.broadcast(doubtful), cell, "left_semi", null_safe=True)
+        else:
+            inside = lookup(binned, doubtful, cell, [row_id], null_safe=True).where(F.col("doubtful"))
+        blocks = blocks.unionByName(_exact_blocks(inside, cell))
+    return _as_areas(_merge_blocks(blocks, keys, "bin"), keys)
 
 
 def logarithmic_bin(score: Column) -> Column:
@@ -117,7 +119,14 @@ def _as_tied_blocks(counts: DataFrame) -> DataFrame:
     return counts.withColumn("wins", F.col("positives").cast("double") * F.col("negatives") / 2)
 
 
-def _merge_blocks(blocks: DataFrame, keys: Sequence[str], order: str, *more: Column) -> DataFrame:
+def _exact_blocks(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One block per group, merged first within ranges of its distinct scores and then across those ranges."""
+    ties = checkpointed(_outcome_counts(scored, [*keys, "score"]))
+    ranged = Ranges.over(ties, [*keys, "score"]).assign(_as_tied_blocks(ties))
+    return _merge_blocks(_merge_blocks(ranged, [*keys, RANGE], "score"), keys, RANGE)
+
+
+def _merge_blocks(blocks: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Join consecutive blocks of scores: a block's positives also beat every negative in the blocks below."""
     below = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     stacked = blocks.withColumn("beaten", F.coalesce(F.sum("negatives").over(below), F.lit(0)).cast("double"))
@@ -125,9 +134,9 @@ def _merge_blocks(blocks: DataFrame, keys: Sequence[str], order: str, *more: Col
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),
         F.sum(F.col("wins") + F.col("positives") * F.col("beaten")).alias("wins"),
-        *more,
     )
 
 
-def _of_pairs(column: str) -> Column:
-    return F.try_divide(column, F.col("positives").cast("double") * F.col("negatives"))
+def _as_areas(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return blocks.select(*keys, "positives", "negatives", F.try_divide("wins", pairs).alias("auc"))

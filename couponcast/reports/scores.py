@@ -25,7 +25,7 @@ from couponcast.session import checkpointed
 from couponcast.sources.tables import SCORE_COLUMNS, small_table
 
 _PERCENT_COLUMNS = tuple(f"{model}_pct" for model in SCORE_COLUMNS)
-# Blends lie in [0, 1]. With this many bins per unit of tolerance, ordinary scores never need the exact fallback.
+# Blends lie in [0, 1]. With this many bins per unit of tolerance, ordinary scores never need a second pass.
 _BINS_PER_TOLERANCE = 2
 
 
@@ -48,7 +48,7 @@ def fully_scored(scores: DataFrame) -> DataFrame:
 
 def area_by_model(matched: DataFrame, models: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """Each model's exact ROC area."""
-    stacked = one_row_per_score(checkpointed(matched.select("positive", *models)), models, ["positive"])
+    stacked = one_row_per_score(matched, models, ["positive"])
     return _for_every_model(roc_areas(stacked, ["model"]), models)
 
 
@@ -59,8 +59,8 @@ def accuracy_by_model(matched: DataFrame, models: Sequence[str] = ("classifier",
 
 def area_by_coupon(matched: DataFrame, model: str = "ranker") -> DataFrame:
     """The exact ROC area within each coupon that has both outcomes, and the plain mean of those areas."""
-    scored = scored_by(matched, model).where(F.col("coupon_id").isNotNull()).select("coupon_id", "score", "positive")
-    areas = checkpointed(roc_areas(checkpointed(scored), ["coupon_id"]).where(F.col("auc").isNotNull()))
+    scored = scored_by(matched, model).where(F.col("coupon_id").isNotNull())
+    areas = checkpointed(roc_areas(scored, ["coupon_id"]).where(F.col("auc").isNotNull()))
     return areas.withColumn("mean_auc", F.lit(areas.agg(F.avg("auc")).first()[0]).cast("double"))
 
 

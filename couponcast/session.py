@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM won't optimize a longer method, so stages that apply many models run faster without being fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fitting and saving many forests repeats the same plans, which should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

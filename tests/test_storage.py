@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from couponcast.session import new_run_folder, shared_folder
 from couponcast.sources import stored
