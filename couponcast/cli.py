@@ -18,6 +18,7 @@ from couponcast.jobs.score import score
 from couponcast.jobs.stores import FeatureStore
 from couponcast.jobs.train import train
 from couponcast.models.settings import PROFILES
+from couponcast.models.trees import TreeModel
 from couponcast.operators.blending import SAVED_MODEL_WEIGHTS, TRAINING_WEIGHTS, Weights
 from couponcast.plans.catalog import all_queries
 from couponcast.session import build_session
@@ -32,9 +33,10 @@ from couponcast.sources.tables import (
     ONLINE_LOG,
     SCORING_RECEIPTS,
 )
+from couponcast.sources.versions import VersionedFolder
 from couponcast.streaming.aggregates import CouponEntities, DailyRedemptions, UserCounts
 from couponcast.streaming.ingest import FeedLoader
-from couponcast.streaming.scoring import AccuracyMonitor
+from couponcast.streaming.scoring import AccuracyMonitor, ReceiptScorer, save_receipt_model
 
 Arguments = argparse.Namespace
 
@@ -122,6 +124,15 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job(spark, args.output).start(*streams, interval=args.every).awaitTermination()
 
 
+def _stream_scores(spark: SparkSession, args: Arguments) -> None:
+    """Score receipts as they arrive, fitting and saving a forest first if need be."""
+    models = VersionedFolder(spark, f"{args.models}/receipt_forest")
+    if not models.exists():
+        save_receipt_model(OFFLINE_LOG.read(spark, args.data), models, PROFILES[args.profile].forest)
+    scorer = ReceiptScorer(spark, args.output, TreeModel.load(models.latest()))
+    scorer.start(SCORING_RECEIPTS.stream(spark, args.data), interval=args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, and show its first rows or store them all."""
     result = all_queries()[args.name].run(spark, args.data)
@@ -164,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
     backtesting = command("backtest", _backtest, "data", "output")
     backtesting.add_argument("cutoff", type=dt.date.fromisoformat, help="first receipt day to predict")
-    for fitting in (training, running, backtesting):
+    live_scoring = command("stream-scores", _stream_scores, "data", "models", "output")
+    for fitting in (training, running, backtesting, live_scoring):
         fitting.add_argument("--profile", choices=PROFILES, default="full", help="model sizes (default: full)")
 
     command("ingest", _ingest, "data", "output").add_argument("feed", choices=FEEDS)
@@ -173,7 +185,8 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = command("stream", _stream, "data", "output")
     streaming.add_argument("job", choices=STREAMS)
-    streaming.add_argument("--every", help="an interval such as '5 minutes'; without it, catch up and stop")
+    for continuous in (streaming, live_scoring):
+        continuous.add_argument("--every", help="an interval such as '5 minutes'; without it, catch up and stop")
 
     querying = command("query", _query, "data")
     querying.add_argument("name", choices=all_queries(), metavar="name")

@@ -35,7 +35,7 @@ class CorrectedLog:
     def create(self, log: DataFrame) -> None:
         """Store the log as it is before any correction."""
         unchanged = {"origin": F.lit(KEPT), **{name: F.lit(None) for name in self._VERSION}}
-        self.table.replace(with_outcome(log).withColumns(unchanged))
+        self.table.create(with_outcome(log).withColumns(unchanged))
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply each row's latest correction, where it is newer than the stored row."""
@@ -43,7 +43,9 @@ class CorrectedLog:
         winner = F.max_by(F.struct(*OFFLINE_FIELDS, *self._VERSION), version)
         latest = corrections.groupBy("row_id").agg(winner.alias("row"))
         stored = self.table.require().read().select("row_id", "origin", version.alias("stored_version"))
-        paired = latest.select("row_id", "row.*").join(stored, "row_id", "left")
+        # Unlike the outer join, the semi join lets Spark broadcast a small batch and leave the table unshuffled.
+        affected = stored.join(latest, "row_id", "left_semi")
+        paired = latest.select("row_id", "row.*").join(affected, "row_id", "left")
         # A row that was never corrected has a version of nulls, which sorts before any other.
         newer = paired.where(F.col("origin").isNull() | (version > F.col("stored_version")))
         origin = F.when(F.col("origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
@@ -66,7 +68,7 @@ class ReceiptCounts:
 
     def create(self, history: DataFrame) -> None:
         """Count the history and store the counts."""
-        self.table.replace(count_by_level(history, self._LEVELS).withColumn("added_rows", F.lit(0)))
+        self.table.create(count_by_level(history, self._LEVELS).withColumn("added_rows", F.lit(0)))
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Add a named batch of log rows, writing only the counts that it touches. A known name changes nothing."""

@@ -32,14 +32,15 @@ class Bagging:
 
 @dataclass(frozen=True)
 class Forests:
-    """Pairs of classification forests. Only nodes with ``split_share`` of the samples or more are split.
+    """Pairs of classification forests.
 
+    Nodes smaller than ``min_split`` are not split; a float is a share of the samples and an int is their number.
     Each forest's trees are divided among ``folds`` groups, and each group leaves one fold of the samples out.
     """
 
     pairs: int
     trees: int
-    split_share: float
+    min_split: float | int
     folds: int = 3
 
     def __post_init__(self) -> None:
@@ -51,7 +52,7 @@ class Forests:
 class Cascading:
     """Growth of a cascade: layers are added while accuracy on the holdout gains more than ``tolerance``."""
 
-    layer: Forests = Forests(pairs=2, trees=101, split_share=0.05)
+    layer: Forests = Forests(pairs=2, trees=101, min_split=0.05)
     holdout: float | int = 0.2
     tolerance: float = 0.0
     layer_limit: int | None = None
@@ -65,7 +66,7 @@ class Profile:
     classifier: Boosting = Boosting(rounds=3000, learning_rate=0.05, row_share=0.8, column_share=0.9, min_leaf_rows=20)
     tree: Bagging = Bagging(trees=1, depth=10)
     forest: Bagging = Bagging(trees=100, depth=8)
-    scanning: Forests = Forests(pairs=1, trees=30, split_share=0.1)
+    scanning: Forests = Forests(pairs=1, trees=30, min_split=0.1)
     cascade: Cascading = Cascading()
     holdout_share: float = 0.1
     holdout_seed: int = 33

@@ -43,8 +43,8 @@ def order_key(order: Order) -> Column:
 class Ranges:
     """Cut points that divide an order into consecutive ranges; rows with equal keys share a range.
 
-    The cuts come from a sample of at most about a million keys and only affect balance. They are constants of the
-    plan, so every pass and every retried task puts a row in the same range.
+    The cuts come from a sample of at most about a million keys and only affect balance. They enter the plan as JSON
+    constants, so every pass and every retried task puts a row in the same range.
     """
 
     key: Column
@@ -64,25 +64,19 @@ class Ranges:
         return cls(key, keys.schema[_KEY].dataType, cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's range number by binary search, one compiled projection per halving."""
+        """Add each row's range number by binary search, one compiled projection per halving.
+
+        Don't filter on the number directly: Spark would copy the whole search into the filter, doubling with each step.
+        """
         rows = rows.withColumns({_KEY: self.key, RANGE: F.lit(0)})
         stride = len(self.cuts) + 1
         while stride > 1:
-            midpoints = self._constant(self.cuts[stride // 2 - 1 :: stride])
-            upper_half = F.get(midpoints, RANGE) <= F.col(_KEY)
+            midpoints = F.lit(f"[{','.join(self.cuts[stride // 2 - 1 :: stride])}]")
+            upper_half = F.get(F.from_json(midpoints, ArrayType(self.key_type)), RANGE) <= F.col(_KEY)
             rows = rows.withColumn(RANGE, F.shiftleft(RANGE, 1) + upper_half.cast("int"))
             stride //= 2
         return rows.drop(_KEY)
 
-    def holds(self, number: int) -> Column:
-        """Whether the row lies in one given range. Filter with this, which needs no search."""
-        above = self._constant([self.cuts[number - 1]])[0] <= self.key if number > 0 else F.lit(True)
-        below = self.key < self._constant([self.cuts[number]])[0] if number < len(self.cuts) else F.lit(True)
-        return above & below
-
-    def _constant(self, cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.key_type))
-
 
 def with_running_sums(rows: DataFrame, order: Order, values: Mapping[str, Column]) -> DataFrame:
     """Add the sum of each value over all rows up to and including the current one. ``order`` must have no ties."""
@@ -123,8 +117,8 @@ def keys_at(rows: DataFrame, order: Order, positions: Iterable[int], total: int
         raise IndexError(f"positions {positions} don't all lie in a table of {starts[-1]} rows")
 
     wanted = {bisect.bisect_right(starts, position) - 1 for position in positions}
-    start = F.coalesce(*(F.when(ranges.holds(number), starts[number]) for number in wanted))
-    keys = rows.select(start.alias("start"), ranges.key.alias(_KEY)).where(F.col("start").isNotNull())
+    start_if_wanted = F.coalesce(*(F.when(F.col(RANGE) == number, F.lit([starts[number]])) for number in wanted))
+    keys = ranges.assign(rows).select(F.explode(start_if_wanted).alias("start"), ranges.key.alias(_KEY))
     end = F.col("start") + F.sum("count").over(Window.partitionBy("start").orderBy(_KEY))
     runs = keys.groupBy("start", _KEY).count().withColumn("end", end)
     found = runs.agg(*(F.min(F.when(F.col("end") > position, F.col(_KEY))) for position in positions)).first()

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from couponcast.features.rows import ROW_FEATURES
-from couponcast.jobs.backtest import labelled_receipts
 from couponcast.models.settings import QUICK, Profile
-from couponcast.models.trees import TreeModel, fit_regression_trees
+from couponcast.models.trees import TreeModel
 from couponcast.plans.ingestion import ROUTED_LINES
 from couponcast.plans.sql_terms import MATCHED, OFFLINE, count_where
 from couponcast.session import new_run_folder
 from couponcast.sources.tables import LOG_LINES, LOGGED_SCORES, OFFLINE_LOG, SCORING_RECEIPTS
+from couponcast.sources.versions import VersionedFolder
 from couponcast.streaming.aggregates import CouponEntities, DailyRedemptions, UserCounts
 from couponcast.streaming.ingest import FeedLoader
-from couponcast.streaming.scoring import AccuracyMonitor, ReceiptScorer
+from couponcast.streaming.scoring import AccuracyMonitor, ReceiptScorer, save_receipt_model
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ FROM matched WHERE isfinite(classifier) GROUP BY score_day"""
 def stream_score_receipts(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
     """Save a forest fitted on the offline log's receipts, then score the stream of new receipts with it."""
     folder = new_run_folder(spark, "live-scores")
-    history = labelled_receipts(OFFLINE_LOG.read(spark, data_dir))
-    fit_regression_trees(history, ROW_FEATURES, profile.forest).save(f"{folder}/model")
-    scorer = ReceiptScorer(spark, folder, TreeModel.load(f"{folder}/model"))
+    models = VersionedFolder(spark, f"{folder}/model")
+    save_receipt_model(OFFLINE_LOG.read(spark, data_dir), models, profile.forest)
+    scorer = ReceiptScorer(spark, folder, TreeModel.load(models.latest()))
     return scorer.catch_up(SCORING_RECEIPTS.stream(spark, data_dir))

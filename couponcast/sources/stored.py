@@ -35,6 +35,12 @@ class Table:
         self.versions.latest()
         return self
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table. An existing one is refused, as it would go on recognizing its old batch names."""
+        if self.exists():
+            raise FileExistsError(f"{self.versions.path} already holds a table")
+        self.replace(rows)
+
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table and return the folder that holds them."""
         return self.versions.add(lambda path: self._write(rows, path))

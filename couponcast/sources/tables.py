@@ -58,8 +58,9 @@ class Source:
         """The table as a stream that picks up files as they are added."""
         # A file stream takes a folder or a pattern; the braces make a pattern, which also matches a single file.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(ddl(self.columns)).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(pattern)
+        # By default Spark would skip a late file whose modification time is over a week behind the newest.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.schema(ddl(self.columns)).parquet(pattern)
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
         """Fail unless the stored table has every declared column. A missing one would otherwise read as null."""

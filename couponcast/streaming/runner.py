@@ -19,6 +19,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition for both sides of a join, in place of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

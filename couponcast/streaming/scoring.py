@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponcast.features.rows import with_outcome, with_row_features
+from couponcast.features.rows import ROW_FEATURES, labelled_receipts, with_outcome, with_row_features
 from couponcast.functions.days import utc_day
 from couponcast.functions.numbers import clamped, predicts_positive
 from couponcast.jobs.predictions import PREDICTION_COLUMNS
-from couponcast.models.trees import TreeModel
+from couponcast.models.settings import Bagging
+from couponcast.models.trees import TreeModel, fit_regression_trees
 from couponcast.reports.scores import scored_by
 from couponcast.sources.stored import Table, TotalsTable
+from couponcast.sources.versions import VersionedFolder
 from couponcast.streaming.runner import StreamJob
 
 
+def save_receipt_model(log: DataFrame, models: VersionedFolder, settings: Bagging) -> None:
+    """Fit a forest on the log's receipts and save it. It reads only row features, which a lone receipt has too."""
+    models.add(fit_regression_trees(labelled_receipts(log), ROW_FEATURES, settings).save)
+
+
 class ReceiptScorer(StreamJob):
     """Appends a redemption probability for every receipt, from a model of the row features.
 

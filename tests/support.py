@@ -24,8 +24,8 @@ TINY = replace(
     classifier=replace(QUICK.classifier, rounds=2, depth=3),
     forest=replace(QUICK.forest, trees=3, depth=3),
     tree=replace(QUICK.tree, depth=3),
-    scanning=Forests(pairs=1, trees=4, split_share=0.4, folds=2),
-    cascade=Cascading(Forests(pairs=1, trees=4, split_share=0.4, folds=2), layer_limit=1),
+    scanning=Forests(pairs=1, trees=4, min_split=0.4, folds=2),
+    cascade=Cascading(Forests(pairs=1, trees=4, min_split=0.4, folds=2), layer_limit=1),
 )
 
 SPARK_TYPES = {

@@ -90,7 +90,7 @@ def test_a_samples_own_label_never_reaches_its_probabilities(spark):
     noise = F.array(*(F.hash("id", F.lit(column)).cast("double") for column in range(4)))
     samples = spark.range(600).select("id", noise, F.col("id") % 2).toDF("sample_id", "features", "label")
     folded = with_folds(samples, 3)
-    memorizing = fit_forest_pairs(folded, F.col("features"), [0, 1], Forests(pairs=1, trees=12, split_share=0.0))
+    memorizing = fit_forest_pairs(folded, F.col("features"), [0, 1], Forests(pairs=1, trees=12, min_split=2))
     seen, unseen = (memorizing.transform(rows).collect() for rows in (samples, folded))
     assert accuracy(seen, probability_lists(seen, "forest_probs", [0, 1]).mean(axis=1), [0, 1]) > 0.8
     assert accuracy(unseen, probability_lists(unseen, "forest_probs", [0, 1]).mean(axis=1), [0, 1]) < 0.58
@@ -99,7 +99,7 @@ def test_a_samples_own_label_never_reaches_its_probabilities(spark):
 def test_a_lone_sample_has_no_trees_to_describe_it(spark):
     samples = small_table(spark, [(1, [1.0], 9), (2, [2.0], None)], SPEND_SEQUENCES.columns)
     folded = with_folds(samples, 2)
-    settings = Forests(pairs=1, trees=40, split_share=0.1, folds=2)
+    settings = Forests(pairs=1, trees=40, min_split=0.1, folds=2)
     forests = fit_forest_pairs(folded.dropna(), F.col("features"), [4, 9], settings)
     assert [row.forest_probs for row in sorted(forests.transform(folded).collect())] == [[[0.5, 0.5]] * 2, [[0, 1]] * 2]
 

@@ -34,6 +34,8 @@ def test_a_failed_write_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_
     for _ in range(2):
         table.append(rows_of(spark, ("b", 2)), "july")
     assert sorted(table.read().collect()) == [("a", 1), ("b", 2)]
+    with pytest.raises(FileExistsError):
+        table.create(rows_of(spark))
     table.replace(rows_of(spark, ("c", 3)))
     assert table.read().collect() == [("c", 3)]
     assert before.items() <= snapshot(tmp_path).items()

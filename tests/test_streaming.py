@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from couponcast.features.rows import ROW_FEATURES, with_row_features
-from couponcast.jobs.backtest import labelled_receipts
+from couponcast.features.rows import ROW_FEATURES, labelled_receipts, with_row_features
 from couponcast.models.trees import fit_regression_trees
 from couponcast.plans import streams
 from couponcast.sources.tables import LOG_LINES, LOGGED_SCORES, OFFLINE_LOG, SCORING_RECEIPTS
@@ -18,14 +20,18 @@ from tests.made_up import read_rows, write_table
 from tests.support import TINY, assert_matches_sql, assert_same_rows
 
 DELIVERIES = 3
+SECONDS_PER_YEAR = 365 * 86_400
 
 
 def run_with_a_crash(spark, data_dir, inbox, make_job, sources):
-    """Deliver the tables in parts, with a new job for each. The second dies after storing but before committing."""
+    """Deliver ever older parts, with a new job for each. The second dies after storing but before committing."""
     for delivery in range(DELIVERIES):
         for source in sources:
             rows = read_rows(data_dir, source.name)[delivery::DELIVERIES]
-            write_table(inbox / f"{source.name}.parquet" / f"{delivery}.parquet", source.name, rows)
+            path = inbox / f"{source.name}.parquet" / f"{delivery}.parquet"
+            write_table(path, source.name, rows)
+            written_at = time.time() - delivery * SECONDS_PER_YEAR
+            os.utime(path, (written_at, written_at))
         job, inputs = make_job(), [source.stream(spark, inbox) for source in sources]
         if delivery != 1:
             result = job.catch_up(*inputs)
