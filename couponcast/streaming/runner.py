@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Keeps one stream's start from withdrawing these settings while another is starting.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in one folder. Starting it again on that folder resumes it."""
@@ -55,7 +59,7 @@ class StreamJob(ABC):
             .foreachBatch(self._handle)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from couponcast.operators import skew
 from couponcast.session import build_session
 from tests import made_up
+from tests.support import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -69,7 +69,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small tables take the paths of huge ones: frequent keys are sharded and nothing is broadcast."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_table_paths(spark):
+        yield

@@ -5,16 +5,21 @@ from __future__ import annotations
 import csv
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponcast.models.settings import QUICK, Cascading, Forests
+from couponcast.operators import skew
 from tests.made_up import SOURCES
 
 # The smallest models that still exercise every step, for tests of mechanics rather than of accuracy.
@@ -40,6 +45,28 @@ SPARK_TYPES = {
 }
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: frequent keys are sharded and nothing is broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with mock.patch.object(skew, "MIN_HOT_ROWS", 2):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def run_together(actions: Mapping[str, Callable]) -> dict[str, Future]:
+    """Run small jobs side by side, as each alone leaves most cores idle. A failure surfaces from its own future."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action) for name, action in actions.items()}
+
+
+def query_results(spark: SparkSession, data_dir: str, *queries: Callable) -> dict[str, Future]:
+    """Each query's result by name, computed side by side."""
+    return run_together({query.__name__: partial(query, spark, data_dir) for query in queries})
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run a DuckDB statement over a data folder; returns its columns with Spark's type names, and its rows."""
     with duckdb.connect() as connection:

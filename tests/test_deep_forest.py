@@ -21,11 +21,26 @@ from couponcast.plans import deep_forests
 from couponcast.plans.deep_forests import IMAGES, SEQUENCES
 from couponcast.sources.tables import SPEND_SEQUENCES, small_table
 from tests.made_up import read_rows
-from tests.support import TINY
+from tests.support import TINY, query_results
 
 SEQUENCE_CLASSES, IMAGE_CLASSES = [-1, 0, 1], [10, 20, 30, 40]
 
 
+@pytest.fixture(scope="module")
+def learnt(spark, usual_data):
+    return query_results(
+        spark,
+        usual_data,
+        deep_forests.deep_forest_images,
+        deep_forests.deep_forest_sequences,
+        deep_forests.cascade_classify,
+        deep_forests.scan_images,
+        deep_forests.scan_sequences,
+        deep_forests.cascade_layer,
+        deep_forests.forest_pair_probabilities,
+    )
+
+
 def samples_of(spark, *lists):
     rows = [(index, values and [value and float(value) for value in values], 1) for index, values in enumerate(lists)]
     return spark.createDataFrame(rows, "sample_id bigint, features array<double>, label int")
@@ -79,8 +94,8 @@ def test_rejected_samples_come_with_a_reason(spark):
         DeepForest(Shape(1, 3)).fit(samples_of(spark, [1, 2]))
 
 
-def test_both_kinds_of_forest_learn(spark, usual_data):
-    rows = deep_forests.forest_pair_probabilities(spark, usual_data).collect()
+def test_both_kinds_of_forest_learn(learnt, usual_data):
+    rows = learnt["forest_pair_probabilities"].result().collect()
     assert sorted(row.sample_id for row in rows) == sorted(usable(usual_data, SEQUENCES))
     for column in ("wide_probs", "single_probs"):
         assert accuracy(rows, probability_lists(rows, column, SEQUENCE_CLASSES)[:, 0], SEQUENCE_CLASSES) >= 0.7
@@ -104,8 +119,8 @@ def test_a_lone_sample_has_no_trees_to_describe_it(spark):
     assert [row.forest_probs for row in sorted(forests.transform(folded).collect())] == [[[0.5, 0.5]] * 2, [[0, 1]] * 2]
 
 
-def test_a_layer_has_four_different_forests_and_keeps_the_input(spark, usual_data):
-    rows, values = deep_forests.cascade_layer(spark, usual_data).collect(), usable(usual_data, SEQUENCES)
+def test_a_layer_has_four_different_forests_and_keeps_the_input(learnt, usual_data):
+    rows, values = learnt["cascade_layer"].result().collect(), usable(usual_data, SEQUENCES)
     lists = probability_lists(rows, "forest_probs", SEQUENCE_CLASSES)
     assert lists.shape == (len(values), 4, 3)
     assert not any(np.array_equal(lists[:, a], lists[:, b]) for a, b in itertools.combinations(range(4), 2))
@@ -116,12 +131,12 @@ def test_a_layer_has_four_different_forests_and_keeps_the_input(spark, usual_dat
 @pytest.mark.parametrize(
     ("query", "kind", "classes", "count", "floor"),
     [
-        (deep_forests.scan_sequences, SEQUENCES, SEQUENCE_CLASSES, 46, 0.7),
-        (deep_forests.scan_images, IMAGES, IMAGE_CLASSES, 36, 0.5),
+        ("scan_sequences", SEQUENCES, SEQUENCE_CLASSES, 46, 0.7),
+        ("scan_images", IMAGES, IMAGE_CLASSES, 36, 0.5),
     ],
 )
-def test_scans_learn(spark, usual_data, query, kind, classes, count, floor):
-    rows = query(spark, usual_data).collect()
+def test_scans_learn(learnt, usual_data, query, kind, classes, count, floor):
+    rows = learnt[query].result().collect()
     lists = probability_lists(rows, "scanned", classes)
     assert lists.shape[:2] == (len(usable(usual_data, kind)), count)
     assert accuracy(rows, lists.mean(axis=1), classes) >= floor
@@ -178,13 +193,13 @@ def test_the_growth_report_follows_the_rule(spark, small_data):
 @pytest.mark.parametrize(
     ("query", "kind", "classes", "floor"),
     [
-        (deep_forests.cascade_classify, IMAGES, IMAGE_CLASSES, 0.7),
-        (deep_forests.deep_forest_images, IMAGES, IMAGE_CLASSES, 0.7),
-        (deep_forests.deep_forest_sequences, SEQUENCES, SEQUENCE_CLASSES, 0.75),
+        ("cascade_classify", IMAGES, IMAGE_CLASSES, 0.7),
+        ("deep_forest_images", IMAGES, IMAGE_CLASSES, 0.7),
+        ("deep_forest_sequences", SEQUENCES, SEQUENCE_CLASSES, 0.75),
     ],
 )
-def test_classifiers_are_accurate_on_their_holdout(spark, usual_data, query, kind, classes, floor):
-    rows = query(spark, usual_data).collect()
+def test_classifiers_are_accurate_on_their_holdout(learnt, usual_data, query, kind, classes, floor):
+    rows = learnt[query].result().collect()
     assert sorted(row.sample_id for row in rows) == sorted(usable(usual_data, kind))
     assert [row.predicted for row in rows] == [classes[p.argmax()] for p in probability_lists(rows, "probs", classes)]
     holdout = [row for row in rows if row.role == "holdout"]

@@ -20,11 +20,25 @@ from couponcast.plans.streams import stream_score_receipts
 from couponcast.sources.tables import OFFLINE_LOG, RECEIPT_FIELDS, SCORING_RECEIPTS
 from couponcast.sources.versions import VersionedFolder
 from tests.made_up import read_rows, write_tables
-from tests.support import TINY, assert_same_rows, pairwise_area, read_csv_parts, snapshot
+from tests.support import TINY, assert_same_rows, pairwise_area, query_results, read_csv_parts, snapshot
 
 KEYS = ["user_id", "coupon_id", "date_received"]
 
 
+@pytest.fixture(scope="module")
+def learnt(spark, usual_data):
+    return query_results(
+        spark,
+        usual_data,
+        predictions.train_and_blend,
+        predictions.logs_to_predictions,
+        predictions.score_from_saved_models,
+        predictions.deep_forest_redemption,
+        predictions.last_month_backtest,
+        stream_score_receipts,
+    )
+
+
 def checked_predictions(result, data_dir):
     """One probability per receipt, equal for equal receipts and higher at near shops than at far ones."""
     predicted = result.toPandas().set_index("row_id").sort_index()
@@ -45,22 +59,20 @@ def written_predictions(spark, folder):
     return read_csv_parts(VersionedFolder(spark, folder / "predictions").latest())
 
 
-def test_training_blends_three_models(spark, usual_data):
-    predicted = checked_predictions(predictions.train_and_blend(spark, usual_data), usual_data)
+def test_training_blends_three_models(learnt, usual_data):
+    predicted = checked_predictions(learnt["train_and_blend"].result(), usual_data)
     assert_blended(predicted, 0.4, 0.4, 0.2)
     assert predicted.holdout_auc.min() >= 0.75
 
 
-def test_saved_models_blend_with_their_own_weights(spark, usual_data):
-    result = predictions.score_from_saved_models(spark, usual_data, TINY)
+def test_saved_models_blend_with_their_own_weights(learnt, usual_data):
+    result = learnt["score_from_saved_models"].result()
     assert_blended(checked_predictions(result, usual_data), 0.4, 0.45, 0.15)
 
 
-@pytest.mark.parametrize(
-    "query", [predictions.logs_to_predictions, predictions.deep_forest_redemption, stream_score_receipts]
-)
-def test_near_shops_get_higher_probabilities(spark, usual_data, query):
-    checked_predictions(query(spark, usual_data), usual_data)
+@pytest.mark.parametrize("query", ["logs_to_predictions", "deep_forest_redemption", "stream_score_receipts"])
+def test_near_shops_get_higher_probabilities(learnt, usual_data, query):
+    checked_predictions(learnt[query].result(), usual_data)
 
 
 def test_a_restart_reuses_finished_work_and_equals_one_run(spark, hostile_data, tmp_path):
@@ -120,8 +132,8 @@ def test_the_commands_hand_over_through_folders(spark, small_data, tmp_path, mon
         main(scoring)
 
 
-def test_the_backtest_ranks_unseen_receipts(spark, usual_data):
-    scored = predictions.last_month_backtest(spark, usual_data).toPandas()
+def test_the_backtest_ranks_unseen_receipts(learnt):
+    scored = learnt["last_month_backtest"].result().toPandas()
     assert_blended(scored, 0.4, 0.4, 0.2)
     assert pairwise_area(scored.prob, scored.target == 1) >= 0.63
 

@@ -19,7 +19,19 @@ from couponcast.models.trees import TreeModel, fit_regression_trees
 from couponcast.plans import tree_models
 from couponcast.sources.tables import FEATURE_COLUMNS, FEATURE_ROWS
 from tests.made_up import read_rows
-from tests.support import TINY, pairwise_area
+from tests.support import TINY, pairwise_area, query_results
+
+
+@pytest.fixture(scope="module")
+def learnt(spark, usual_data):
+    return query_results(
+        spark,
+        usual_data,
+        tree_models.boosted_ranker,
+        tree_models.boosted_classifier,
+        tree_models.regression_forest,
+        tree_models.regression_tree,
+    )
 
 
 def holdout_area(scored):
@@ -39,17 +51,17 @@ def assert_every_row_is_scored(scored, data_dir):
     assert np.isfinite(scored.score).all()
 
 
-@pytest.mark.parametrize("query", [tree_models.boosted_ranker, tree_models.boosted_classifier])
-def test_boosted_models_learn(spark, usual_data, query):
-    scored = query(spark, usual_data).toPandas()
+@pytest.mark.parametrize("query", ["boosted_ranker", "boosted_classifier"])
+def test_boosted_models_learn(learnt, usual_data, query):
+    scored = learnt[query].result().toPandas()
     assert_every_row_is_scored(scored, usual_data)
     assert (scored.role == "holdout").sum() == math.ceil(scored.target.count() / 10)
     assert holdout_area(scored) >= 0.8
-    assert scored.score.between(0, 1).all() == (query is tree_models.boosted_classifier)
+    assert scored.score.between(0, 1).all() == (query == "boosted_classifier")
 
 
-def test_the_forest_learns_from_the_first_four_fifths(spark, usual_data):
-    scored = tree_models.regression_forest(spark, usual_data).toPandas()
+def test_the_forest_learns_from_the_first_four_fifths(learnt, usual_data):
+    scored = learnt["regression_forest"].result().toPandas()
     assert_every_row_is_scored(scored, usual_data)
     labelled = scored.dropna().sort_values("row_id")
     fit = len(labelled) // 5 * 4
@@ -58,8 +70,8 @@ def test_the_forest_learns_from_the_first_four_fifths(spark, usual_data):
     assert holdout_area(scored) >= 0.8
 
 
-def test_the_trees_leaves_hold_exact_means(spark, usual_data):
-    scored = tree_models.regression_tree(spark, usual_data).toPandas()
+def test_the_trees_leaves_hold_exact_means(learnt, usual_data):
+    scored = learnt["regression_tree"].result().toPandas()
     means = scored[scored.role == "fit"].groupby("score").target.mean()
     np.testing.assert_allclose(means, means.index, atol=1e-12)
     assert scored.score.nunique() <= 1024
