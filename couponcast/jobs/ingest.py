@@ -16,7 +16,7 @@ from couponcast.operators.grouping import require_unique
 from couponcast.session import checkpointed, concurrently
 from couponcast.sources.lines import FEEDS, POSITION_COLUMNS, QUARANTINE_COLUMNS, check_lines, quarantined
 from couponcast.sources.stored import Table, store
-from couponcast.sources.tables import ID_FIELDS, OFFLINE_FIELDS
+from couponcast.sources.tables import ID_FIELDS, OFFLINE_FIELDS, RECEIPT_FIELDS
 
 
 class Loaded(NamedTuple):
@@ -69,11 +69,11 @@ def convert_offline_log(log: DataFrame, output_dir: str) -> Loaded:
     return Loaded(*concurrently(log.sparkSession, writes))
 
 
-def store_entities(log: DataFrame, fields: tuple[str, ...], output_dir: str) -> dict[str, Table]:
+def store_entities(log: DataFrame, output_dir: str) -> dict[str, Table]:
     """Store the user, merchant and coupon tables of the combined log, and check that each key is unique."""
 
     def store_entity(entity: str, key: str) -> Table:
-        table = store(entity_table(log, key, *fields), f"{output_dir}/{entity}")
+        table = store(entity_table(log, key, *RECEIPT_FIELDS), f"{output_dir}/{entity}")
         require_unique(table.read(), [key], entity)
         return table
 

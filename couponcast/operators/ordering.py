@@ -92,6 +92,7 @@ def forward_fill(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataF
     """Replace each null or NaN in ``columns`` with the nearest earlier value, however far back, or else null."""
     floating = {name for name, data_type in rows.dtypes if data_type in ("float", "double")}
     values = {name: F.when(~F.isnan(name), F.col(name)) if name in floating else F.col(name) for name in columns}
+    # A plain number, where there is one, keeps the summary in a hash aggregate; a struct would need a sort.
     position = order_key(order) if len(order) > 1 else order_key(order)["by_0"]
     return _accumulate(
         rows,

@@ -75,6 +75,7 @@ def _shard_results(rows: DataFrame, owner: Sequence[str], step: Step) -> DataFra
     group = [*owner, *sorted({column for spec in step.values() for column in spec.within}), _CELL]
     merged = {}
     for name, spec in step.items():
+        # A grouping id has one bit for each column that its set leaves out.
         own_cell = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in spec.cell)
         merged[name] = spec.merge(F.when(F.col(_CELL) == own_cell, F.col(name))).over(spec.frame(group))
     return partial.withColumns(merged)

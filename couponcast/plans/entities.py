@@ -30,7 +30,7 @@ _DISCOUNTS = """discounts AS (
 
 def entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user, merchant and coupon tables, and return them stacked."""
-    tables = store_entities(read_combined_log(spark, data_dir), RECEIPT_FIELDS, new_run_folder(spark, "entities"))
+    tables = store_entities(read_combined_log(spark, data_dir), new_run_folder(spark, "entities"))
     stacked = (
         table.read().select(
             F.lit(entity).alias("entity"), F.col(ENTITY_KEYS[entity]).alias("entity_id"), *ROW_KEY, *RECEIPT_FIELDS

@@ -30,6 +30,8 @@ class FeedLoader(StreamJob):
         routed = {name: feed.accepted(rows) for name, feed in FEEDS.items()} | {QUARANTINE: quarantined(rows)}
         rows.persist()
         try:
+            # Filling the cache first keeps the four writes from each running the stateful step.
+            rows.count()
             concurrently(self.spark, [partial(self.tables[name].append, part, batch) for name, part in routed.items()])
         finally:
             rows.unpersist()
