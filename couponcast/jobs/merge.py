@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from couponcast.features.counts import count_by_level, widen_counts
 from couponcast.features.rows import with_outcome
-from couponcast.session import checkpointed
 from couponcast.sources.stored import KeyedTable, TotalsTable
 from couponcast.sources.tables import OFFLINE_FIELDS, OFFLINE_LOG, text_columns
 
@@ -76,5 +75,5 @@ class ReceiptCounts:
 
     def read(self) -> DataFrame:
         """One row per user and coupon with both counts, and how many of the pair's rows came from merged batches."""
-        counts = widen_counts(checkpointed(self.table.read()), self._LEVELS)
+        counts = widen_counts(self.table.read_settled(), self._LEVELS)
         return counts.select("user_id", "coupon_id", *self._LEVELS, "added_rows")

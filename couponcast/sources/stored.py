@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from couponcast.operators.grouping import first_rows
 from couponcast.operators.joins import join_on
+from couponcast.session import checkpointed
 from couponcast.sources.tables import Columns, ddl
 from couponcast.sources.versions import FULL, VersionedFolder
 
@@ -113,6 +114,10 @@ class KeyedTable(Table):
         paths = self._current_paths()
         return self._merged(paths).select(*self.columns) if len(paths) > 1 else self._scan(paths)
 
+    def read_settled(self) -> DataFrame:
+        """Like ``read``, for callers that scan the result several times: pending upserts are merged only once."""
+        return checkpointed(self.read()) if len(self._current_paths()) > 1 else self.read()
+
     def _merged(self, paths: Sequence[str]) -> DataFrame:
         """The bulk of the table meets the changes in an anti join, so it isn't shuffled while they are few."""
         *upserts, base = (self._scan([path]) for path in paths)

@@ -81,4 +81,4 @@ class UserCounts(StreamJob):
         self.table.upsert(count_by_level(rows, list(USER_COUNTS)), batch)
 
     def read(self) -> DataFrame:
-        return widen_counts(self.table.read(), list(USER_COUNTS)).select(*self._GROUP, *USER_COUNTS)
+        return widen_counts(self.table.read_settled(), list(USER_COUNTS)).select(*self._GROUP, *USER_COUNTS)

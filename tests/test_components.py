@@ -81,6 +81,12 @@ def test_large_values_close_together_keep_their_spread(spark):
     np.testing.assert_allclose(scores, [(-1, 0), (1, 0)], atol=1e-12)
 
 
+def test_a_variance_beyond_doubles_is_refused(spark):
+    rows = spark.range(3).select((F.col("id") * 1e300).alias("huge"))
+    with pytest.raises(ValueError, match="huge"):
+        fit_scales(rows, rows.columns)
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_rows_without_variance_project_to_zero(spark, count):
     rows = spark.range(count).withColumn("other", F.lit(2.0))

@@ -15,6 +15,7 @@ from couponcast.models import boosting
 from couponcast.models.components import component_names, fit_components
 from couponcast.models.lineup import Lineup
 from couponcast.models.settings import QUICK
+from couponcast.models.training import laid_out
 from couponcast.models.trees import TreeModel, fit_regression_trees
 from couponcast.plans import tree_models
 from couponcast.sources.tables import FEATURE_COLUMNS, FEATURE_ROWS
@@ -132,6 +133,17 @@ def test_a_fit_does_not_depend_on_how_rows_are_stored(spark, small_data):
         fit_regression_trees(rows.where("false"), FEATURE_COLUMNS, TINY.forest)
 
 
+def test_losing_the_cached_training_rows_changes_nothing(spark, small_data):
+    def arrangement(rows):
+        return rows.select(F.spark_partition_id(), "row_id").collect()
+
+    with laid_out(FEATURE_ROWS.read(spark, small_data), "row_id", expansion=300) as rows:
+        cached = arrangement(rows)
+        spark.catalog.clearCache()
+        assert arrangement(rows) == cached
+    assert len({partition for partition, _ in cached}) > 1
+
+
 def test_models_are_stages_of_a_saved_pipeline(spark, small_data, tmp_path):
     rows = with_target(FEATURE_ROWS.read(spark, small_data)).dropna(subset="target")
     components = fit_components(rows, FEATURE_COLUMNS)
