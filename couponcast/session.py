@@ -69,6 +69,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a table whose true size Spark knows when it decides whether to broadcast it."""
+    path = new_run_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's idle tail overlaps another's work."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
