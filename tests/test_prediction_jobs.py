@@ -97,6 +97,12 @@ def test_a_restart_reuses_finished_work_and_equals_one_run(spark, hostile_data,
     assert written == [(*(row[key] or "" for key in KEYS), row.prob) for row in sorted(resumed)]
 
 
+def test_identical_unredeemed_rows_and_no_receipts_do_not_stop_training(spark, tmp_path):
+    log = [(row_id, "1", "2", "3", "35:6", "0", "20240302", None) for row_id in range(40)]
+    data_dir = write_tables(tmp_path, {"offline_log": log, "scoring_receipts": []})
+    assert predictions.train_and_blend(spark, data_dir, TINY).collect() == []
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", {"offline_log": []})
     pq.write_table(pa.table({"row_id": [1], "user_id": [2]}), SCORING_RECEIPTS.path(data_dir))
