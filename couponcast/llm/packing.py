@@ -111,41 +111,48 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Fill bins one at a time with the longest piece left and the fullest combination that fits beside it.
 
-    A combination stays the fullest while its pieces last, so it is removed as often as possible at once. That leaves
-    one of its lengths with fewer than ``capacity`` pieces, and under half of what it had. There are thus at most
-    ``capacity * (log2(capacity) + 2)`` patterns.
+    Which of several equally full combinations leaves the easier rest depends on the histogram, so both preferences of
+    ``fullest_combination`` are tried, and the plan with fewer bins wins.
     """
-    stock = Counter(dict(sorted(histogram.items(), reverse=True)))
-    patterns = []
-    while stock:
-        longest = Counter([next(iter(stock))])
-        lengths = longest + fullest_combination(stock - longest, capacity - max(longest))
-        bins = min(stock[length] // count for length, count in lengths.items())
-        stock -= Counter({length: count * bins for length, count in lengths.items()})
-        patterns.append(Pattern(lengths, bins))
-    return patterns
+    plans = (list(_fill_bins(histogram, capacity, prefer_long)) for prefer_long in (True, False))
+    return min(plans, key=lambda plan: sum(pattern.bins for pattern in plan))
 
 
-def fullest_combination(stock: Mapping[int, int], room: int) -> Counter[int]:
-    """The pieces of ``stock`` with the largest sum up to ``room``. Of equal sums, that of the earliest lengths wins.
+def fullest_combination(stock: Mapping[int, int], room: int, prefer_long: bool = True) -> Counter[int]:
+    """The pieces of ``stock``, a count for each length, with the largest sum up to ``room``.
 
-    Bit ``s`` of ``reachable`` says that some of the pieces seen so far sum to ``s``.
+    Of equal sums, that with the longest pieces wins, or without ``prefer_long`` that which spares the shortest.
     """
+    # Bit ``s`` of ``reachable`` says that some of the pieces seen so far sum to ``s``.
     reachable, within_room, steps = 1, (2 << room) - 1, []
-    for length, count in stock.items():
-        for _ in range(min(count, room // length)):
+    for length in sorted(stock, reverse=not prefer_long):
+        for _ in range(min(stock[length], room // length)):
             steps.append((length, reachable))
             reachable = (reachable | reachable << length) & within_room
-        if reachable >> room:
-            break
     total, chosen = reachable.bit_length() - 1, Counter()
-    for length, without_it in reversed(steps):
-        if not without_it >> total & 1:
+    for length, earlier in reversed(steps):
+        possible, needed = earlier << length >> total & 1, not earlier >> total & 1
+        if needed or (possible and prefer_long):
             chosen[length] += 1
             total -= length
     return chosen
 
 
+def _fill_bins(histogram: Mapping[int, int], capacity: int, prefer_long: bool) -> Iterator[Pattern]:
+    """A combination stays the fullest while its pieces last, so it is removed as often as possible at once.
+
+    That leaves one of its lengths with fewer than ``capacity`` pieces, and under half of what it had. There are thus
+    at most ``capacity * (log2(capacity) + 2)`` patterns.
+    """
+    stock = Counter(histogram)
+    while stock:
+        longest = Counter([max(stock)])
+        lengths = longest + fullest_combination(stock - longest, capacity - max(longest), prefer_long)
+        bins = min(stock[length] // count for length, count in lengths.items())
+        stock -= Counter({length: count * bins for length, count in lengths.items()})
+        yield Pattern(lengths, bins)
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each pattern and length in it, the run of that length's ranks that it takes, and where they go."""
     taken, first_bin = Counter(), 0
