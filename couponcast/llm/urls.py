@@ -162,7 +162,7 @@ def with_log_odds(examples: DataFrame, smoothing: float) -> DataFrame:
         return examples.withColumn("log_odds", F.lit(math.inf if blocked else -math.inf))
 
     # With smoothing in proportion to the classes' words, their totals cancel out of the likelihood ratio.
-    share = (blocked_words + 1) / (blocked_words + allowed_words + 2)
+    share = max(blocked_words, 1) / (max(blocked_words, 1) + max(allowed_words, 1))
     weight = F.log1p(F.count_if(label) / (smoothing * share)) - F.log1p(F.count_if(~label) / (smoothing * (1 - share)))
     uses = examples.select("row", "label", F.explode("words").alias("word"))
     weights = written(uses.groupBy("word").agg(weight.alias("weight")))
