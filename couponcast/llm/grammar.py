@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from couponcast.llm.arrays import offsets_of, pack, unpack
 
@@ -61,11 +62,10 @@ class Grammar:
 
     def decode(self) -> np.ndarray:
         """The whole sequence. Every rule is expanded once and then copied."""
-        used = np.flatnonzero(np.bincount(self.symbols))
-        spans = np.zeros(self.first_rule + len(self.rules), np.int64)
-        spans[used] = self._spans(used)
-        phrases = pack(self._expand(used, 0, spans.sum()), offsets_of(spans))
-        return unpack(phrases.take(self.symbols), np.uint32)[0]
+        numbered = pa.array(self.symbols).dictionary_encode()
+        used = numbered.dictionary.to_numpy()
+        offsets = offsets_of(self._spans(used))
+        return unpack(pack(self._expand(used, 0, offsets[-1]), offsets).take(numbered.indices), np.uint32)[0]
 
     def extract(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, as far as there are any, expanding only the rules that cover them."""
