@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from couponcast.llm.arrays import offsets_of, owners
 from couponcast.llm.frames import hash_stretch, stretch_totals, unwrap, whole_text, with_sum_before, wrap
 from couponcast.llm.tasks import map_slices
-from couponcast.llm.tokens import checksums, encoder_for, read_tokenizer
+from couponcast.llm.tokens import ENCODER_SLICE, checksums, encoder_for, read_tokenizer
 from couponcast.session import written
 from couponcast.sources.tables import small_table
 
@@ -74,7 +74,7 @@ def cut_into_pieces(
         return pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return map_slices(texts, cut, f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA)
+    return map_slices(texts, cut, f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA, **ENCODER_SLICE)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -45,12 +45,14 @@ def map_batches(
     return rows.mapInArrow(work, schema)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to every slice of ``rows``, as cut by the size of their column ``text``."""
+def map_slices(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, **limits: int
+) -> DataFrame:
+    """Apply ``work`` to all ``slices`` of ``rows``, as cut by the size of their column ``text``."""
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for stretch in slices(batch["text"]):
+            for stretch in slices(batch["text"], **limits):
                 yield work(batch[stretch])
 
     return map_batches(rows, each_slice, schema)

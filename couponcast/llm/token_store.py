@@ -20,7 +20,7 @@ from couponcast.llm.arrays import offsets_of, pack, unpack
 from couponcast.llm.frames import broadcast_if_few, whole_text
 from couponcast.llm.grammar import Grammar
 from couponcast.llm.tasks import map_batches, slices
-from couponcast.llm.tokens import ID_TYPE, checksums, encoder_for, read_tokenizer
+from couponcast.llm.tokens import ENCODER_SLICE, ID_TYPE, checksums, encoder_for, read_tokenizer
 
 _GRAMMAR_COLUMNS = ("first_rule", "rules", "lengths", "symbols")
 _SHARD_SCHEMA = (
@@ -55,7 +55,7 @@ class TokenStore:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for stretch in slices(batch["text"]):
+                for stretch in slices(batch["text"], **ENCODER_SLICE):
                     ids = encoder_for(definition.value).encode(batch["text"][stretch], end_id)
                     yield pa.record_batch({"doc_id": batch["doc_id"][stretch], "ids": pack(*ids)})
 

@@ -10,15 +10,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from couponcast.llm.arrays import offsets_of, pack, unpack
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-# Fragments whose ids one Python worker remembers, at about 140 bytes each.
-MAX_REMEMBERED = 600_000
-_FRAGMENTS_PER_CALL = 256
+# Bytes of fragments whose ids one Python worker remembers.
+MAX_REMEMBERED = 2**23
+# The encoder wants large slices of text: the more it sees at once, the smaller the share of distinct fragments.
+ENCODER_SLICE = {"max_bytes": 2**23, "max_rows": 100_000}
+
+# An optional space, then letters of ASCII, Latin-1 and the two extended Latin blocks.
+_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+# A byte-level vocabulary spells each visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def vocabulary_path(path: str | None, default_name: str) -> Path:
@@ -59,45 +67,41 @@ class Encoder:
             and not splitter.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        # A byte-level vocabulary spells every byte with one character.
         self._token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-        self._remembered: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each followed by ``end_id``, as a ragged array."""
-        ids, offsets = self._encode_fragments(texts) if self._by_fragment else self._encode_whole(texts.to_pylist())
+        ids, offsets = self._encode_cut(texts) if self._by_fragment else unpack(self._encode_whole(texts), ID_TYPE)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_whole(self, inputs: list, is_pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        encode = functools.partial(
-            self._tokenizer.encode_batch_fast, is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
-        # One input a call keeps the library on the task's own core and its bulky results short-lived.
-        ids = [np.array(encode([item])[0].ids, ID_TYPE) for item in inputs]
-        return np.concatenate([np.empty(0, ID_TYPE), *ids]), offsets_of([len(item) for item in ids])
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array([np.array(own, ID_TYPE).tobytes() for own in ids], pa.binary())
 
-    def _encode_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = unpack(texts)
-        cuts = _fragment_offsets(data, text_offsets)
-        fragments = pack(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, offsets = unpack(pa.array(self._recall(distinct), pa.large_binary()).take(fragments.indices), ID_TYPE)
+        cuts, known = _fragment_offsets(data, text_offsets), len(self._known)
+        # Numbering the fragments behind the known ones leaves those their numbers, and lists the new ones after them.
+        numbered = pa.concat_arrays([self._known, pack(data, cuts)]).dictionary_encode()
+        by_number = pa.concat_arrays([self._known_ids, self._encode_new(numbered.dictionary[known:].cast(pa.string()))])
+        # Frequent fragments turn up early, so the latest are the ones to forget.
+        sizes = unpack(numbered.dictionary)[1][1:]
+        keep = np.searchsorted(sizes, MAX_REMEMBERED * 3 // 4) if sizes.max(initial=0) > MAX_REMEMBERED else len(sizes)
+        self._known, self._known_ids = numbered.dictionary[:keep], by_number[:keep]
+        ids, offsets = unpack(by_number.take(numbered.indices[known:]), ID_TYPE)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _recall(self, fragments: list[bytes]) -> list[bytes]:
-        """The packed ids of distinct fragments, of which only those not remembered are encoded."""
-        found = list(map(self._remembered.get, fragments))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        new = [fragments[index] for index in missing]
-        ids, _ = self._encode_whole(list(itertools.batched(map(bytes.decode, new), _FRAGMENTS_PER_CALL)), True)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, new))))
-        if len(self._remembered) + len(new) > MAX_REMEMBERED:
-            # Frequent fragments turn up early, so the latest are the ones to forget.
-            for _ in range(len(self._remembered) - MAX_REMEMBERED * 3 // 4):
-                self._remembered.popitem()
-        for index, packed in zip(missing, pack(ids, offsets).to_numpy(zero_copy_only=False)):
-            found[index] = self._remembered[fragments[index]] = packed
-        return found
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        """The splitting pattern would leave a plain word whole, so those go straight to the model, in half the time."""
+        is_word = pc.match_substring_regex(fragments, _LATIN_WORD)
+        data, offsets = unpack(fragments.filter(is_word))
+        spelled, tokenize = data.tobytes().decode("latin-1").translate(_BYTE_SPELLING), self._tokenizer.model.tokenize
+        words = (spelled[start:end] for start, end in itertools.pairwise(offsets.tolist()))
+        ids = np.array([token.id for word in words for token in tokenize(word)], ID_TYPE)
+        of_words = pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        of_others = self._encode_whole(fragments.filter(pc.invert(is_word)))
+        return pa.concat_arrays([of_others, of_words]).take(pc.sort_indices(pc.sort_indices(is_word)))
 
 
 @functools.lru_cache(maxsize=1)
