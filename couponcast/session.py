@@ -7,10 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -69,13 +69,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a table whose true size Spark knows when it decides whether to broadcast it."""
+def written(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpointed``, but as a table that Spark can prune and whose true size it knows for broadcasts."""
     path = new_run_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written_with(rows: DataFrame, *partition_by: str, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``written`` rows, and some aggregates of them that are taken in the same job."""
+    observation = Observation()
+    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return written(observed, *partition_by), observation.get
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's idle tail overlaps another's work."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
