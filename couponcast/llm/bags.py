@@ -94,7 +94,7 @@ class _Processes(NamedTuple):
         spans = offsets_of(np.frexp(bags.weights - 1)[1] + 1)
         element = owners(spans)
         high = 1 << (np.arange(len(element)) - spans[element])
-        state = scramble(bags.elements[element] ^ scramble(high.astype(np.uint64)))
+        state = scramble(scramble(bags.elements[element]) ^ high.astype(np.uint64))
         time = _exponential(state) / (high - high // 2)
         return cls(owners(bags.offsets)[element], bags.weights[element], high // 2, high, state, time, state)
 
