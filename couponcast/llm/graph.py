@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponcast.llm.frames import written_with
-from couponcast.session import written
+from couponcast.session import written, written_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ from couponcast.llm import frames, identifiers
 from couponcast.llm.tasks import text_function
 from couponcast.operators.joins import lookup
 from couponcast.operators.skew import find_hot_keys
-from couponcast.session import written
+from couponcast.session import written, written_with
+
+# Beliefs have settled when a step discovers nothing and raises the weakest by less than this.
+TOLERANCE = 0.01
 
 _MENTIONS = "array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
 _MENTION_TYPE = pa.struct(
@@ -67,7 +70,7 @@ def find_personal_data(
     ``seeds`` (kind, value) adds known identifiers of any kind, such as some customer numbers. A pattern's confidence in
     a kind is its identifiers' summed belief in it, over one more than their number, so a few lucky hits aren't enough.
     An identifier's belief is 1 for a seed, else the confidence of its best trusted pattern; the last kind in the
-    alphabet wins a tie. Steps go on until one discovers nothing, or ``max_steps`` are done. A discovered identifier is
+    alphabet wins a tie. Steps go on until the beliefs settle, or ``max_steps`` are done. A discovered identifier is
     found wherever it stands. Only hashes of identifiers are stored.
     """
     scan = text_function(_scan, _MENTIONS)
@@ -92,7 +95,8 @@ def _bootstrap(
 ) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and the believed instances of the graph ``edges``, each with a kind and a confidence."""
     hot_instances, hot_patterns = find_hot_keys(edges, ["instance"]), find_hot_keys(edges, ["pattern"])
-    beliefs, before = frames.written_with(_surest(seeds), count=F.count("*"))
+    progress = {"count": F.count("*"), "weakest": F.coalesce(F.min("confidence"), F.lit(1.0))}
+    beliefs, before = written_with(_surest(seeds), **progress)
     for step in itertools.count(1):
         votes = lookup(edges, beliefs, hot_instances, ["pattern"]).groupBy("pattern", "kind")
         votes = votes.agg(F.sum("confidence").alias("belief"), F.count("*").alias("instances"))
@@ -101,8 +105,9 @@ def _bootstrap(
         patterns = written(scored.where(F.col("confidence") >= min_confidence))
 
         suggested = lookup(edges, patterns, hot_patterns, ["instance"]).where("kind IS NOT NULL").drop("pattern")
-        beliefs, after = frames.written_with(_surest(beliefs.unionByName(suggested)), count=F.count("*"))
-        if after == before or step == max_steps:
+        beliefs, after = written_with(_surest(beliefs.unionByName(suggested)), **progress)
+        settled = after["count"] == before["count"] and after["weakest"] - before["weakest"] < TOLERANCE
+        if settled or step == max_steps:
             return patterns, beliefs
         before = after
 

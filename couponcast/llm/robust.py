@@ -16,9 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from couponcast.llm.frames import written_with
 from couponcast.operators.joins import lookup
-from couponcast.session import written
+from couponcast.session import written, written_with
 
 BINS_PER_DOUBLING = 32
 # An estimate is a few dozen doubles, so this many take some tens of megabytes.

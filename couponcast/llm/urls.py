@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couponcast.llm.frames import whole_text, written_with
+from couponcast.llm.frames import whole_text
 from couponcast.llm.tasks import text_function
 from couponcast.operators.joins import lookup
-from couponcast.session import written
+from couponcast.session import written, written_with
 from couponcast.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,8 +53,8 @@ class UrlFilter:
     """The longest of the ``rules`` that fits decides, and of equally long ones the first. Else the classifier does.
 
     It learns from all URLs: those with one of the ``seed_words`` in their segmented host are examples to block, and
-    the rest examples to allow. Every word counts as seen ``smoothing`` more times, shared between the two classes by
-    their size, so that a word without evidence weighs nothing.
+    the rest examples to allow. A word counts once in a URL, so repeating it sways nothing. Every word is taken as seen
+    ``smoothing`` more times, shared between the classes by their size, so that one without evidence weighs nothing.
     """
 
     rules: Sequence[Rule] = ()
@@ -76,9 +76,10 @@ class UrlFilter:
         hosts = segment_hosts(urls.select("host").distinct(), word_counts(pages), self.seed_words)
 
         seeded = F.arrays_overlap("host_words", F.lit(sorted(self.seed_words)).cast("array<string>"))
+        path_words = F.regexp_extract_all(F.lower("path"), F.lit(_LETTERS), 0)
         described = {
             "row": F.monotonically_increasing_id(),
-            "words": F.concat("host_words", F.regexp_extract_all(F.lower("path"), F.lit(_LETTERS), 0)),
+            "words": F.array_distinct(F.concat("host_words", path_words)),
             "label": F.coalesce("label", seeded),
         }
         examples = written(lookup(urls, hosts, ["host"], ["page_id", "path"]).withColumns(described))
