@@ -122,7 +122,10 @@ def _replace(symbols: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[
     places = np.delete(places, in_run[(in_run - run_start) % 2 == 1])
 
     chosen = own.take(places)
-    used = np.bincount(chosen, minlength=len(pairs)) > 0
+    # A pair that lost too many of its places to its neighbours no longer pays for a rule.
+    used = np.bincount(chosen, minlength=len(pairs)) >= MIN_PAIR_COUNT
+    pays = used.take(chosen)
+    places, chosen = places[pays], chosen[pays]
     replaced, stays = symbols.copy(), np.ones(len(symbols), bool)
     replaced[places] = (next_symbol + np.cumsum(used) - 1).astype(symbols.dtype).take(chosen)
     stays[1:][places] = False
