@@ -120,6 +120,11 @@ class EntityGraph:
                 features = [*features, *added]
         return FeatureMatrix(rows, features)
 
+    def _name_along(self, link: Link, entity: str) -> str:
+        """What features call one end of a link. Where its two entities have several links, that includes the key."""
+        is_one_of_several = sum(other[:2] == link[:2] for other in self.links) > 1
+        return f"{entity}_by_{link.foreign_key}" if is_one_of_several else entity
+
     def _own_features(self, name: str) -> FeatureMatrix:
         entity = self.entities[name]
         keys = {entity.key, *(link.foreign_key for link in self.links if link.child == name)}
@@ -142,15 +147,16 @@ class EntityGraph:
         if any(feature.depth for feature in children.features):
             rows = checkpointed(rows)
 
-        count = Feature(f"count__{link.child}", f"count({link.child})", True, 1)
+        child = self._name_along(link, link.child)
+        count = Feature(f"count__{child}", f"count({child})", True, 1)
         numeric = {count: F.count("*")} | {
-            feature.aggregated(operation, link.child): aggregate(F.col(feature.name).cast("double"))
+            feature.aggregated(operation, child): aggregate(F.col(feature.name).cast("double"))
             for feature in children.features
             if feature.is_numeric
             for operation, aggregate in NUMERIC_AGGREGATES.items()
         }
         categories = {
-            feature.name: (feature.aggregated("distinct", link.child), feature.aggregated("mode", link.child, False))
+            feature.name: (feature.aggregated("distinct", child), feature.aggregated("mode", child, False))
             for feature in children.features
             if not feature.is_numeric
         }
@@ -164,7 +170,8 @@ class EntityGraph:
         return FeatureMatrix(joined, [*numeric, *(feature for pair in categories.values() for feature in pair)])
 
     def _inherit(self, children: DataFrame, link: Link, parent: FeatureMatrix) -> FeatureMatrix:
-        inherited = {feature.name: feature.inherited(link.parent) for feature in parent.features}
+        name_of_parent = self._name_along(link, link.parent)
+        inherited = {feature.name: feature.inherited(name_of_parent) for feature in parent.features}
         table = parent.rows.selectExpr(
             f"`{self.entities[link.parent].key}` as `{link.foreign_key}`",
             *(f"`{name}` as `{feature.name}`" for name, feature in inherited.items()),

@@ -12,6 +12,7 @@ from couponcast.features.entities import coupon_graph
 from couponcast.jobs.extract import read_combined_log
 from couponcast.operators.synthesis import Entity, EntityGraph, Link
 from couponcast.plans.entities import COUPON_RELATIONAL_FEATURES_SQL, synthesize_linked_features
+from couponcast.sources.tables import small_table
 from tests.support import assert_same_rows, run_sql
 
 
@@ -101,3 +102,19 @@ def test_links_and_targets_must_be_declared(spark):
         EntityGraph([shop, shop._replace(name="town")], [Link("town", "shop", "town_id")])
     with pytest.raises(ValueError, match="not a declared"):
         EntityGraph([shop], []).synthesize("town")
+
+
+def test_two_links_between_the_same_entities_give_separate_features(spark):
+    users = small_table(spark, [("ann", 30), ("bo", 40), ("cy", 50)], {"user_id": "string", "age": "int"})
+    gift_columns = {"gift_id": "int", "giver": "string", "taker": "string", "price": "double"}
+    gifts = small_table(spark, [(1, "ann", "bo", 5.0), (2, "ann", "cy", 7.0), (3, "bo", "cy", 1.0)], gift_columns)
+    graph = EntityGraph(
+        [Entity("user", "user_id", users), Entity("gift", "gift_id", gifts)],
+        [Link("user", "gift", "giver"), Link("user", "gift", "taker")],
+    )
+    per_user = graph.synthesize("user").rows.select(
+        "user_id", "count__gift_by_giver", "sum__gift_by_taker__price", "mean__gift_by_giver__user_by_taker__age"
+    )
+    assert sorted(per_user.collect()) == [("ann", 2, None, 45), ("bo", 1, 5, 50), ("cy", 0, 8, None)]
+    per_gift = graph.synthesize("gift").rows.select("gift_id", "user_by_giver__age", "user_by_taker__count__gift_by_giver")
+    assert sorted(per_gift.collect()) == [(1, 30, 1), (2, 30, 0), (3, 40, 0)]
