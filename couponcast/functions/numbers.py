@@ -57,7 +57,11 @@ def round_to_hundredths(value: Column) -> Column:
 
 def rescaled(score: Column, lowest: float | None, highest: float | None) -> Column:
     """Map ``lowest`` to 0 and ``highest`` to 1; everything is 0 if the two are equal."""
-    return F.lit(0.0) if lowest == highest else (score - lowest) / (highest - lowest)
+    if lowest == highest:
+        return F.lit(0.0)
+    # The distance between two finite doubles can overflow, but never that between their halves.
+    factor = 0.5 if math.isinf(highest - lowest) else 1.0
+    return (score * factor - lowest * factor) / (highest * factor - lowest * factor)
 
 
 def clamped(score: Column) -> Column:

@@ -24,7 +24,7 @@ Order = Sequence[Column | str]
 
 RANGE = "_range"
 RANGES_PER_PARTITION = 8
-MAX_RANGES = 2**17
+MAX_RANGES = 2**15
 SAMPLED_KEYS_PER_RANGE = 8
 # Most index slots that a single row is expanded into.
 SLOTS_PER_BLOCK = 8192
@@ -43,7 +43,7 @@ def order_key(order: Order) -> Column:
 class Ranges:
     """Cut points that divide an order into consecutive ranges; rows with equal keys share a range.
 
-    The cuts come from a sample of at most about a million keys and only affect balance. They enter the plan as JSON
+    The cuts come from a sample of at most about 260,000 keys and only affect balance. They enter the plan as JSON
     constants, so every pass and every retried task puts a row in the same range.
     """
 
