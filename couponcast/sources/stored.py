@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,14 @@ from couponcast.operators.grouping import first_rows
 from couponcast.operators.joins import join_on
 from couponcast.session import checkpointed
 from couponcast.sources.tables import Columns, ddl
-from couponcast.sources.versions import FULL, VersionedFolder
+from couponcast.sources.versions import FULL, Version, VersionedFolder
 
-# Upserts that may pile up before they are folded into a full version.
-MAX_PENDING_UPSERTS = 24
+# Upserts are folded into a full version once they weigh half as much as the table and at least the minimum, so all
+# rewrites together stay in proportion to what was upserted. Even a tiny one weighs what opening its files costs.
+MIN_PENDING_BYTES = 96 * 2**20
+OPENING_COST_BYTES = 4 * 2**20
+
+_CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class Table:
@@ -61,36 +64,30 @@ class Table:
         """The table as it is now, empty before the first write. Later writes don't affect the result."""
         return self._scan(self._current_paths())
 
-    def _current_paths(self) -> list[str]:
-        paths = []
+    def _current_versions(self) -> Iterator[Version]:
         for version in self.versions.finished():
-            paths.append(version.path)
+            yield version
             if version.label == FULL:
-                break
-        return paths
+                return
+
+    def _current_paths(self) -> list[str]:
+        return [version.path for version in self._current_versions()]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        self._conformed(rows).write.parquet(path)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items()))
+        _conformed(rows, self.columns).write.parquet(path)
 
 
 class CsvTable(Table):
-    """A table of CSV files with headers. Spaces are kept, and doubles are written with every digit they need."""
-
-    _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    """A table of files as ``write_csv`` makes them."""
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.columns)).options(**self._FORMAT)
-        # Any null marker but the default keeps a quoted empty text apart from a missing field.
-        return reader.csv(list(paths), mode="FAILFAST", nullValue="\0", multiLine="string" in self.columns.values())
+        return read_csv(self.spark, paths, self.columns)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        self._conformed(rows).write.options(**self._FORMAT).csv(path)
+        write_csv(rows, path, self.columns)
 
 
 class KeyedTable(Table):
@@ -106,7 +103,8 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: str | int | None = None) -> None:
         """Merge in ``rows``, which hold each key at most once."""
         self.append(rows, batch)
-        if len(self._current_paths()) > MAX_PENDING_UPSERTS:
+        *upserts, base = map(self.versions.size, self._current_versions())
+        if sum(max(size, OPENING_COST_BYTES) for size in upserts) > max(MIN_PENDING_BYTES, base / 2):
             self.replace(self.read())
 
     def read(self) -> DataFrame:
@@ -120,11 +118,11 @@ class KeyedTable(Table):
 
     def _merged(self, paths: Sequence[str]) -> DataFrame:
         """The bulk of the table meets the changes in an anti join, so it isn't shuffled while they are few."""
-        *upserts, base = (self._scan([path]) for path in paths)
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts))
-        changed = reduce(DataFrame.unionByName, aged)
+        *upserts, base = paths
+        version = F.regexp_extract("_metadata.file_path", "/([0-9]+)[^/]*/[^/]*$", 1).cast("bigint")
+        changed = self._scan(upserts).withColumn("_age", -version)
         newest = first_rows(changed, self.key, ["_age"]) if len(upserts) > 1 else changed
-        untouched = join_on(base, changed.select(self.key), self.key, "left_anti", null_safe=True)
+        untouched = join_on(self._scan([base]), changed.select(self.key), self.key, "left_anti", null_safe=True)
         return untouched.unionByName(newest.drop("_age"))
 
 
@@ -141,3 +139,19 @@ def store(rows: DataFrame, path: str) -> Table:
     table = Table(rows.sparkSession, path, dict(rows.dtypes))
     table.replace(rows)
     return table
+
+
+def write_csv(rows: DataFrame, path: str, columns: Columns) -> None:
+    """Write a new folder of CSV files with headers. Spaces are kept, and doubles get every digit they need."""
+    _conformed(rows, columns).write.options(**_CSV_FORMAT).csv(path)
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], columns: Columns) -> DataFrame:
+    """Read folders of CSV files with headers, naming the fields by position. A malformed line fails the job."""
+    reader = spark.read.schema(ddl(columns)).options(**_CSV_FORMAT)
+    # Any null marker but the default keeps a quoted empty text apart from a missing field.
+    return reader.csv(list(paths), mode="FAILFAST", nullValue="\0", multiLine="string" in columns.values())
+
+
+def _conformed(rows: DataFrame, columns: Columns) -> DataFrame:
+    return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in columns.items()))

@@ -1,23 +1,31 @@
 """Output folders that survive a stopped job.
 
-Every write goes to a new numbered subfolder, which counts only once its marker file exists. Nothing is overwritten
-or deleted: a rerun supersedes earlier output, and readers never see a half-written version. Each folder expects one
-writer at a time.
+Every write goes to a new numbered subfolder, which counts only once an empty marker of its name lies in
+``_log/<number>``. Nothing is overwritten or deleted: a rerun supersedes earlier output, and readers never see a
+half-written version. Each folder expects one writer at a time.
+
+A version is found directly by its number, or through ``_labels/<label>``, so the folder itself is never listed and the
+ten-thousandth write costs as much as the second.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 FULL = "full"
-MARKER = "_FINISHED"
 
-_VERSION_NAME = re.compile(r"([0-9]+)-([\w.-]+)", re.ASCII)
+_LABEL = re.compile(r"\w[\w.-]*", re.ASCII)
+# A second attempt at version 7 is named 000007.1-<label>.
+_VERSION_NAME = re.compile(rf"([0-9]+)(?:\.[0-9]+)?-({_LABEL.pattern})", re.ASCII)
 _DOCUMENT = "report.json"
 
 
@@ -37,23 +45,35 @@ class VersionedFolder:
         self.path = str(path).rstrip("/")
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # Finished versions never change, so what was seen of them once stays true.
+        self._seen: dict[int, Version] = {}
+        self._sizes: dict[int, int] = {}
+        self._newest_seen = 0
 
     def add(self, write: Callable[[str], None], label: str = FULL) -> str:
         """Let ``write`` fill a new version, mark it finished and return its path."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        name = f"{number:06d}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"a version label may hold only letters, digits, '.', '_' and '-': {label!r}")
-        path = f"{self.path}/{name}"
-        write(path)
-        self._create(f"{path}/{MARKER}", b"")
-        return path
+        _check_label(label)
+        number = self._newest_number() + 1
+        if number > 1:
+            # A version is filed under its label only now, so that finishing it is one step that can't be half done.
+            _, previous_label, previous = self._version(number - 1)
+            if not self._exists(filed := f"{self.path}/_labels/{previous_label}{previous.removeprefix(self.path)}"):
+                self._create(filed, b"")
+        attempts = itertools.chain([""], (f".{attempt}" for attempt in itertools.count(1)))
+        names = (f"{number:06d}{attempt}-{label}" for attempt in attempts)
+        name = next(name for name in names if not self._exists(f"{self.path}/{name}"))
+        write(f"{self.path}/{name}")
+        self._create(f"{self.path}/_log/{number}/{name}", b"")
+        return f"{self.path}/{name}"
 
     def finished(self, label: str | None = None) -> Iterator[Version]:
         """Finished versions, newest first; with ``label``, only those that carry it."""
-        for version in sorted(self._started(), reverse=True):
-            if label in (None, version.label) and self._files.exists(self._as_path(f"{version.path}/{MARKER}")):
-                yield version
+        versions = map(self._version, range(self._newest_number(), 0, -1))
+        if label is None:
+            return versions
+        _check_label(label)
+        candidates = {*itertools.islice(versions, 1), *self._marked_in(f"_labels/{label}")}
+        return (version for version in sorted(candidates, reverse=True) if version.label == label)
 
     def exists(self, label: str | None = None) -> bool:
         """Whether any version, or any with ``label``, was finished."""
@@ -66,6 +86,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing finished was found in {self.path}")
         return version.path
 
+    def size(self, version: Version) -> int:
+        """The bytes of a finished version."""
+        if version.number not in self._sizes:
+            self._sizes[version.number] = self._files.getContentSummary(self._as_path(version.path)).getLength()
+        return self._sizes[version.number]
+
     def add_report(self, report: dict[str, Any]) -> str:
         """Store a few figures as a JSON document in a new version."""
         content = json.dumps(report, indent=2, default=str).encode()
@@ -75,15 +101,43 @@ class VersionedFolder:
         """The document stored by the last ``add_report``."""
         return json.loads(self.spark.read.text(f"{self.latest()}/{_DOCUMENT}", wholetext=True).first().value)
 
-    def _started(self) -> Iterator[Version]:
-        folder = self._as_path(self.path)
-        for status in self._files.listStatus(folder) if self._files.exists(folder) else ():
+    def _newest_number(self) -> int:
+        """Numbers have no gaps, so the end is found by doubling and halving steps from the newest seen so far."""
+        step = 1
+        while step:
+            if self._version(self._newest_seen + step):
+                self._newest_seen, step = self._newest_seen + step, 2 * step
+            else:
+                step //= 2
+        return self._newest_seen
+
+    def _version(self, number: int) -> Version | None:
+        if number not in self._seen:
+            self._seen.update((number, version) for version in self._marked_in(f"_log/{number}"))
+        return self._seen.get(number)
+
+    def _marked_in(self, subfolder: str) -> Iterator[Version]:
+        folder = f"{self.path}/{subfolder}"
+        for status in self._files.listStatus(self._as_path(folder)) if self._exists(folder) else ():
             if parts := _VERSION_NAME.fullmatch(status.getPath().getName()):
                 yield Version(int(parts[1]), parts[2], f"{self.path}/{parts[0]}")
 
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._as_path(path))
+
     def _create(self, path: str, content: bytes) -> None:
         stream = self._files.create(self._as_path(path), False)
         try:
             stream.write(content)
         finally:
             stream.close()
+
+
+def store_report(spark: SparkSession, output_dir: str, report: dict[str, Any]) -> None:
+    """Keep a job's figures in the folder ``report`` of its output, and log them."""
+    logger.info("report in %s: %s", VersionedFolder(spark, f"{output_dir}/report").add_report(report), report)
+
+
+def _check_label(label: str) -> None:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a version label may hold only letters, digits, '.', '_' and '-': {label!r}")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from couponcast.session import new_run_folder, shared_folder
-from couponcast.sources import stored
+from couponcast.sources import csv_logs, stored
 from couponcast.sources.csv_logs import read_csv_log
 from couponcast.sources.stored import CsvTable, KeyedTable, Table, TotalsTable
-from couponcast.sources.tables import SCORING_RECEIPTS, small_table
+from couponcast.sources.tables import OFFLINE_LOG, ONLINE_LOG, SCORING_RECEIPTS, small_table
 from couponcast.sources.versions import VersionedFolder
 from tests.support import snapshot
 
@@ -28,7 +29,7 @@ def test_a_failed_write_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_
     before = snapshot(tmp_path)
     with pytest.raises(Exception, match="disk on fire"):
         table.append(spark.range(1).selectExpr("raise_error('disk on fire') AS name", "2 AS amount"), "july")
-    assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.glob("0*"))) == 2
     assert table.read().collect() == [("a", 1)]
 
     for _ in range(2):
@@ -54,7 +55,7 @@ def test_a_missing_table_is_empty_unless_required(spark, tmp_path):
     ("kind", "expected"), [(KeyedTable, {None: 3, "": 4, "a": 1}), (TotalsTable, {None: 6, "": 4, "a": 1})]
 )
 def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch, kind, expected):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(stored, "MIN_PENDING_BYTES", stored.OPENING_COST_BYTES)
     table = kind(spark, tmp_path, COLUMNS, ["name"])
     batches = [[(None, 1), ("a", 1)], [(None, 2)], [(None, 3)], [("", 4)]]
     for number in (0, 1, 2, 1, 3, 0):
@@ -63,6 +64,36 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch, kin
     assert sorted(table.read().collect(), key=repr) == sorted(rows_of(spark, *expected.items()).collect(), key=repr)
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_small_upserts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MIN_PENDING_BYTES", 0)
+    monkeypatch.setattr(stored, "OPENING_COST_BYTES", 0)
+    table = KeyedTable(spark, tmp_path, COLUMNS, ["name"])
+    many = spark.range(20_000).selectExpr("md5(string(id)) AS name", "id AS amount")
+    table.create(many)
+    for rows in (rows_of(spark, ("a", 1)), rows_of(spark, ("a", 2)), many):
+        table.upsert(rows)
+    assert [version.label for version in table.versions.finished()] == ["full", "rows", "rows", "rows", "full"]
+    assert table.read().where("name = 'a'").collect() == [("a", 2)]
+
+
+def test_a_batch_costs_the_same_after_thousands_of_others(spark, tmp_path):
+    def file_system_calls(earlier):
+        for number in range(1, earlier + 1):
+            for index in (f"_log/{number}", f"_labels/batch-{number}"):
+                (tmp_path / str(earlier) / index).mkdir(parents=True)
+                (tmp_path / str(earlier) / index / f"{number:06d}-batch-{number}").touch()
+        table = Table(spark, tmp_path / str(earlier), COLUMNS)
+        files = table.versions._files = mock.Mock(wraps=table.versions._files)
+        assert table.has_batch(2)
+        assert len(files.mock_calls) < 150
+        files.reset_mock()
+        table.append(rows_of(spark, ("a", 1)), earlier + 1)
+        assert table.has_batch(earlier + 1) and not table.has_batch(earlier + 2)
+        return len(files.mock_calls)
+
+    assert file_system_calls(3) == file_system_calls(3000) < 25
+
+
 def test_csv_tables_keep_awkward_text(spark, tmp_path):
     rows = [(" 7 ", 1), ('a,"b"', 2), ("", 3), (None, 4), ("two\nlines", 5)]
     table = CsvTable(spark, tmp_path, COLUMNS)
@@ -89,13 +120,17 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
-def test_csv_logs_are_numbered_in_file_order_across_splits(spark, tmp_path, configure):
+@pytest.mark.parametrize("source", [OFFLINE_LOG, ONLINE_LOG, SCORING_RECEIPTS])
+def test_csv_logs_are_numbered_in_file_order_across_splits(spark, tmp_path, configure, source):
     configure("spark.sql.files.maxPartitionBytes", "2000")
+    days = ["20240701"] * (len(source.columns) - 6)
     for name, users in (("b.csv", range(300, 500)), ("a.csv", range(300))):
-        lines = "".join(f"{user},007, 5,null,,20240701\n" for user in users)
-        (tmp_path / name).write_text(f"User,Shop,Coupon,Offer,Distance,Day\n{lines}")
-    rows = sorted(read_csv_log(spark, str(tmp_path), SCORING_RECEIPTS).collect())
-    assert rows == [(user, str(user), "007", " 5", None, None, "20240701") for user in range(500)]
+        lines = "".join(f"{user},007, 5,null,,{','.join(days)}\n" for user in users)
+        (tmp_path / name).write_text(f"{','.join(list(source.columns)[1:]).upper()}\n{lines}")
+    with mock.patch.object(csv_logs, "checkpointed", wraps=csv_logs.checkpointed) as store_read_rows:
+        rows = sorted(read_csv_log(spark, str(tmp_path), source).collect())
+    assert rows == [(user, str(user), "007", " 5", None, None, *days) for user in range(500)]
+    assert store_read_rows.call_args.args[0].rdd.getNumPartitions() > 4
 
 
 def test_a_csv_log_of_the_wrong_width_fails(spark, tmp_path):
