@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 from couponcast.jobs.backtest import backtest
 from couponcast.jobs.end_to_end import STEPS, run
-from couponcast.jobs.extract import extract
+from couponcast.jobs.extract import extract, read_combined_log
+from couponcast.jobs.feature_files import SplitFolders, export_components
 from couponcast.jobs.ingest import ingest_feed
 from couponcast.jobs.merge import CorrectedLog, ReceiptCounts
-from couponcast.jobs.score import score
+from couponcast.jobs.score import score, score_later_receipts, score_unblended
 from couponcast.jobs.stores import FeatureStore
-from couponcast.jobs.train import train
+from couponcast.jobs.train import train, train_from_files
+from couponcast.jobs.training_set import store_training_set
 from couponcast.models.settings import PROFILES
 from couponcast.models.trees import TreeModel
 from couponcast.operators.blending import SAVED_MODEL_WEIGHTS, TRAINING_WEIGHTS, Weights
@@ -29,6 +31,7 @@ from couponcast.sources.tables import (
     LOG_CORRECTIONS,
     LOG_LINES,
     LOGGED_SCORES,
+    NEXT_RECEIPTS,
     OFFLINE_LOG,
     ONLINE_LOG,
     SCORING_RECEIPTS,
@@ -46,7 +49,7 @@ FOLDER_HELP = {
     "models": "folder of the saved models",
     "output": "folder to write to",
 }
-CSV_LOGS = {"offline": OFFLINE_LOG, "online": ONLINE_LOG, "scoring": SCORING_RECEIPTS}
+CSV_LOGS = {"offline": OFFLINE_LOG, "online": ONLINE_LOG, "scoring": SCORING_RECEIPTS, "next": NEXT_RECEIPTS}
 STREAMS = {
     "feeds": (FeedLoader, [LOG_LINES]),
     "user-counts": (UserCounts, [OFFLINE_LOG]),
@@ -73,7 +76,14 @@ def _import_csv(spark: SparkSession, args: Arguments) -> None:
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Turn the logs into train and test tables of principal components."""
     components = FeatureStore(spark, args.axes_from).load().components if args.axes_from else None
-    extract(spark, args.data, args.features, args.train_only, components)
+    features = extract(spark, args.data, args.features, args.train_only, components)
+    if args.csv:
+        print(*export_components(features, args.csv))
+
+
+def _training_set(spark: SparkSession, args: Arguments) -> None:
+    """Store train and test tables of the histories that were known on each receipt's day."""
+    store_training_set(read_combined_log(spark, args.data), args.output)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -81,11 +91,29 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     train(spark, args.data, args.features, args.models, args.output, PROFILES[args.profile], Weights(*args.weights))
 
 
+def _train_from_csv(spark: SparkSession, args: Arguments) -> None:
+    """Train and save the three blended models from the folders that `extract --csv` printed, and write predictions."""
+    folders, profile = SplitFolders(args.train, args.test), PROFILES[args.profile]
+    train_from_files(spark, args.data, folders, args.models, args.output, profile, Weights(*args.weights))
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Write blended predictions from saved models."""
     score(spark, args.data, args.features, args.models, args.output, Weights(*args.weights))
 
 
+def _score_next(spark: SparkSession, args: Arguments) -> None:
+    """Write blended predictions for a later month's receipts from the saved axes and models."""
+    NEXT_RECEIPTS.check(spark, args.data)
+    log, receipts = read_combined_log(spark, args.data), NEXT_RECEIPTS.read(spark, args.data)
+    score_later_receipts(log, receipts, args.models, args.output, Weights(*args.weights))
+
+
+def _score_unblended(spark: SparkSession, args: Arguments) -> None:
+    """Store each receipt's scores from the saved regression tree and deep forest."""
+    store(score_unblended(spark, args.data, args.features, args.models), args.output)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Extract, train and score, resuming whatever the output folder already holds."""
     run(spark, args.data, args.output, PROFILES[args.profile], args.stop_after)
@@ -93,7 +121,8 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _backtest(spark: SparkSession, args: Arguments) -> None:
     """Train on the receipts before a day, and judge the blend on the later ones."""
-    store(backtest(OFFLINE_LOG.read(spark, args.data), args.cutoff, PROFILES[args.profile]), args.output)
+    scores = backtest(OFFLINE_LOG.read(spark, args.data), args.cutoff, args.output, PROFILES[args.profile])
+    store(scores, f"{args.output}/scores")
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -135,7 +164,8 @@ def _stream_scores(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, and show its first rows or store them all."""
-    result = all_queries()[args.name].run(spark, args.data)
+    query = all_queries()[args.name]
+    result = query.run(spark, args.data, **({"profile": PROFILES[args.profile]} if query.fits_models else {}))
     if args.output:
         store(result, args.output)
     else:
@@ -162,13 +192,21 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("log", choices=CSV_LOGS)
     importing.add_argument("path", help="a CSV file, or a folder of them")
 
-    axes = command("extract", _extract, "data", "features").add_mutually_exclusive_group()
+    extracting = command("extract", _extract, "data", "features")
+    extracting.add_argument("--csv", metavar="FOLDER", help="also export train and test CSV, and print their folders")
+    axes = extracting.add_mutually_exclusive_group()
     axes.add_argument("--train-only", action="store_true", help="fit the axes on the training rows alone")
     axes.add_argument("--axes-from", metavar="FEATURES", help="project on the axes of an earlier extraction")
 
     training = command("train", _train, *FOLDER_HELP)
+    csv_training = command("train-from-csv", _train_from_csv, "data", "models", "output")
+    for split in SplitFolders._fields:
+        csv_training.add_argument(split, help=f"folder of the {split} CSV")
     scoring = command("score", _score, *FOLDER_HELP)
-    for blending, weights in ((training, TRAINING_WEIGHTS), (scoring, SAVED_MODEL_WEIGHTS)):
+    next_scoring = command("score-next", _score_next, "data", "models", "output")
+    command("score-unblended", _score_unblended, *FOLDER_HELP)
+    for blending in (training, csv_training, scoring, next_scoring):
+        weights = TRAINING_WEIGHTS if blending in (training, csv_training) else SAVED_MODEL_WEIGHTS
         blending.add_argument("--weights", nargs=3, type=float, default=weights, metavar=Weights._fields)
 
     running = command("run", _run, "data", "output")
@@ -176,9 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     backtesting = command("backtest", _backtest, "data", "output")
     backtesting.add_argument("cutoff", type=dt.date.fromisoformat, help="first receipt day to predict")
     live_scoring = command("stream-scores", _stream_scores, "data", "models", "output")
-    for fitting in (training, running, backtesting, live_scoring):
+    querying = command("query", _query, "data")
+    for fitting in (training, csv_training, running, backtesting, live_scoring, querying):
         fitting.add_argument("--profile", choices=PROFILES, default="full", help="model sizes (default: full)")
 
+    command("training-set", _training_set, "data", "output")
     command("ingest", _ingest, "data", "output").add_argument("feed", choices=FEEDS)
     command("merge-corrections", _merge_corrections, "data", "output")
     command("merge-counts", _merge_counts, "data", "output").add_argument("batch", help="a name such as 2024-07")
@@ -188,7 +228,6 @@ def _parser() -> argparse.ArgumentParser:
     for continuous in (streaming, live_scoring):
         continuous.add_argument("--every", help="an interval such as '5 minutes'; without it, catch up and stop")
 
-    querying = command("query", _query, "data")
     querying.add_argument("name", choices=all_queries(), metavar="name")
     querying.add_argument("--output", help=FOLDER_HELP["output"])
     querying.epilog = "\n".join(f"{name}: {query.summary}" for name, query in all_queries().items())

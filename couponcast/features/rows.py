@@ -21,7 +21,7 @@ from couponcast.functions.offers import parse_offer
 from couponcast.functions.text import composite_key, distance_band, distance_code, filled
 from couponcast.sources.tables import RECEIPT_FIELDS
 
-TRAIN, TEST = "train", "test"
+TRAIN, TEST, NEXT = "train", "test", "next"
 ROW_KEY = ("split", "row_id")
 ROW_FEATURES = ("rate", "threshold", "reduction", "kind", "band", "weekday", "monthday", "weekend")
 
@@ -39,9 +39,14 @@ def combine_logs(offline: DataFrame, scoring: DataFrame) -> DataFrame:
     return train.unionByName(scoring.withColumn("split", F.lit(TEST)), allowMissingColumns=True)
 
 
+def append_next(log: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The combined log followed by split ``next``: receipts that arrived after the models were trained."""
+    return log.unionByName(receipts.withColumn("split", F.lit(NEXT)), allowMissingColumns=True)
+
+
 def log_order() -> list[Column]:
-    """Order of the combined log: training rows and then scoring rows, each by row id."""
-    return [F.col("split") == TEST, F.col("row_id")]
+    """Order of the combined log: training rows, scoring rows and then any later ones, each by row id."""
+    return [F.when(F.col("split") == TRAIN, 0).when(F.col("split") == TEST, 1).otherwise(2), F.col("row_id")]
 
 
 def with_receipt_day(log: DataFrame) -> DataFrame:

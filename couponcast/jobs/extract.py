@@ -12,7 +12,7 @@ from couponcast.features.matrix import MATRIX_FEATURES, feature_matrix
 from couponcast.features.rows import TEST, TRAIN, combine_logs
 from couponcast.jobs.stores import Features, FeatureStore
 from couponcast.models.components import Components, fit_components
-from couponcast.session import checkpointed, concurrently
+from couponcast.session import concurrently, written_with
 from couponcast.sources.tables import OFFLINE_LOG, SCORING_RECEIPTS
 
 logger = logging.getLogger(__name__)
@@ -44,12 +44,14 @@ def extract(
     earlier extraction instead to prepare new receipts for the models that were trained on it.
     """
     check_logs(spark, data_dir)
-    matrix = checkpointed(feature_matrix(read_combined_log(spark, data_dir)))
+    sizes = {split: F.count_if(F.col("split") == split) for split in (TRAIN, TEST)}
+    nulls = {name: F.bool_or(F.isnull(name)) for name in MATRIX_FEATURES}
+    matrix, found = written_with(feature_matrix(read_combined_log(spark, data_dir)), "split", **sizes, **nulls)
     if components is None:
         components = fit_components(matrix.where(F.col("split") == TRAIN) if train_only else matrix, MATRIX_FEATURES)
     store = FeatureStore(spark, features_dir)
     features = store.save(components.transform(matrix), components)
-    report = _report(matrix, features)
+    report = _report(found, features)
     logger.info("features extracted; report in %s: %s", store.reports.add_report(report), report)
     return features
 
@@ -59,15 +61,9 @@ def first_rows_by_id(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return rows.orderBy("row_id").limit(count)
 
 
-def _report(matrix: DataFrame, features: Features) -> dict[str, Any]:
-    totals = matrix.selectExpr(
-        *(f"count_if(split = '{split}') as {split}" for split in (TRAIN, TEST)),
-        *(f"bool_or({name} is null) as {name}" for name in MATRIX_FEATURES),
-    )
-    found, train_head, test_head = concurrently(
-        matrix.sparkSession,
-        [totals.first, first_rows_by_id(features.train).collect, first_rows_by_id(features.test).collect],
-    )
+def _report(found: dict[str, Any], features: Features) -> dict[str, Any]:
+    previews = [first_rows_by_id(table).collect for table in (features.train, features.test)]
+    train_head, test_head = concurrently(features.train.sparkSession, previews)
     return {
         "rows": {split: found[split] for split in (TRAIN, TEST)},
         "columns_with_nulls": [name for name in MATRIX_FEATURES if found[name]],

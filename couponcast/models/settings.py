@@ -1,4 +1,4 @@
-"""Model settings, and the two profiles that bundle them."""
+"""Model settings, and the profiles that bundle them."""
 
 from __future__ import annotations
 
@@ -74,6 +74,9 @@ class Profile:
 
 FULL = Profile()
 
+# Every model at full size but the ranker. It has no rule to stop by, and each of its rounds is some eight Spark jobs.
+STANDARD = Profile(ranker=replace(FULL.ranker, rounds=50, learning_rate=0.1))
+
 # The same models with fewer, larger boosting steps, fewer trees and a short cascade. They still learn from every row.
 QUICK = Profile(
     ranker=replace(FULL.ranker, rounds=12, learning_rate=0.2),
@@ -83,4 +86,4 @@ QUICK = Profile(
     cascade=Cascading(layer=replace(FULL.cascade.layer, trees=20, folds=2), layer_limit=2),
 )
 
-PROFILES = {"full": FULL, "quick": QUICK}
+PROFILES = {"full": FULL, "standard": STANDARD, "quick": QUICK}

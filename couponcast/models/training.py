@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import threading
+import zlib
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponcast.functions.numbers import finite_or_zero
-from couponcast.session import shuffle_width
 
 VECTOR = "_vector"
 
-# Tree learners make a pass per level, so very small partitions would spend their time being scheduled.
+# Tree learners make a pass per level, so very small partitions would spend their time being scheduled. Partitions
+# have the least size until there are enough of them for a fair-sized cluster, and then grow to the largest.
 MIN_ROWS_PER_PARTITION = 30_000
+MAX_ROWS_PER_PARTITION = 2_000_000
+ENOUGH_PARTITIONS = 512
+
+# Every running fit caches a binned copy of its rows, so this session setting trades memory against idle cores.
+CONCURRENT_FITS_SETTING = "spark.couponcast.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 8
+
+
+def derived_seed(*path: object) -> int:
+    """An independent, repeatable seed for one place in a model."""
+    return zlib.crc32(repr(path).encode())
 
 
 def input_vector(inputs: Sequence[str]) -> Column:
@@ -34,15 +49,37 @@ def laid_out(rows: DataFrame, row_id: str, expansion: int = 1) -> Iterator[DataF
     """Cache ``rows`` in an arrangement that depends on their ids alone.
 
     MLlib resamples rows by their position in a partition. Fixing the positions makes a fit repeatable however the
-    input is stored, and lets a lost partition be rebuilt with the same resample. ``expansion`` is the number of
-    training rows that each row will turn into.
+    input is stored and the session set up, and lets a lost partition be rebuilt with the same resample. ``expansion``
+    is the number of training rows that each row will turn into.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("there are no labelled rows to learn from")
-    partitions = min(shuffle_width(rows.sparkSession), math.ceil(count * expansion / MIN_ROWS_PER_PARTITION))
+    most, fewest = (math.ceil(count * expansion / size) for size in (MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION))
+    partitions = max(min(most, ENOUGH_PARTITIONS), fewest)
     cached = rows.repartition(partitions, row_id).sortWithinPartitions(row_id).persist()
     try:
         yield cached
     finally:
         cached.unpersist()
+
+
+def training_rows(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Just what a learner needs of each row: ``row_id``, ``target`` and the input vector."""
+    return rows.select("row_id", "target", input_vector(inputs).alias(VECTOR))
+
+
+def training_set(rows: DataFrame, inputs: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """The ``training_rows``, laid out. Rows that already are such a set pass through, so that models can share one."""
+    return nullcontext(rows) if VECTOR in rows.columns else laid_out(training_rows(rows, inputs), "row_id")
+
+
+def fit_in_turn(learner: Estimator, rows: DataFrame) -> Model:
+    """Fit ``learner`` as soon as fewer fits are running than the session allows."""
+    with _fit_slots(int(rows.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS)))):
+        return learner.fit(rows)
+
+
+@functools.cache
+def _fit_slots(count: int) -> threading.Semaphore:
+    return threading.Semaphore(max(count, 1))

@@ -60,13 +60,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     Each holds a fixed share of the table, so about ``HOT_KEYS_PER_PARTITION`` hashes per partition are fetched at most.
     """
+    return find_hot_keys_of_each(rows, [keys])[0]
+
+
+def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """``find_hot_keys`` for several keys of one table, from one count and one sample."""
     total, width = rows.count(), shuffle_width(rows.sparkSession)
-    hashes_by_shards = defaultdict(list)
+    hashes_by_shards = [defaultdict(list) for _ in key_sets]
     if total >= MIN_HOT_ROWS:
         hot_rows = max(MIN_HOT_ROWS, total / (HOT_KEYS_PER_PARTITION * width))
         share = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        counts = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
-        for key_hash, sampled in counts.where(F.col("count") >= hot_rows * share).collect():
+        sample = rows.select(sorted({key for keys in key_sets for key in keys})).sample(share, seed=0)
+        hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))))
+        frequent = hashes.groupBy(*hashes.columns).count().where(F.col("count") >= hot_rows * share)
+        for index, key_hash, sampled in frequent.collect():
             needed = SHARDS_PER_PARTITION * width * sampled / (share * total)
-            hashes_by_shards[2 ** math.ceil(math.log2(needed))].append(key_hash)
-    return HotKeys(tuple(keys), dict(hashes_by_shards))
+            hashes_by_shards[index][2 ** math.ceil(math.log2(needed))].append(key_hash)
+    return [HotKeys(tuple(keys), dict(found)) for keys, found in zip(key_sets, hashes_by_shards)]

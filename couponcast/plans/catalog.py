@@ -52,6 +52,11 @@ class Query(NamedTuple):
         """What the query returns, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def fits_models(self) -> bool:
+        """Whether the query takes a ``profile`` of model sizes."""
+        return "profile" in inspect.signature(self.run).parameters
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules, by name."""

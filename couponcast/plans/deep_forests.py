@@ -1,6 +1,6 @@
 """Queries for each stage of the deep forest, on spending sequences and on images of shop visits.
 
-They default to the quick profile; pass ``FULL`` for production-sized forests. Samples that can't be used are stored
+The forests have their full size and a cascade grows until its holdout stops it. Samples that can't be used are stored
 in a ``rejected`` table beside the run's other output.
 """
 
@@ -18,13 +18,14 @@ from couponcast.models.cascade import Cascade, fit_cascade
 from couponcast.models.deep_forest import DeepForest, DeepForestModel
 from couponcast.models.forests import FOLD, find_classes, fit_forest_pairs, with_folds
 from couponcast.models.scanning import fit_scanner
-from couponcast.models.settings import QUICK, Cascading, Forests, Profile
+from couponcast.models.settings import STANDARD, Cascading, Forests, Profile
 from couponcast.models.training import laid_out
 from couponcast.operators.holdouts import ROLE, with_random_holdout
 from couponcast.operators.slicing import Screened, Shape, image_patches, screen_length, screen_shape, sequence_slices
 from couponcast.session import new_run_folder
 from couponcast.sources.stored import store
 from couponcast.sources.tables import SPEND_SEQUENCES, VISIT_GRIDS, Source
+from couponcast.sources.versions import VersionedFolder, store_report
 
 logger = logging.getLogger(__name__)
 
@@ -45,9 +46,6 @@ class SampleSet(NamedTuple):
 SEQUENCES = SampleSet(SPEND_SEQUENCES, Shape(1, 28), windows=(14, 21))
 IMAGES = SampleSet(VISIT_GRIDS, Shape(7, 8), windows=(5, 6))
 
-# A cascade without scanning is cheap, so its quick form may grow further than that of a whole deep forest.
-QUICK_CASCADE = replace(QUICK.cascade, layer_limit=4)
-
 
 def slice_sequences(spark: SparkSession, data_dir: str, width: int = 7, stride: int = 3) -> DataFrame:
     """Every sequence cut into overlapping slices that carry its label."""
@@ -76,53 +74,57 @@ SELECT sample_id, patch_no, patch_no // 2 * 2 AS x, patch_no % 2 * 2 AS y,
 FROM (SELECT *, unnest(range(6))::INT AS patch_no FROM visit_grids WHERE len(features) = 56)"""
 
 
-def forest_pair_probabilities(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
+def forest_pair_probabilities(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
     """Each sequence's class probabilities from the two kinds of forest, using only trees that never saw it."""
     described = _describe_sequences(spark, data_dir, replace(profile.cascade.layer, pairs=1))
     lists = F.col("forest_probs")
     return described.select("sample_id", "label", lists[0].alias("wide_probs"), lists[1].alias("single_probs"))
 
 
-def cascade_layer(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
+def cascade_layer(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
     """Each sequence's probabilities from one cascade layer, and the input that the next layer would get."""
     next_input = augmented(F.col("forest_probs"), F.col("features")).alias("next_input")
     described = _describe_sequences(spark, data_dir, profile.cascade.layer)
     return described.select("sample_id", "label", "forest_probs", next_input)
 
 
-def scan_sequences(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
+def scan_sequences(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
     """Each sequence re-described by the class probabilities of its two-week and three-week slices."""
     return _scan(spark, data_dir, SEQUENCES, profile)
 
 
-def scan_images(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
+def scan_images(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
     """Each image re-described by the class probabilities of its 5 by 5 and 6 by 6 patches."""
     return _scan(spark, data_dir, IMAGES, profile)
 
 
-def cascade_growth(spark: SparkSession, data_dir: str, settings: Cascading = QUICK_CASCADE) -> DataFrame:
+def cascade_growth(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
     """The holdout accuracy of each layer of a cascade grown on the raw images, and whether it was kept."""
-    cascade, _ = _grow_cascade(spark, data_dir, settings)
+    cascade, _ = _grow_cascade(spark, data_dir, profile.cascade)
     return cascade.growth(spark)
 
 
 def cascade_classify(
-    spark: SparkSession, data_dir: str, settings: Cascading = QUICK_CASCADE, shop_type: int = 20
+    spark: SparkSession, data_dir: str, profile: Profile = STANDARD, shop_type: int = 20
 ) -> DataFrame:
     """Every image classified by a cascade without scanning, with the probability of one shop type picked out."""
-    cascade, samples = _grow_cascade(spark, data_dir, settings)
+    cascade, samples = _grow_cascade(spark, data_dir, profile.cascade)
     picked = class_probability(F.col("probs"), cascade.classes, shop_type).alias(f"prob_{shop_type}")
     return cascade.transform(samples).select("sample_id", "label", ROLE, "forest_probs", "probs", "predicted", picked)
 
 
-def deep_forest_sequences(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
-    """Every sequence classified by a deep forest, which is fitted, saved and loaded again."""
-    return _classify(spark, data_dir, SEQUENCES, profile)
+def deep_forest_sequences(
+    spark: SparkSession, data_dir: str, profile: Profile = STANDARD, output_dir: str | None = None
+) -> DataFrame:
+    """Every sequence classified by a deep forest, which is saved with a report of its layers and loaded again."""
+    return _classify(spark, data_dir, SEQUENCES, profile, output_dir)
 
 
-def deep_forest_images(spark: SparkSession, data_dir: str, profile: Profile = QUICK) -> DataFrame:
-    """Every image classified by a deep forest, which is fitted, saved and loaded again."""
-    return _classify(spark, data_dir, IMAGES, profile)
+def deep_forest_images(
+    spark: SparkSession, data_dir: str, profile: Profile = STANDARD, output_dir: str | None = None
+) -> DataFrame:
+    """Every image classified by a deep forest, which is saved with a report of its layers and loaded again."""
+    return _classify(spark, data_dir, IMAGES, profile, output_dir)
 
 
 def _set_aside(screened: Screened, folder: str) -> None:
@@ -134,14 +136,14 @@ def _describe_sequences(spark: SparkSession, data_dir: str, settings: Forests) -
     samples = with_folds(SEQUENCES.screen(spark, data_dir).accepted, settings.folds)
     with laid_out(samples.where(F.col(FOLD).isNotNull()), "sample_id") as labelled:
         forests = fit_forest_pairs(labelled, F.col("features"), find_classes(labelled), settings)
-    return forests.transform(samples)
+    return forests.describe(samples, F.col("features"), out_of_fold=True)
 
 
 def _scan(spark: SparkSession, data_dir: str, kind: SampleSet, profile: Profile) -> DataFrame:
     samples = with_folds(kind.screen(spark, data_dir).accepted, profile.scanning.folds)
     scanner = fit_scanner(samples, find_classes(samples), kind.shape, kind.windows, profile.scanning)
     scanner.save(new_run_folder(spark, "scanner"))
-    return scanner.transform(samples).select("sample_id", "label", F.col("features").alias("scanned"))
+    return scanner.scan(samples, out_of_fold=True).select("sample_id", "label", F.col("features").alias("scanned"))
 
 
 def _grow_cascade(spark: SparkSession, data_dir: str, settings: Cascading) -> tuple[Cascade, DataFrame]:
@@ -150,11 +152,11 @@ def _grow_cascade(spark: SparkSession, data_dir: str, settings: Cascading) -> tu
     return fit_cascade(samples, find_classes(samples), settings), samples
 
 
-def _classify(spark: SparkSession, data_dir: str, kind: SampleSet, profile: Profile) -> DataFrame:
+def _classify(spark: SparkSession, data_dir: str, kind: SampleSet, profile: Profile, folder: str | None) -> DataFrame:
     estimator = DeepForest(kind.shape, kind.windows, profile=profile)
-    screened, folder = kind.screen(spark, data_dir), new_run_folder(spark, "deep-forest")
+    screened, folder = kind.screen(spark, data_dir), folder or new_run_folder(spark, "deep-forest")
     _set_aside(screened, folder)
-    samples = estimator.assign(screened.accepted)
-    estimator.fit(samples).save(f"{folder}/model")
-    classified = DeepForestModel.load(f"{folder}/model").transform(samples)
+    model = DeepForestModel.load(VersionedFolder(spark, f"{folder}/model").add(estimator.fit(screened.accepted).save))
+    store_report(spark, folder, model.cascade.report)
+    classified = model.classify(estimator.assign(screened.accepted), out_of_fold=True)
     return classified.select("sample_id", "label", ROLE, "probs", "predicted")

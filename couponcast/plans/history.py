@@ -11,7 +11,10 @@ from couponcast.features.history import (
     user_history,
     user_merchant_history,
 )
-from couponcast.plans.sql_terms import OFFLINE, count_where, with_outcome
+from couponcast.jobs.extract import read_combined_log
+from couponcast.jobs.training_set import store_training_set
+from couponcast.plans.sql_terms import COMBINED, OFFLINE, count_where, with_outcome
+from couponcast.session import new_run_folder
 from couponcast.sources.tables import OFFLINE_LOG, ONLINE_LOG, SCORING_RECEIPTS
 
 _RECEIPTS = count_where("is_receipt")
@@ -93,3 +96,24 @@ WITH activity AS (
 SELECT *, online_redeemed / nullif(online_receipts, 0) AS online_redemption_rate
 FROM (SELECT row_id, coalesce(COLUMNS('online_.*'), 0) AS '\\0'
       FROM scoring_receipts LEFT JOIN activity USING (user_id))"""
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return each receipt's user, merchant, coupon and pair history as it was known on the receipt's day."""
+    return store_training_set(read_combined_log(spark, data_dir), output_dir or new_run_folder(spark, "training-set"))
+
+
+def _known_history_sql(name: str, *ids: str) -> str:
+    earlier = f"SELECT count(*) FROM offline o WHERE {' AND '.join(f'o.{key} = r.{key}' for key in ids)}"
+    settled = f"{earlier} AND o.is_receipt AND r.received - o.received >= 16"
+    purchases = f", ({earlier} AND NOT o.is_receipt AND o.used < r.received) AS {name}_purchases"
+    return f"""({settled}) AS {name}_settled, ({settled} AND o.is_redeemed) AS {name}_redeemed,
+       ({settled} AND o.is_redeemed) / nullif(({settled}), 0) AS {name}_rate{"" if name == "coupon" else purchases}"""
+
+
+POINT_IN_TIME_TRAINING_SET_SQL = f"""
+WITH {OFFLINE}, {COMBINED}
+SELECT split, row_id, CASE WHEN split = 'train' THEN is_redeemed::INT END AS target,
+       {_known_history_sql("user", "user_id")}, {_known_history_sql("merchant", "merchant_id")},
+       {_known_history_sql("coupon", "coupon_id")}, {_known_history_sql("pair", "user_id", "merchant_id")}
+FROM combined r WHERE is_receipt"""

@@ -85,9 +85,9 @@ WHERE regexp_full_match(coalesce(o.user_id, '0'), '[0-9]{{1,18}}')
 
 def feature_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature matrix as train and test CSV, and return what training would read back."""
-    files = FeatureFiles(spark, new_run_folder(spark, "feature-files"), FEATURE_COLUMNS)
-    files.write(FEATURE_ROWS.read(spark, data_dir))
-    return files.read()
+    files = FeatureFiles(FEATURE_COLUMNS)
+    folders = files.write(FEATURE_ROWS.read(spark, data_dir), new_run_folder(spark, "feature-files"))
+    return files.read_vectors(spark, folders).select("row_id", "split", "features", "target")
 
 
 FEATURE_FILE_ROUND_TRIP_SQL = f"""

@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 
 from couponcast.features.counts import USER_COUNTS, monthly_counts, past_counts, with_user_counts
 from couponcast.features.matrix import MATRIX_FEATURES, feature_matrix, zero_filled
-from couponcast.features.rows import ROW_FEATURES, ROW_KEY, fill_and_add_keys, with_outcome, with_row_features
+from couponcast.features.rows import (
+    NEXT,
+    ROW_FEATURES,
+    ROW_KEY,
+    TRAIN,
+    append_next,
+    fill_and_add_keys,
+    with_outcome,
+    with_row_features,
+)
 from couponcast.functions.numbers import finite_or_null
 from couponcast.functions.offers import parse_offer
 from couponcast.functions.text import distance_band
 from couponcast.jobs.extract import read_combined_log
 from couponcast.operators.joins import side_by_side
 from couponcast.plans.entities import COUPON_RELATIONAL_FEATURES_SQL
-from couponcast.plans.sql_terms import COMBINED, OFFLINE
-from couponcast.sources.tables import LOGGED_SCORES, OFFLINE_LOG, RECEIPT_FIELDS, SCORE_COLUMNS
+from couponcast.plans.sql_terms import COMBINED, OFFLINE, with_next_receipts
+from couponcast.reports.drift import feature_drift
+from couponcast.sources.tables import LOGGED_SCORES, NEXT_RECEIPTS, OFFLINE_LOG, RECEIPT_FIELDS, SCORE_COLUMNS
 
 
 def redemption_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +115,35 @@ FROM combined JOIN ({RECEIPT_COUNT_FEATURES_SQL}) USING (split, row_id)
 LEFT JOIN ({COUPON_RELATIONAL_FEATURES_SQL}) USING (coupon_id)"""
 
 
+def next_month_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of a later month's receipts has moved from the training receipts."""
+    log, is_new = read_combined_log(spark, data_dir), F.col("split") == NEXT
+    base = feature_matrix(log, "is_receipt").where((F.col("split") == TRAIN) & F.col("is_receipt")).drop("is_receipt")
+    new = feature_matrix(append_next(log, NEXT_RECEIPTS.read(spark, data_dir))).where(is_new)
+    return feature_drift(zero_filled(base.unionByName(new)), MATRIX_FEATURES, is_new)
+
+
+NEXT_RECEIPT_FEATURES_SQL = f"SELECT * FROM ({with_next_receipts(RECEIPT_FEATURE_MATRIX_SQL)}) WHERE split = 'next'"
+
+NEXT_MONTH_FEATURE_DRIFT_SQL = f"""
+WITH {OFFLINE},
+compared AS (
+    SELECT * FROM ({RECEIPT_FEATURE_MATRIX_SQL})
+    WHERE split = 'train' AND row_id IN (SELECT row_id FROM offline WHERE is_receipt)
+    UNION ALL {NEXT_RECEIPT_FEATURES_SQL}),
+sides AS (
+    SELECT feature, v, CASE WHEN split = 'train' THEN v END AS base, CASE WHEN split = 'next' THEN v END AS later
+    FROM (UNPIVOT compared ON {", ".join(MATRIX_FEATURES)} INTO NAME feature VALUE v)),
+gaps AS (
+    SELECT *, abs(count(base) OVER up_to / nullif(count(base) OVER whole, 0)
+                  - count(later) OVER up_to / nullif(count(later) OVER whole, 0)) AS gap
+    FROM sides WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY v))
+SELECT feature, count(base) AS base_rows, count(later) AS new_rows, avg(base) AS base_mean, avg(later) AS new_mean,
+       CASE WHEN min(base) < max(base) THEN (new_mean - base_mean) / stddev_pop(base) END AS shift,
+       max(gap) AS max_share_gap
+FROM (SELECT unnest({list(MATRIX_FEATURES)}) AS feature) LEFT JOIN gaps USING (feature) GROUP BY feature"""
+
+
 def join_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's offer and distance features beside the logged scores, keeping ids that only one side has."""
     offer = parse_offer(F.col("discount_rate"))

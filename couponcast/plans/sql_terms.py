@@ -62,6 +62,12 @@ def roc_areas(table: str, keys: str) -> str:
     GROUP BY {keys})"""
 
 
+def with_next_receipts(statement: str) -> str:
+    """A statement over the combined log, with a later month's receipts appended to that as split ``next``."""
+    all_three = f"(FROM {_BOTH_LOGS} UNION ALL BY NAME SELECT 'next' AS split, * FROM next_receipts)"
+    return statement.replace(_BOTH_LOGS, all_three)
+
+
 _BOTH_LOGS = """(
     SELECT 'train' AS split, * FROM offline_log UNION ALL BY NAME SELECT 'test' AS split, * FROM scoring_receipts)"""
 

@@ -75,6 +75,7 @@ _SAMPLE_COLUMNS = {"sample_id": "bigint", "features": "array<double>", "label":
 OFFLINE_LOG = Source("offline_log", {"row_id": "bigint", **text_columns(*OFFLINE_FIELDS)})
 ONLINE_LOG = Source("online_log", {"row_id": "bigint", **text_columns(*ONLINE_FIELDS)})
 SCORING_RECEIPTS = Source("scoring_receipts", {"row_id": "bigint", **text_columns(*RECEIPT_FIELDS)})
+NEXT_RECEIPTS = Source("next_receipts", SCORING_RECEIPTS.columns)
 LOG_LINES = Source("log_lines", {"file_name": "string", "line_no": "bigint", **text_columns("feed", "line_text")})
 LOG_CORRECTIONS = Source(
     "log_corrections",

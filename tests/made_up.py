@@ -127,4 +127,5 @@ def hostile_tables(seed: int = 7, size: int = 900) -> dict[str, list[tuple]]:
         ],
         "spend_sequences": samples(28, [-1, 0, 1]),
         "visit_grids": samples(56, [10, 30, 40]),
+        "next_receipts": [(row_id, *fields()[:6]) for row_id in row_ids(size // 4)],
     }

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from couponcast.models.settings import QUICK, Cascading, Forests
 from couponcast.operators import skew
+from couponcast.sources.versions import VersionedFolder
 from tests.made_up import SOURCES
 
 # The smallest models that still exercise every step, for tests of mechanics rather than of accuracy.
@@ -63,8 +64,8 @@ def run_together(actions: Mapping[str, Callable]) -> dict[str, Future]:
 
 
 def query_results(spark: SparkSession, data_dir: str, *queries: Callable) -> dict[str, Future]:
-    """Each query's result by name, computed side by side."""
-    return run_together({query.__name__: partial(query, spark, data_dir) for query in queries})
+    """Each query's result by name, computed side by side. Even the quick profile must reach every accuracy floor."""
+    return run_together({query.__name__: partial(query, spark, data_dir, QUICK) for query in queries})
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -122,6 +123,11 @@ def read_csv_parts(folder: str) -> list[dict[str, str]]:
     return [record for part in parts for record in csv.DictReader(io.StringIO(part.read_text("utf-8")))]
 
 
+def stored_report(spark: SparkSession, output_dir: Path) -> dict:
+    """The figures that a job stored with its output."""
+    return VersionedFolder(spark, f"{output_dir}/report").latest_report()
+
+
 def snapshot(folder: Path) -> dict[str, int]:
     """Every file below a folder with its modification time."""
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

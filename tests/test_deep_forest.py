@@ -10,18 +10,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from couponcast.jobs.extract import extract
+from couponcast.jobs.train import as_samples
 from couponcast.models import cascade
 from couponcast.models.deep_forest import DeepForest, DeepForestModel
 from couponcast.models.forests import fit_forest_pairs, with_folds
 from couponcast.models.scanning import fit_scanner
-from couponcast.models.settings import Cascading, Forests
+from couponcast.models.settings import QUICK, Cascading, Forests
 from couponcast.operators.holdouts import with_random_holdout
 from couponcast.operators.slicing import Shape, image_patches, screen_length, screen_shape, sequence_slices
 from couponcast.plans import deep_forests
 from couponcast.plans.deep_forests import IMAGES, SEQUENCES
 from couponcast.sources.tables import SPEND_SEQUENCES, small_table
 from tests.made_up import read_rows
-from tests.support import TINY, query_results
+from tests.support import TINY, pairwise_area, query_results, stored_report
 
 SEQUENCE_CLASSES, IMAGE_CLASSES = [-1, 0, 1], [10, 20, 30, 40]
 
@@ -106,7 +108,7 @@ def test_a_samples_own_label_never_reaches_its_probabilities(spark):
     samples = spark.range(600).select("id", noise, F.col("id") % 2).toDF("sample_id", "features", "label")
     folded = with_folds(samples, 3)
     memorizing = fit_forest_pairs(folded, F.col("features"), [0, 1], Forests(pairs=1, trees=12, min_split=2))
-    seen, unseen = (memorizing.transform(rows).collect() for rows in (samples, folded))
+    seen, unseen = (memorizing.describe(folded, F.col("features"), honest).collect() for honest in (False, True))
     assert accuracy(seen, probability_lists(seen, "forest_probs", [0, 1]).mean(axis=1), [0, 1]) > 0.8
     assert accuracy(unseen, probability_lists(unseen, "forest_probs", [0, 1]).mean(axis=1), [0, 1]) < 0.58
 
@@ -116,7 +118,24 @@ def test_a_lone_sample_has_no_trees_to_describe_it(spark):
     folded = with_folds(samples, 2)
     settings = Forests(pairs=1, trees=40, min_split=0.1, folds=2)
     forests = fit_forest_pairs(folded.dropna(), F.col("features"), [4, 9], settings)
-    assert [row.forest_probs for row in sorted(forests.transform(folded).collect())] == [[[0.5, 0.5]] * 2, [[0, 1]] * 2]
+    described = sorted(forests.describe(folded, F.col("features"), out_of_fold=True).collect())
+    np.testing.assert_allclose([row.forest_probs for row in described], [[[0.5, 0.5]] * 2, [[0, 1]] * 2], atol=1e-12)
+
+
+def test_a_class_that_never_leads_still_gets_its_probabilities(spark):
+    place, draw = (F.pmod(F.hash("id", F.lit(salt)), 1000) / 1000 for salt in range(2))
+    label = F.when(draw < F.when(place < 0.5, 0.02).otherwise(0.37), 1).when(draw > 0.9, -1).otherwise(0)
+    samples = with_folds(spark.range(6000).select("id", F.array(place), label).toDF(*SPEND_SEQUENCES.columns), 3)
+    forests = fit_forest_pairs(samples, F.col("features"), SEQUENCE_CLASSES, Forests(pairs=1, trees=30, min_split=0.1))
+    ends = sorted(forests.transform(samples_of(spark, [0.1], [0.9])).collect())
+    np.testing.assert_allclose([row.forest_probs[0] for row in ends], [[0.1, 0.88, 0.02], [0.1, 0.53, 0.37]], atol=0.06)
+
+
+def test_all_three_outcomes_of_a_receipt_are_learnt(spark, usual_data, tmp_path):
+    samples, estimator = as_samples(extract(spark, usual_data, tmp_path).train), DeepForest(Shape(1, 8), profile=QUICK)
+    classified = estimator.fit(samples).classify(estimator.assign(samples), out_of_fold=True)
+    holdout = classified.where("role = 'holdout'").collect()
+    assert pairwise_area([row.probs[2] for row in holdout], [row.label == 1 for row in holdout]) >= 0.7
 
 
 def test_a_layer_has_four_different_forests_and_keeps_the_input(learnt, usual_data):
@@ -182,9 +201,10 @@ def test_a_dropped_layer_is_reported_but_left_out_of_the_model(spark, small_data
     assert fitted.transform(samples).where("role = 'holdout' AND predicted = label").count() == first.correct
 
 
-def test_the_growth_report_follows_the_rule(spark, small_data):
-    settings = replace(TINY.cascade, layer_limit=None)
-    layers = deep_forests.cascade_growth(spark, small_data, settings).toPandas()
+def test_the_growth_report_follows_the_rule(spark, usual_data):
+    unlimited = replace(QUICK, cascade=replace(QUICK.cascade, layer_limit=None))
+    layers = deep_forests.cascade_growth(spark, usual_data, unlimited).toPandas()
+    assert layers.accuracy[layers.kept].min() >= 0.7
     assert list(layers.layer_no) == list(range(1, len(layers) + 1))
     assert list(layers.correct.diff().dropna() > 0) == [True] * (len(layers) - 2) + [False]
     assert layers.layer_limit.isna().all()
@@ -207,8 +227,20 @@ def test_classifiers_are_accurate_on_their_holdout(learnt, usual_data, query, ki
     assert np.mean([row.predicted == row.label for row in holdout]) >= floor
 
 
+def test_one_shop_types_probability_is_picked_out(learnt):
+    assert all(row.prob_20 == row.probs[1] is not None for row in learnt["cascade_classify"].result().collect())
+
+
+@pytest.mark.parametrize("query", [deep_forests.deep_forest_sequences, deep_forests.deep_forest_images])
+def test_each_layers_accuracy_is_stored(spark, hostile_data, tmp_path, query):
+    holdout = query(spark, hostile_data, TINY, tmp_path).where("role = 'holdout'").collect()
+    share_right = np.mean([row.predicted == row.label for row in holdout])
+    expected = {"holdout_rows": len(holdout), "layer_accuracies": [pytest.approx(share_right)], "layers_kept": 1}
+    assert stored_report(spark, tmp_path) == expected
+
+
 def test_a_class_that_never_occurs_has_no_probability(spark, hostile_data):
-    rows = deep_forests.cascade_classify(spark, hostile_data, TINY.cascade).collect()
+    rows = deep_forests.cascade_classify(spark, hostile_data, TINY).collect()
     assert sorted(row.sample_id for row in rows) == sorted(usable(hostile_data, IMAGES))
     assert {row.prob_20 for row in rows} == {None}
     np.testing.assert_allclose([row.probs for row in rows], [np.mean(row.forest_probs, axis=0) for row in rows])
@@ -220,5 +252,7 @@ def test_a_reloaded_deep_forest_predicts_the_same(spark, hostile_data, tmp_path)
     model.save(str(tmp_path / "model"))
     loaded, unlabelled = DeepForestModel.load(str(tmp_path / "model")), samples.drop("label")
     assert sorted(loaded.transform(unlabelled).collect()) == sorted(model.transform(unlabelled).collect())
+    with_stray_column = loaded.transform(unlabelled.withColumn("fold", F.lit(4))).drop("fold")
+    assert sorted(with_stray_column.collect()) == sorted(model.transform(unlabelled).collect())
     with pytest.raises(Exception, match="does not have 28 values"):
         loaded.transform(samples_of(spark, range(1, 25))).collect()

@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from couponcast.cli import main
 from couponcast.jobs.backtest import backtest
 from couponcast.jobs.end_to_end import run
 from couponcast.jobs.train import ALL_MODELS
+from couponcast.models.components import component_names
 from couponcast.models.settings import PROFILES
 from couponcast.plans import predictions
+from couponcast.plans.row_features import NEXT_RECEIPT_FEATURES_SQL
 from couponcast.plans.streams import stream_score_receipts
-from couponcast.sources.tables import OFFLINE_LOG, RECEIPT_FIELDS, SCORING_RECEIPTS
+from couponcast.sources.tables import NEXT_RECEIPTS, OFFLINE_LOG, RECEIPT_FIELDS, SCORE_COLUMNS, SCORING_RECEIPTS
 from couponcast.sources.versions import VersionedFolder
 from tests.made_up import read_rows, write_tables
-from tests.support import TINY, assert_same_rows, pairwise_area, query_results, read_csv_parts, snapshot
+from tests.support import (
+    TINY,
+    assert_same_rows,
+    pairwise_area,
+    query_results,
+    read_csv_parts,
+    run_sql,
+    snapshot,
+    stored_report,
+)
+from tests.test_components import matrix_rows, numpy_components
 
 KEYS = ["user_id", "coupon_id", "date_received"]
 
@@ -33,16 +47,19 @@ def learnt(spark, usual_data):
         predictions.train_and_blend,
         predictions.logs_to_predictions,
         predictions.score_from_saved_models,
+        predictions.score_next_month,
+        predictions.score_saved_tree_and_deep_forest,
+        predictions.train_from_component_files,
         predictions.deep_forest_redemption,
         predictions.last_month_backtest,
         stream_score_receipts,
     )
 
 
-def checked_predictions(result, data_dir):
+def checked_predictions(result, data_dir, source=SCORING_RECEIPTS):
     """One probability per receipt, equal for equal receipts and higher at near shops than at far ones."""
     predicted = result.toPandas().set_index("row_id").sort_index()
-    receipts = pq.read_table(SCORING_RECEIPTS.path(data_dir)).to_pandas().set_index("row_id").sort_index()
+    receipts = pq.read_table(source.path(data_dir)).to_pandas().set_index("row_id").sort_index()
     assert predicted[KEYS].equals(receipts[KEYS])
     assert predicted.prob.between(0, 1).all()
     assert receipts.assign(prob=predicted.prob).groupby(list(RECEIPT_FIELDS), dropna=False).prob.nunique().max() == 1
@@ -75,10 +92,42 @@ def test_near_shops_get_higher_probabilities(learnt, usual_data, query):
     checked_predictions(learnt[query].result(), usual_data)
 
 
+def test_the_saved_tree_and_deep_forest_score_every_receipt(learnt, usual_data):
+    result = learnt["score_saved_tree_and_deep_forest"].result().checkpoint()
+    assert result.columns == ["row_id", *KEYS, "tree", "deep_forest"]
+    for model in ("tree", "deep_forest"):
+        checked_predictions(result.withColumnRenamed(model, "prob"), usual_data)
+
+
+def test_a_later_month_is_projected_on_the_earlier_axes(learnt, usual_data):
+    predicted = checked_predictions(learnt["score_next_month"].result(), usual_data, NEXT_RECEIPTS)
+    assert_blended(predicted, 0.4, 0.45, 0.15)
+    earlier, later = matrix_rows(usual_data), sorted(run_sql(usual_data, NEXT_RECEIPT_FEATURES_SQL)[1])
+    is_earlier = np.arange(len(earlier) + len(later)) < len(earlier)
+    coordinates, _, _ = numpy_components([row[2:] for row in earlier + later], is_earlier)
+    np.testing.assert_allclose(predicted[component_names()], coordinates[~is_earlier], atol=1e-8)
+
+
+def test_components_survive_the_files_and_find_their_receipts(spark, learnt, usual_data):
+    result, matrix = learnt["train_from_component_files"].result().checkpoint(), matrix_rows(usual_data)
+    rows = result.toPandas().sort_values(["split", "row_id"])
+    np.testing.assert_allclose(rows[component_names()], numpy_components([row[2:] for row in matrix])[0], atol=1e-8)
+    assert list(rows.sort_values(["split", "row_id"], ascending=[False, True]).row_no) == list(range(len(matrix)))
+    assert list(rows.prob.isna()) == list(rows.label.notna()) == list(rows.split == "train")
+    receipts = SCORING_RECEIPTS.read(spark, usual_data)
+    checked_predictions(result.where("split = 'test'").join(receipts, "row_id"), usual_data)
+
+
+def test_the_deep_forests_layers_are_counted_and_reported(spark, small_data, tmp_path):
+    result = predictions.deep_forest_redemption(spark, small_data, TINY, tmp_path)
+    report = stored_report(spark, tmp_path)
+    assert {row.layers for row in result.collect()} == {report["layers_kept"]} == {len(report["layer_accuracies"])}
+
+
 def test_a_restart_reuses_finished_work_and_equals_one_run(spark, hostile_data, tmp_path):
     stopped, straight = tmp_path / "stopped", tmp_path / "straight"
     assert run(spark, hostile_data, stopped, TINY, stop_after="ranker") is None
-    (saved_ranker,) = (stopped / "models").glob("*/*")
+    (saved_ranker,) = (stopped / "models" / "ranker").glob("0*")
     half_written = stopped / "models" / "forest" / saved_ranker.name / "metadata"
     half_written.mkdir(parents=True)
     (half_written / "_SUCCESS").touch()
@@ -118,16 +167,27 @@ def test_the_commands_hand_over_through_folders(spark, small_data, tmp_path, mon
         table = pq.read_table(source.path(small_data)).to_pandas().sort_values("row_id")
         table.drop(columns="row_id").to_csv(tmp_path / f"{log}.csv", index=False)
         main(["import-csv", data, log, str(tmp_path / f"{log}.csv")])
+    main(["import-csv", data, "next", str(tmp_path / "scoring.csv")])
 
     main(["extract", data, features])
+    next_scoring = ["score-next", data, models, f"--output={tmp_path / 'next'}"]
+    with pytest.raises(FileNotFoundError, match="components"):
+        main(next_scoring)
     with pytest.raises(FileNotFoundError, match="no ranker"):
         main(["score", data, features, models, f"--output={tmp_path / 'scored'}"])
     main(["train", data, features, models, f"--output={tmp_path / 'trained'}", "--profile=quick"])
-    assert {path.name for path in (tmp_path / "models").iterdir()} == set(ALL_MODELS)
-    report = VersionedFolder(spark, tmp_path / "trained" / "report").latest_report()
+    assert {path.name for path in (tmp_path / "models").iterdir()} == {"components", *ALL_MODELS}
+    report = stored_report(spark, tmp_path / "trained")
     assert report["ranker_scores"]["n"] == len(read_rows(small_data, "scoring_receipts"))
     assert report["ranker_auc"]["fit"] > 0.7
 
+    saved = snapshot(tmp_path / "models")
+    with mock.patch.object(Estimator, "fit", side_effect=AssertionError("scoring fits nothing")):
+        main(next_scoring)
+        main(["score-unblended", data, features, models, f"--output={tmp_path / 'unblended'}"])
+    assert len(written_predictions(spark, tmp_path / "next")) == report["ranker_scores"]["n"]
+    assert snapshot(tmp_path / "models") == saved
+
     main(["extract", data, f"--features={tmp_path / 'later'}", f"--axes-from={tmp_path / 'features'}"])
     scoring = ["score", data, f"--features={tmp_path / 'later'}", models, f"--output={tmp_path / 'scored'}"]
     main([*scoring, "--weights", "0.4", "0.4", "0.2"])
@@ -138,15 +198,34 @@ def test_the_commands_hand_over_through_folders(spark, small_data, tmp_path, mon
         main(scoring)
 
 
+def test_the_commands_hand_over_through_csv(spark, small_data, hostile_data, tmp_path, monkeypatch, capsys):
+    monkeypatch.setitem(PROFILES, "quick", TINY)
+    for _ in range(2):
+        main(["extract", f"--data={small_data}", f"--features={tmp_path / 'features'}", f"--csv={tmp_path / 'csv'}"])
+    folders = capsys.readouterr().out.split()[-2:]
+    numbers = sorted(int(record["row_no"]) for folder in folders for record in read_csv_parts(folder))
+    train_rows, receipts = (len(read_rows(small_data, name)) for name in ("offline_log", "scoring_receipts"))
+    assert numbers == list(range(train_rows + receipts))
+
+    training = ["train-from-csv", *folders, f"--models={tmp_path / 'models'}", f"--output={tmp_path}", "--profile=quick"]
+    with pytest.raises(ValueError, match="one row for each"):
+        main([*training, f"--data={hostile_data}"])
+    main([*training, f"--data={small_data}"])
+    assert len(written_predictions(spark, tmp_path)) == receipts
+
+
 def test_the_backtest_ranks_unseen_receipts(learnt):
     scored = learnt["last_month_backtest"].result().toPandas()
     assert_blended(scored, 0.4, 0.4, 0.2)
     assert pairwise_area(scored.prob, scored.target == 1) >= 0.63
 
 
-def test_later_outcomes_never_reach_the_backtests_scores(spark, hostile_data):
+def test_later_outcomes_never_reach_the_backtests_scores(spark, hostile_data, tmp_path):
     log = OFFLINE_LOG.read(spark, hostile_data)
     blinded = log.withColumn("date_used", F.when(F.col("date_received") < "20240315", F.col("date_used")))
-    open_eyed, blind = (backtest(rows, dt.date(2024, 3, 15), TINY) for rows in (log, blinded))
+    blind, open_eyed = (backtest(rows, dt.date(2024, 3, 15), tmp_path, TINY) for rows in (blinded, log))
+    scored = open_eyed.toPandas()
+    areas = {name: pairwise_area(scored[name], scored.target == 1) for name in (*SCORE_COLUMNS, "prob")}
+    assert stored_report(spark, tmp_path)["auc"] == pytest.approx(areas)
     assert open_eyed.where("target = 1").count() > blind.where("target = 1").count() == 0
     assert_same_rows(open_eyed.drop("target").collect(), blind.drop("target").collect())

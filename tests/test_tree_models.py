@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,16 +12,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from couponcast.features.rows import with_target
-from couponcast.models import boosting
+from couponcast.models import boosting, training
 from couponcast.models.components import component_names, fit_components
-from couponcast.models.lineup import Lineup
-from couponcast.models.settings import QUICK
+from couponcast.models.lineup import BAGGED, BOOSTED, Lineup
+from couponcast.models.settings import FULL, QUICK
 from couponcast.models.training import laid_out
 from couponcast.models.trees import TreeModel, fit_regression_trees
 from couponcast.plans import tree_models
 from couponcast.sources.tables import FEATURE_COLUMNS, FEATURE_ROWS
 from tests.made_up import read_rows
-from tests.support import TINY, pairwise_area, query_results
+from tests.support import TINY, pairwise_area, query_results, stored_report
 
 
 @pytest.fixture(scope="module")
@@ -97,18 +98,20 @@ def test_random_labels_teach_nothing_about_the_holdout(spark, usual_data):
     [([0.6, 0.7, 0.7, 0.65, 0.9], 4, 2), ([0.6, 0.5, 0.7, 0.6], 4, 3), ([None] * 9, 3, 1)],
 )
 def test_the_stopping_rule(areas, taken, best):
-    curve = boosting.until_stalled(areas, patience=2)
+    curve = []
+    while due := boosting.rounds_due(curve, replace(QUICK.classifier, rounds=len(areas), patience=2)):
+        curve = areas[: len(curve) + due]
     assert (curve, boosting.best_round(curve)) == (areas[:taken], best)
 
 
-def test_early_stopping_extends_short_fits_and_keeps_the_best_round(spark, small_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_ATTEMPT_ROUNDS", 2)
-    monkeypatch.setattr(boosting, "ROUNDS_PER_PASS", 2)
-    settings = replace(QUICK.classifier, rounds=3000, learning_rate=0.8, depth=2, patience=2)
+def test_early_stopping_grows_each_tree_once_and_keeps_the_best_round(spark, small_data, tmp_path):
+    settings = replace(FULL.classifier, learning_rate=0.8, depth=3)
     rows = with_target(FEATURE_ROWS.read(spark, small_data))
     lineup = Lineup(rows, FEATURE_COLUMNS, ["classifier"], replace(QUICK, classifier=settings))
-    model = lineup.fit("classifier")
-    assert model.tree_count == boosting.best_round(model.holdout_curve) == len(model.holdout_curve) - 2
+    with mock.patch.object(boosting, "fit_in_turn", wraps=boosting.fit_in_turn) as fit:
+        model = lineup.fit("classifier")
+    assert model.tree_count == boosting.best_round(model.holdout_curve)
+    assert fit.call_count == len(model.holdout_curve) == model.tree_count + 5
     scored = model.transform(lineup.rows["classifier"]).toPandas()
     assert holdout_area(scored) == pytest.approx(max(model.holdout_curve))
 
@@ -124,10 +127,35 @@ def test_the_curve_marks_its_best_round(spark, small_data):
     assert set(curve.round_limit) == {2}
 
 
-def test_a_fit_does_not_depend_on_how_rows_are_stored(spark, small_data):
+def test_the_full_curve_ends_by_patience(spark, usual_data):
+    curve = tree_models.early_stopping_curve(spark, usual_data).toPandas()
+    (best,) = curve[curve.is_best].itertuples()
+    assert list(curve.round_no) == list(range(1, best.round_no + 6))
+    assert best.holdout_auc == curve.holdout_auc.max() >= 0.8
+    assert set(curve.round_limit) == {3000}
+
+
+def test_the_rankers_areas_are_stored(spark, small_data, tmp_path):
+    scored = tree_models.boosted_ranker(spark, small_data, TINY, tmp_path).toPandas().dropna()
+    areas = {role: pairwise_area(rows.score, rows.target == 1) for role, rows in scored.groupby("role")}
+    assert stored_report(spark, tmp_path)["auc"] == pytest.approx(areas)
+
+
+def test_models_with_the_same_holdout_share_a_layout(spark, small_data):
+    rows, names = with_target(FEATURE_ROWS.read(spark, small_data)), [*BOOSTED, *BAGGED]
+    lineup = Lineup(rows, FEATURE_COLUMNS, names, TINY)
+    with mock.patch.object(training, "laid_out", wraps=laid_out) as lay_out:
+        models = lineup.fit_all()
+    assert (list(models), lay_out.call_count) == (names, 2)
+    assert scores_of(models["forest"], rows) == scores_of(lineup.fit("forest"), rows)
+
+
+def test_a_fit_depends_neither_on_storage_nor_on_the_shuffle_setting(spark, small_data, configure, monkeypatch):
+    monkeypatch.setattr(training, "MIN_ROWS_PER_PARTITION", 60)
     rows = with_target(FEATURE_ROWS.read(spark, small_data)).dropna(subset="target")
-    layouts = (rows, rows.repartition(7))
-    first, second = (fit_regression_trees(layout, FEATURE_COLUMNS, TINY.forest) for layout in layouts)
+    first = fit_regression_trees(rows, FEATURE_COLUMNS, TINY.forest)
+    configure("spark.sql.shuffle.partitions", "2")
+    second = fit_regression_trees(rows.repartition(7), FEATURE_COLUMNS, TINY.forest)
     assert scores_of(first, rows) == scores_of(second, rows)
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_regression_trees(rows.where("false"), FEATURE_COLUMNS, TINY.forest)
