@@ -45,7 +45,7 @@ def original(name: str) -> Column:
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """A stored table of narrow fixed-width rows, marked for broadcast if it is counted small, else left to a shuffle."""
+    """A stored table of narrow fixed-width rows, to be broadcast if it is counted small and else shuffled."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 

@@ -133,7 +133,7 @@ def _replace(symbols: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[
 
 
 def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Each key's position in ``pairs``, or ``len(pairs)``. The rarer of two pairs with one hash waits for a later pass."""
+    """Each key's position in ``pairs``, or ``len(pairs)``. Of two pairs with one hash, the rarer has to wait."""
     key_bits, slot_bits = 8 * keys.itemsize, len(pairs).bit_length() + 5
     multiplier = (0x9E3779B97F4A7C15 >> (64 - key_bits)) | 1
     table = np.full(2**slot_bits, len(pairs), np.min_scalar_type(len(pairs)))

@@ -119,8 +119,9 @@ def _shape(value: str) -> str:
 
 def _patterns(context: str, span: Span, slot: str) -> list[str]:
     """The slot with one to three tokens before it, with one on each side, and with two after it, if one is a word."""
-    left = _CONTEXT_TOKEN.findall(context[max(span.start - CONTEXT_CHARS, 0) : span.start].rpartition(_BLANK)[2].lower())
-    right = _CONTEXT_TOKEN.findall(context[span.end : span.end + CONTEXT_CHARS].partition(_BLANK)[0].lower())
+    behind = context[max(span.start - CONTEXT_CHARS, 0) : span.start].rpartition(_BLANK)[2]
+    ahead = context[span.end : span.end + CONTEXT_CHARS].partition(_BLANK)[0]
+    left, right = (_CONTEXT_TOKEN.findall(side.lower()) for side in (behind, ahead))
     windows = ((left[-1:], []), (left[-2:], []), (left[-3:], []), (left[-1:], right[:1]), ([], right[:2]))
     worded = ((before, after) for before, after in windows if any(token.isalpha() for token in before + after))
     return sorted({" ".join([*before, slot, *after]) for before, after in worded})

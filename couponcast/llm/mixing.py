@@ -83,7 +83,7 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """The mix that ``plan_mix`` plans by words, with the columns of ``docs``: one row for each time a document is taken.
+    """The mix that ``plan_mix`` plans by words, with the columns of ``docs``: a row each time a document is taken.
 
     The document at which a source's budget ends has its text cut after the last word that fits.
     """

@@ -64,7 +64,8 @@ def _join_buckets(members: DataFrame, bags: DataFrame, threshold: float) -> Data
     spokes = overlap.spokes(members)
     components = connected_components(overlap.verified(spokes, bags, threshold))
     # A link can only be missing where the spokes of a bucket ended up in different components.
-    spread = with_component(spokes, components).groupBy("bucket").agg(F.expr("min(component) != max(component) AS open"))
+    is_open = (F.min("component") != F.max("component")).alias("open")
+    spread = with_component(spokes, components).groupBy("bucket").agg(is_open)
     unsettled = written(spokes.join(written(spread.where("open")), "bucket").select("node").distinct())
     entries = overlap.prefix_entries(bags.join(broadcast_if_few(unsettled), "node"), threshold)
     return connected_components(components.union(overlap.remaining_links(entries, bags, components, threshold)))

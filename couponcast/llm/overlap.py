@@ -114,11 +114,12 @@ def remaining_links(entries: DataFrame, bags: DataFrame, components: DataFrame,
     probes = entries.join(targets, "bucket").where(apart & (shortest <= size))
     probes = probes.where(_can_reach(rest, size, shortest, threshold))
     pairs = probes.join(index, ["bucket", "target"]).where("(other_size, other) < (size, node)")
-    return verified(pairs.where(_can_reach(F.least("rest", "other_rest"), size, other_size, threshold)), bags, threshold)
+    pairs = pairs.where(_can_reach(F.least("rest", "other_rest"), size, other_size, threshold))
+    return verified(pairs, bags, threshold)
 
 
 def document_classes(documents: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
-    """Give ``documents`` (doc_id, digest) the ``class_id`` of their text's component, and mark its first as ``kept``."""
+    """Give ``documents`` (doc_id, digest) the ``class_id`` of their text's component, whose first is ``kept``."""
     nodes = written(with_component(texts.select("node", "doc_id", "digest"), components))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     firsts = written(nodes.groupBy("component").agg(first))

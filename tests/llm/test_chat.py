@@ -51,7 +51,8 @@ def test_each_kind_of_damage_is_repaired_and_rendered(spark):
         None: ([(0, "user", "x" * 300_000)], f"[user:{'x' * 300_000}][assistant:]", (0, 0, 1)),
     }
     rows = [(conv_id, *turn) for conv_id, (turns, *_) in conversations.items() for turn in turns][::-1]
-    found = {row.conv_id: row for row in ChatFormatter(template=BRIEF).format(documents(spark, rows, TURN_COLUMNS)).collect()}
+    formatted = ChatFormatter(template=BRIEF).format(documents(spark, rows, TURN_COLUMNS))
+    found = {row.conv_id: row for row in formatted.collect()}
     for conv_id, (turns, text, edits) in conversations.items():
         row = found[conv_id]
         assert (row.text, row.n_turns, (row.n_merged, row.n_relabelled, row.n_inserted)) == (text, len(turns), edits)

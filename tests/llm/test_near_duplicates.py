@@ -56,7 +56,8 @@ def test_bags_have_the_overlap_of_the_shingle_multisets():
     sets = [Counter(bag) for bag in Bags.of_shingles(pa.array(texts), 5).as_sets().to_pylist()]
     for text, own in zip(texts, sets):
         assert max(own.values()) == 1
-        assert [weighted_jaccard(own, bag) for bag in sets] == [weighted_jaccard(shingles(text), shingles(t)) for t in texts]
+        expected = [weighted_jaccard(shingles(text), shingles(other)) for other in texts]
+        assert [weighted_jaccard(own, bag) for bag in sets] == expected
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):
@@ -102,7 +103,8 @@ def test_classes_equal_those_from_all_pairs(spark, rows, as_if_large, monkeypatc
     survivors = overlap.keep_one_per_class(docs, classes)
     assert survivors.dtypes == docs.dtypes
     # Two unrelated texts have the id 9006, so that id names two classes.
-    assert Counter(row.doc_id for row in survivors.collect()) == Counter([*{class_id for _, class_id in expected}, 9006])
+    firsts = [*{class_id for _, class_id in expected}, 9006]
+    assert Counter(row.doc_id for row in survivors.collect()) == Counter(firsts)
 
 
 def test_no_documents_have_no_classes(spark):

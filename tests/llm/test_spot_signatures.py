@@ -51,7 +51,8 @@ def test_likeness_follows_the_prose_and_ignores_its_frame(spark):
         (None, article),
         (article, f"{article} {other}"),
     ]
-    prints = small_table(spark, pairs, text_columns("a", "b")).select(*(SpotSigs().fingerprint(n).alias(n) for n in "ab"))
+    texts = small_table(spark, pairs, text_columns("a", "b"))
+    prints = texts.withColumns({name: SpotSigs().fingerprint(name) for name in texts.columns})
     whole, pruned = zip(*prints.select(*(jaccard(F.col("a"), F.col("b"), least) for least in (0, 0.8))).collect())
     assert whole == pytest.approx([weighted_jaccard(spots(a), spots(b)) for a, b in pairs])
     assert whole == pytest.approx([1, 1 / 3, 0, 0, 1, 0, 1 / 2], abs=0.08)

@@ -45,7 +45,9 @@ def splits(name):
 
 
 @settings(deadline=None, database=None)
-@given(name=st.text("abc", max_size=9), counts=st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(1, 99)))
+@given(
+    name=st.text("abc", max_size=9), counts=st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(1, 99))
+)
 def test_no_split_is_likelier(name, counts):
     def likelihood(words):
         return math.prod(counts.get(word, UNKNOWN_LETTER_ODDS ** -len(word)) / 500 for word in words)
@@ -107,4 +109,5 @@ def test_no_pages_have_no_verdicts(spark):
 
 def test_only_shady_hosts_are_blocked_without_a_rule(spark, usual_data):
     for row in queries.url_verdicts(spark, usual_data).where("rule IS NULL").collect():
-        assert (row.verdict == "block") == bool(SEED_WORDS & set(row.host_words.split())) == (row.block_probability > 0.5)
+        is_shady = bool(SEED_WORDS & set(row.host_words.split()))
+        assert (row.verdict == "block") == is_shady == (row.block_probability > 0.5)
