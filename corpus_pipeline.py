@@ -7,16 +7,18 @@ operator behind each stage describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponcast.llm.mixing import mix_documents
 from couponcast.llm.near_duplicates import drop_near_duplicates
-from couponcast.llm.packing import pack_documents
+from couponcast.llm.packing import assemble_sequences, pack_documents
 from couponcast.llm.personal_data import find_personal_data
 from couponcast.llm.quality import QualityRules
 from couponcast.llm.queries import DOCUMENTS, PACKED_END_ID, SEQUENCE_TOKENS, SOURCE_WEIGHTS
-from couponcast.session import written
+from couponcast.session import build_session, written
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +63,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the training sequences of a corpus as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write to")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus-pipeline"), args.data)).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after texts were edited. That of a null text stays as it was."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
