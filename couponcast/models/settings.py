@@ -74,8 +74,11 @@ class Profile:
 
 FULL = Profile()
 
-# Every model at full size but the ranker. It has no rule to stop by, and each of its rounds is some eight Spark jobs.
-STANDARD = Profile(ranker=replace(FULL.ranker, rounds=50, learning_rate=0.1))
+# For jobs that include the ranker. It has no rule to stop by, and each boosting round is some eight Spark jobs, so
+# here both boosted models take larger steps. The classifier still ends by its holdout, and all else has its full size.
+STANDARD = Profile(
+    ranker=replace(FULL.ranker, rounds=50, learning_rate=0.1), classifier=replace(FULL.classifier, learning_rate=0.2)
+)
 
 # The same models with fewer, larger boosting steps, fewer trees and a short cascade. They still learn from every row.
 QUICK = Profile(

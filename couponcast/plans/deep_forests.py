@@ -18,7 +18,7 @@ from couponcast.models.cascade import Cascade, fit_cascade
 from couponcast.models.deep_forest import DeepForest, DeepForestModel
 from couponcast.models.forests import FOLD, find_classes, fit_forest_pairs, with_folds
 from couponcast.models.scanning import fit_scanner
-from couponcast.models.settings import STANDARD, Cascading, Forests, Profile
+from couponcast.models.settings import FULL, Cascading, Forests, Profile
 from couponcast.models.training import laid_out
 from couponcast.operators.holdouts import ROLE, with_random_holdout
 from couponcast.operators.slicing import Screened, Shape, image_patches, screen_length, screen_shape, sequence_slices
@@ -74,38 +74,38 @@ SELECT sample_id, patch_no, patch_no // 2 * 2 AS x, patch_no % 2 * 2 AS y,
 FROM (SELECT *, unnest(range(6))::INT AS patch_no FROM visit_grids WHERE len(features) = 56)"""
 
 
-def forest_pair_probabilities(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
+def forest_pair_probabilities(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """Each sequence's class probabilities from the two kinds of forest, using only trees that never saw it."""
     described = _describe_sequences(spark, data_dir, replace(profile.cascade.layer, pairs=1))
     lists = F.col("forest_probs")
     return described.select("sample_id", "label", lists[0].alias("wide_probs"), lists[1].alias("single_probs"))
 
 
-def cascade_layer(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
+def cascade_layer(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """Each sequence's probabilities from one cascade layer, and the input that the next layer would get."""
     next_input = augmented(F.col("forest_probs"), F.col("features")).alias("next_input")
     described = _describe_sequences(spark, data_dir, profile.cascade.layer)
     return described.select("sample_id", "label", "forest_probs", next_input)
 
 
-def scan_sequences(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
+def scan_sequences(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """Each sequence re-described by the class probabilities of its two-week and three-week slices."""
     return _scan(spark, data_dir, SEQUENCES, profile)
 
 
-def scan_images(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
+def scan_images(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """Each image re-described by the class probabilities of its 5 by 5 and 6 by 6 patches."""
     return _scan(spark, data_dir, IMAGES, profile)
 
 
-def cascade_growth(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
+def cascade_growth(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """The holdout accuracy of each layer of a cascade grown on the raw images, and whether it was kept."""
     cascade, _ = _grow_cascade(spark, data_dir, profile.cascade)
     return cascade.growth(spark)
 
 
 def cascade_classify(
-    spark: SparkSession, data_dir: str, profile: Profile = STANDARD, shop_type: int = 20
+    spark: SparkSession, data_dir: str, profile: Profile = FULL, shop_type: int = 20
 ) -> DataFrame:
     """Every image classified by a cascade without scanning, with the probability of one shop type picked out."""
     cascade, samples = _grow_cascade(spark, data_dir, profile.cascade)
@@ -114,14 +114,14 @@ def cascade_classify(
 
 
 def deep_forest_sequences(
-    spark: SparkSession, data_dir: str, profile: Profile = STANDARD, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, profile: Profile = FULL, output_dir: str | None = None
 ) -> DataFrame:
     """Every sequence classified by a deep forest, which is saved with a report of its layers and loaded again."""
     return _classify(spark, data_dir, SEQUENCES, profile, output_dir)
 
 
 def deep_forest_images(
-    spark: SparkSession, data_dir: str, profile: Profile = STANDARD, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, profile: Profile = FULL, output_dir: str | None = None
 ) -> DataFrame:
     """Every image classified by a deep forest, which is saved with a report of its layers and loaded again."""
     return _classify(spark, data_dir, IMAGES, profile, output_dir)

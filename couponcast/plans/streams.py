@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from couponcast.models.settings import STANDARD, Profile
+from couponcast.models.settings import FULL, Profile
 from couponcast.models.trees import TreeModel
 from couponcast.plans.ingestion import ROUTED_LINES
 from couponcast.plans.sql_terms import MATCHED, OFFLINE, count_where
@@ -72,7 +72,7 @@ SELECT make_timestamp(epoch_us(scored_at))::DATE AS score_day, count(*) AS pairs
 FROM matched WHERE isfinite(classifier) GROUP BY score_day"""
 
 
-def stream_score_receipts(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
+def stream_score_receipts(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """Save a forest fitted on the offline log's receipts, then score the stream of new receipts with it."""
     folder = new_run_folder(spark, "live-scores")
     models = VersionedFolder(spark, f"{folder}/model")

@@ -207,7 +207,7 @@ def test_the_commands_hand_over_through_csv(spark, small_data, hostile_data, tmp
     train_rows, receipts = (len(read_rows(small_data, name)) for name in ("offline_log", "scoring_receipts"))
     assert numbers == list(range(train_rows + receipts))
 
-    training = ["train-from-csv", *folders, f"--models={tmp_path / 'models'}", f"--output={tmp_path}", "--profile=quick"]
+    training = ["train-from-csv", *folders, f"--models={tmp_path}/models", f"--output={tmp_path}", "--profile=quick"]
     with pytest.raises(ValueError, match="one row for each"):
         main([*training, f"--data={hostile_data}"])
     main([*training, f"--data={small_data}"])

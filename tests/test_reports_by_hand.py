@@ -32,7 +32,7 @@ def data(tmp_path_factory):
 
 
 def test_histories_hold_only_what_was_known_on_the_day(spark, data, tmp_path):
-    rows = {(row.split, row.row_id): row[2:] for row in history.point_in_time_training_set(spark, data, tmp_path).collect()}
+    rows = {row[:2]: row[2:] for row in history.point_in_time_training_set(spark, data, tmp_path).collect()}
     nothing = (0, 0, None, 0)
     assert rows["train", 4] == (0, *nothing, *nothing, *nothing[:3], *nothing)
     assert rows["train", 5] == (1, 1, 1, 1.0, 2, 1, 1, 1.0, 2, 1, 1, 1.0, 1, 1, 1.0, 2)

@@ -116,5 +116,7 @@ def test_two_links_between_the_same_entities_give_separate_features(spark):
         "user_id", "count__gift_by_giver", "sum__gift_by_taker__price", "mean__gift_by_giver__user_by_taker__age"
     )
     assert sorted(per_user.collect()) == [("ann", 2, None, 45), ("bo", 1, 5, 50), ("cy", 0, 8, None)]
-    per_gift = graph.synthesize("gift").rows.select("gift_id", "user_by_giver__age", "user_by_taker__count__gift_by_giver")
+    per_gift = graph.synthesize("gift").rows.select(
+        "gift_id", "user_by_giver__age", "user_by_taker__count__gift_by_giver"
+    )
     assert sorted(per_gift.collect()) == [(1, 30, 1), (2, 30, 0), (3, 40, 0)]
