@@ -43,19 +43,17 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def fit_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """For each ``group`` of ``points``, the ``mean`` of its lists ``point`` and the Cholesky ``factor`` of their spread.
+    """For each ``group`` of ``points``, the ``mean`` of its lists ``point`` and their spread's Cholesky ``factor``.
 
     ``floors`` has the least standard deviation of each coordinate. Their squares are added to every covariance, which
     keeps it invertible where half of a group agrees in a coordinate. The result is reweighted as usual: it comes from
     all rows within the 97.5% ellipsoid of the raw estimate.
     """
     space = _Space(floors)
-    medians = F.array(*(F.percentile_approx(F.col("point")[i], 0.5) for i in space.axes))
-    whole = written(points.groupBy("group").agg(*space.sums(), medians.alias("median")))
-    classical = space.estimates(whole.drop("median").withColumn("start", F.lit(0)), 1.0)
-    ball = whole.select("group", F.lit(1).alias("start"), F.col("median").alias("mean"), space.floor_factor())
+    classical = space.estimates(points.groupBy("group").agg(*space.sums()), 1.0).withColumn("start", F.lit(0))
+    ball = _medians(points, floors).select("*", F.lit(1).alias("start"), space.floor_factor())
     unmeasured = dict.fromkeys(("log_det", "previous"), F.lit(math.inf))
-    estimates = classical.unionByName(ball, allowMissingColumns=True).withColumns(unmeasured)
+    estimates = written(classical.unionByName(ball, allowMissingColumns=True).withColumns(unmeasured))
 
     while True:
         estimates, seen = written_with(_concentrate(points, estimates, space), gain=F.expr("max(previous - log_det)"))
@@ -81,6 +79,15 @@ def with_distance(points: DataFrame, estimates: DataFrame, dimensions: int) -> D
     return rows.withColumn("distance", F.expr(" + ".join(f"{z} * {z}" for z in names))).drop("mean", "factor", *names)
 
 
+def _medians(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Each group's coordinate-wise median as ``mean``, to the nearest floor, from a histogram of each coordinate."""
+    step = F.lit([float(floor) for floor in floors])[F.col("pos")]
+    coordinates = points.select("group", F.posexplode("point"))
+    cells = coordinates.groupBy("group", "pos", (F.rint(F.col("col") / step) * step).alias("cell")).count()
+    medians = (F.expr(f"percentile(cell, 0.5, count) FILTER (WHERE pos = {axis})") for axis in range(len(floors)))
+    return cells.groupBy("group").agg(F.array(*medians).alias("mean"))
+
+
 def _concentrate(points: DataFrame, estimates: DataFrame, space: _Space) -> DataFrame:
     """The estimates of the halves nearest to ``estimates``, with the lowest log-determinant so far as ``previous``."""
     measured = with_distance(points, estimates.withColumn("previous", F.least("previous", "log_det")), len(space.axes))
@@ -113,7 +120,7 @@ class _Space:
         return self._factor(lambda i, j: f"{float(self.floors[i]) if i == j else 0.0}D")
 
     def estimates(self, sums: DataFrame, covered: float) -> DataFrame:
-        """Replace ``sums`` by mean, factor and log_det. They are taken as the central share ``covered`` of a normal law."""
+        """Mean, factor and log_det from ``sums`` over the central share ``covered`` of a normal law."""
         size = len(self.axes)
         widening = covered / chi_square_share(chi_square_quantile(covered, size), size + 2) if covered < 1 else 1.0
         rows = sums
