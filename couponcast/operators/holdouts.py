@@ -5,13 +5,15 @@ Each split finds one cut point and then labels rows by comparing with it, so the
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from couponcast.operators.ordering import keys_at
+from couponcast.operators.ordering import RANGE, keys_at, range_count
 
 ROLE = "role"
 FIT, HOLDOUT, SCORE = "fit", "holdout", "score"
@@ -32,11 +34,19 @@ def with_random_holdout(
 
     With ``label``, rows where that column is null are left out of the draw and get the role ``score``.
     """
-    eligible = rows.where(_is_labelled(label))
-    total = eligible.count()
-    count = holdout_size(total, size)
     draw = F.xxhash64(F.lit(seed), row_id)
-    return _with_role(rows, label, _among_first(eligible, draw, count, total))
+    # Draws are uniform, so their top bits cut them into even ranges without a sample, and only one range is sorted.
+    top_bits = F.shiftright(draw, 65 - range_count(rows.sparkSession).bit_length())
+    draws = rows.where(_is_labelled(label)).select(top_bits.alias(RANGE), draw.alias("draw"))
+    sizes = sorted(draws.groupBy(RANGE).count().collect())
+    starts = list(itertools.accumulate((rows_in_range for _, rows_in_range in sizes), initial=0))
+    count = holdout_size(starts[-1], size)
+    if count == 0:
+        return _with_role(rows, label, F.lit(False))
+    index = bisect.bisect_left(starts, count) - 1
+    place = F.row_number().over(Window.partitionBy(RANGE).orderBy("draw")) + F.lit(starts[index]).cast("bigint")
+    last = draws.where(F.col(RANGE) == sizes[index][RANGE]).withColumn("place", place).where(F.col("place") == count)
+    return _with_role(rows, label, draw <= last.first().draw)
 
 
 def with_ordered_holdout(rows: DataFrame, row_id: str, label: str | None = None, parts: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -39,6 +39,11 @@ def order_key(order: Order) -> Column:
     return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(columns)))
 
 
+def range_count(spark: SparkSession) -> int:
+    """How many ranges an order is cut into; a power of two."""
+    return min(MAX_RANGES, 2 ** math.ceil(math.log2(RANGES_PER_PARTITION * shuffle_width(spark))))
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Cut points that divide an order into consecutive ranges; rows with equal keys share a range.
@@ -56,7 +61,7 @@ class Ranges:
         """Ranges of about equal size for ``rows``, whose count may be passed as ``total`` if it is known."""
         key = order_key(order)
         keys = rows.select(key.alias(_KEY))
-        count = min(MAX_RANGES, 2 ** math.ceil(math.log2(RANGES_PER_PARTITION * shuffle_width(rows.sparkSession))))
+        count = range_count(rows.sparkSession)
         total = rows.count() if total is None else total
         sampled = keys.sample(min(1.0, SAMPLED_KEYS_PER_RANGE * count / max(total, 1)), seed=0)
         texts = sampled.agg(F.transform(F.sort_array(F.collect_list(_KEY)), lambda k: F.to_json(k))).first()[0]
