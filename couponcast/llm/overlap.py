@@ -3,9 +3,9 @@
 Equal texts are one ``node``. A node's ``bag`` is a multiset stored as a set, in which each repeat of an element has a
 hash of its own, so that plain Jaccard similarity of bags is the weighted one of the multisets.
 
-Nodes meet in buckets. Comparing every member with one hub (``spokes``) joins a group of near copies in linear
-work. ``remaining_links`` then finds all links that are still missing by the exact length, prefix and position filters
-of Xiao and others (*Efficient similarity joins for near duplicate detection*, 2008).
+Nodes meet in buckets. Comparing every member with one hub (``spokes``) joins a group of near copies in linear work.
+``remaining_links`` then finds all links that are still missing by the exact length, prefix and position filters of
+Xiao and others (*Efficient similarity joins for near duplicate detection*, 2008).
 """
 
 from __future__ import annotations

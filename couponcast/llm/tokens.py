@@ -67,6 +67,7 @@ class Encoder:
             and not splitter.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        # A byte-level vocabulary spells every byte with one character.
         self._token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
         self._known = self._known_ids = pa.array([], pa.binary())
 
@@ -101,6 +102,7 @@ class Encoder:
         ids = np.array([token.id for word in words for token in tokenize(word)], ID_TYPE)
         of_words = pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
         of_others = self._encode_whole(fragments.filter(pc.invert(is_word)))
+        # A stable sort by the flag gives this order, and sorting that permutation undoes it.
         return pa.concat_arrays([of_others, of_words]).take(pc.sort_indices(pc.sort_indices(is_word)))
 
 

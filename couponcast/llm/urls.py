@@ -33,6 +33,8 @@ SEED_WORDS = frozenset(
 SEED_SHARE = 1e-5
 # Longer runs of letters in a text aren't counted as words.
 MAX_WORD_LETTERS = 24
+# No host name can be longer than this, so a longer run of letters in its place is one unknown word.
+MAX_NAME_LETTERS = 253
 # A word that the pages lack is taken as seen once, and this many times less likely for each of its letters.
 UNKNOWN_LETTER_ODDS = 10
 
@@ -119,8 +121,10 @@ def segment_hosts(hosts: DataFrame, counts: DataFrame, sure_words: frozenset[str
     names = written(hosts.select("host", runs))
     # Each distinct name is joined with the counts of just those words that it contains.
     distinct = written(names.select("name").dropna().distinct().withColumn("id", F.monotonically_increasing_id()))
-    parts = distinct.select("id", F.explode(text_function(_substrings, "array<string>")("name")).alias("word"))
+    substrings = F.explode(text_function(_substrings, "array<string>")("name")).alias("word")
+    parts = distinct.where(F.length("name") <= MAX_NAME_LETTERS).select("id", substrings)
     known = parts.join(counts, "word").groupBy("id").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    # Sorting lets the higher count win for a sure word that the pages have too.
     lexicons = distinct.join(known, "id", "left").withColumn("known", F.sort_array(F.coalesce("known", F.array())))
 
     def split_all(texts: pa.Array, lexicon: pa.Array) -> pa.Array:
@@ -139,6 +143,7 @@ def viterbi(name: str, counts: dict[str, int], total: int) -> list[str]:
     log_total, letter_cost = math.log(total), math.log(UNKNOWN_LETTER_ODDS)
     # ``best[end]`` is the cost of the cheapest split of ``name[:end]`` and the start of its last word.
     best = [(0.0, 0)]
+    # The same for splits whose last word is unknown, and may therefore go on.
     unknown = (math.inf, 0)
     for end in range(1, len(name) + 1):
         cost, start = min(unknown, (best[-1][0] + log_total, end - 1))
