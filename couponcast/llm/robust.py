@@ -11,9 +11,9 @@ there than a small one, and the bin in which the half ends counts in part.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponcast.operators.joins import lookup
@@ -49,20 +49,20 @@ def fit_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     keeps it invertible where half of a group agrees in a coordinate. The result is reweighted as usual: it comes from
     all rows within the 97.5% ellipsoid of the raw estimate.
     """
-    space = _Space(floors)
-    classical = space.estimates(points.groupBy("group").agg(*space.sums()), 1.0).withColumn("start", F.lit(0))
-    ball = _medians(points, floors).select("*", F.lit(1).alias("start"), space.floor_factor())
-    unmeasured = dict.fromkeys(("log_det", "previous"), F.lit(math.inf))
+    size, unmeasured = len(floors), dict.fromkeys(("log_det", "previous"), F.lit(math.inf))
+    classical = _estimates(points.groupBy("group").agg(_sums(size)), floors, 1.0).withColumn("start", F.lit(0))
+    diagonal = F.lit([[0.0] * axis + [float(floor)] for axis, floor in enumerate(floors)])
+    ball = _medians(points, floors).withColumns({"start": F.lit(1), "factor": diagonal})
     estimates = written(classical.unionByName(ball, allowMissingColumns=True).withColumns(unmeasured))
 
     while True:
-        estimates, seen = written_with(_concentrate(points, estimates, space), gain=F.expr("max(previous - log_det)"))
+        estimates, seen = written_with(_concentrate(points, estimates, floors), gain=F.expr("max(previous - log_det)"))
         if (seen["gain"] or 0) <= TOLERANCE:
             break
     tightest = F.min_by(F.struct("mean", "factor"), F.struct("log_det", "start")).alias("tightest")
     raw = written(estimates.groupBy("group").agg(tightest).select("group", "tightest.*"))
-    inside = with_distance(points, raw, len(floors)).where(F.col("distance") <= chi_square_quantile(0.975, len(floors)))
-    return written(space.estimates(inside.groupBy("group").agg(*space.sums()), 0.975).drop("log_det"))
+    inside = with_distance(points, raw, size).where(F.col("distance") <= chi_square_quantile(0.975, size))
+    return written(_estimates(inside.groupBy("group").agg(_sums(size)), floors, 0.975).drop("log_det"))
 
 
 def with_distance(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
@@ -76,7 +76,9 @@ def with_distance(points: DataFrame, estimates: DataFrame, dimensions: int) -> D
     for i, name in enumerate(names):
         known = "".join(f" - factor[{i}][{k}] * z{k}" for k in range(i))
         rows = rows.withColumn(name, F.expr(f"(point[{i}] - mean[{i}]{known}) / factor[{i}][{i}]"))
-    return rows.withColumn("distance", F.expr(" + ".join(f"{z} * {z}" for z in names))).drop("mean", "factor", *names)
+    # Exploding one element keeps a later filter from copying the substitution, doubled at each step.
+    distance = F.explode_outer(F.array(F.expr(" + ".join(f"{z} * {z}" for z in names))))
+    return rows.withColumn("distance", distance).drop("mean", "factor", *names)
 
 
 def _medians(points: DataFrame, floors: Sequence[float]) -> DataFrame:
@@ -88,54 +90,42 @@ def _medians(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     return cells.groupBy("group").agg(F.array(*medians).alias("mean"))
 
 
-def _concentrate(points: DataFrame, estimates: DataFrame, space: _Space) -> DataFrame:
+def _concentrate(points: DataFrame, estimates: DataFrame, floors: Sequence[float]) -> DataFrame:
     """The estimates of the halves nearest to ``estimates``, with the lowest log-determinant so far as ``previous``."""
-    measured = with_distance(points, estimates.withColumn("previous", F.least("previous", "log_det")), len(space.axes))
-    keys = "group", "start", "previous"
+    size, keys = len(floors), ("group", "start", "previous")
+    measured = with_distance(points, estimates.withColumn("previous", F.least("previous", "log_det")), size)
     distance_bin = F.floor(F.log2(F.col("distance") + 1e-6) * BINS_PER_DOUBLING).alias("bin")
-    bins = measured.groupBy(*keys, distance_bin).agg(*space.sums())
-
-    estimate = Window.partitionBy("group", "start")
-    half = F.floor((F.sum("n").over(estimate) + len(space.axes) + 1) / 2)
-    nearer = F.sum("n").over(estimate.orderBy("bin")) - F.col("n")
-    halves = bins.withColumn("share", F.least((half - nearer) / F.col("n"), F.lit(1.0))).where("share > 0")
-    return space.estimates(halves.groupBy(*keys).agg(*space.sums(lambda name: f"share * {name}")), 0.5)
-
-
-class _Space:
-    """The linear algebra of one number of dimensions, unrolled into column expressions."""
-
-    def __init__(self, floors: Sequence[float]) -> None:
-        self.floors = floors
-        self.axes = range(len(floors))
-        self.triangle = [(i, j) for i in self.axes for j in range(i + 1)]
-        self.terms = {"n": "1"} | {f"s{i}": f"point[{i}]" for i in self.axes}
-        self.terms |= {f"s{i}_{j}": f"point[{i}] * point[{j}]" for i, j in self.triangle}
-
-    def sums(self, term: Callable[[str], str] | None = None) -> list[Column]:
-        """The count, sums and sums of products of the points, or of another ``term`` for each of their names."""
-        return [F.expr(f"sum({(term or self.terms.get)(name)}) AS {name}") for name in self.terms]
-
-    def floor_factor(self) -> Column:
-        return self._factor(lambda i, j: f"{float(self.floors[i]) if i == j else 0.0}D")
-
-    def estimates(self, sums: DataFrame, covered: float) -> DataFrame:
-        """Mean, factor and log_det from ``sums`` over the central share ``covered`` of a normal law."""
-        size = len(self.axes)
-        widening = covered / chi_square_share(chi_square_quantile(covered, size), size + 2) if covered < 1 else 1.0
-        rows = sums
-        for i, j in self.triangle:
-            known = "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            rest = f"{widening}D * (s{i}_{j} / n - s{i} / n * s{j} / n){known}"
-            entry = f"sqrt({rest} + {float(self.floors[i]) ** 2}D)" if i == j else f"({rest}) / l{j}_{j}"
-            rows = rows.withColumn(f"l{i}_{j}", F.expr(entry))
-        return rows.select(
-            *(name for name in sums.columns if name not in self.terms),
-            F.expr(f"array({', '.join(f's{i} / n' for i in self.axes)}) AS mean"),
-            self._factor("l{}_{}".format),
-            F.expr(f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in self.axes)}) AS log_det"),
-        )
-
-    def _factor(self, entry: Callable[[int, int], str]) -> Column:
-        rows = (f"array({', '.join(entry(i, j) for j in range(i + 1))})" for i in self.axes)
-        return F.expr(f"array({', '.join(rows)}) AS factor")
+    bins = measured.groupBy(*keys, distance_bin).agg(_sums(size))
+    nearest_first = bins.groupBy(*keys).agg(
+        F.expr("sort_array(collect_list((bin, sums))).sums AS bins"),
+        F.expr(f"floor((sum(sums[0]) + {size} + 1) / 2) AS half"),
+    )
+    up_to_half = F.expr(
+        """aggregate(bins, transform(bins[0], value -> 0D), (taken, bin) ->
+               zip_with(taken, bin, (so_far, more) -> so_far + more * least((half - taken[0]) / bin[0], 1)))"""
+    )
+    return _estimates(nearest_first.select(*keys, up_to_half.alias("sums")), floors, 0.5)
+
+
+def _sums(size: int) -> Column:
+    """One list of the points' count, their sums, and the lower triangle of their sums of products, row by row."""
+    products = (f"point[{i}] * point[{j}]" for i in range(size) for j in range(i + 1))
+    terms = "1D", *(f"point[{i}]" for i in range(size)), *products
+    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums")
+
+
+def _estimates(rows: DataFrame, floors: Sequence[float], covered: float) -> DataFrame:
+    """Turn ``sums`` over the central share ``covered`` of a normal law into its mean, factor and log_det."""
+    size, keys = len(floors), [name for name in rows.columns if name != "sums"]
+    widening = covered / chi_square_share(chi_square_quantile(covered, size), size + 2) if covered < 1 else 1.0
+    covariance = f"{widening}D * (sums[{size + 1} + int(i * (i + 1) / 2) + j] / sums[0] - mean[i] * mean[j])"
+    least_variance = f"array({', '.join(f'{float(floor) ** 2}D' for floor in floors)})[i]"
+    dot = "aggregate(transform(line, (value, k) -> value * {}[k]), 0D, (total, term) -> total + term)".format
+    factor = f"""
+        aggregate(sequence(0, {size - 1}), CAST(array() AS array<array<double>>), (above, i) ->
+            array_append(above, aggregate(sequence(0, i), CAST(array() AS array<double>), (line, j) ->
+                array_append(line, if(j < i, ({covariance} - {dot("above[j]")}) / above[j][j],
+                                      sqrt({covariance} + {least_variance} - {dot("line")}))))))"""
+    centred = rows.selectExpr("*", f"transform(slice(sums, 2, {size}), total -> total / sums[0]) AS mean")
+    log_det = "aggregate(factor, 0D, (total, line) -> total + 2 * ln(element_at(line, -1))) AS log_det"
+    return centred.selectExpr(*keys, "mean", f"{factor} AS factor").selectExpr("*", log_det)
