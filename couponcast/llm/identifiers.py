@@ -8,7 +8,10 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
-# A candidate without an @ needs this many digits, which years, prices and version numbers lack.
+SECRET = "secret"
+# How the names end under which programs and settings keep credentials.
+CREDENTIAL_NAMES = ("password", "passwd", "secret", "token", "apikey", "accesskey", "secretkey", "privatekey")
+# A candidate that has no @ and is no key needs this many digits, which years, prices and version numbers lack.
 MIN_CANDIDATE_DIGITS = 6
 CONTEXT_CHARS = 60
 
@@ -17,6 +20,9 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# At least 20 characters of a hexadecimal or base-64 alphabet, one of them a digit.
+_KEY = re.compile(r"(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+")
+_ASSIGNED_KEY = re.compile(rf"""[:=][ \t]*+["']?({_KEY.pattern})""")
 # A run of identifier characters that holds a digit or an @, and further runs that go on with digits after a space.
 _CANDIDATE = re.compile(r"(?<![\w@.%+/()-])[A-Za-z_.%+/()-]*+[0-9@][\w@.%+/()-]*+(?: \(?[0-9][0-9./()-]*+)*+", re.ASCII)
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
@@ -54,11 +60,19 @@ def proven_spans(text: str) -> list[Span]:
     return spans
 
 
+def assigned_secrets(text: str) -> Iterator[Span]:
+    """The keys that are assigned to one of ``CREDENTIAL_NAMES``. Elsewhere, a key may as well be a checksum."""
+    for match in _ASSIGNED_KEY.finditer(text):
+        name = text[max(match.start() - CONTEXT_CHARS, 0) : match.start()].rstrip(" \t\"'")
+        if re.sub("[ _-]", "", name).lower().endswith(CREDENTIAL_NAMES):
+            yield Span(SECRET, *match.span(1))
+
+
 def mentions(text: str) -> list[Mention]:
-    """The proven spans of a text and, in the rest of it, everything else that is shaped like an identifier."""
+    """A text's proven spans and assigned secrets and, in the rest of it, all else that is shaped like an identifier."""
     if not _DIGIT_OR_AT.search(text):
         return []
-    spans = proven_spans(text)
+    spans = [*proven_spans(text), *assigned_secrets(text)]
     spans += _candidates(_blanked(text, spans))
     # Patterns are stored and shown to people, so they must not quote a neighbouring identifier.
     context = _blanked(text, spans)
@@ -100,7 +114,7 @@ def _candidates(text: str) -> Iterator[Span]:
     for match in _CANDIDATE.finditer(text):
         without_tail = match[0].rstrip("_.%+/()-")
         value = without_tail.lstrip("_.%/)-" if ")" in without_tail else "_.%/()-")
-        if len(_digits(value)) >= MIN_CANDIDATE_DIGITS or "@" in value[1:-1]:
+        if len(_digits(value)) >= MIN_CANDIDATE_DIGITS or "@" in value[1:-1] or _KEY.fullmatch(value):
             end = match.start() + len(without_tail)
             yield Span(None, end - len(value), end)
 

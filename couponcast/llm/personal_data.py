@@ -1,8 +1,9 @@
 """Personal data found by bootstrapping, after Agichtein and Gravano (*Snowball*, 2000).
 
-Identifiers that their format proves are the seeds. The words around all identifiers, proven or not, are patterns, and
-together they form a graph. A pattern is trusted if most of its distinct identifiers are believed to be of one kind; its
-other identifiers are then believed too, which may carry further patterns over the bar.
+The seeds are identifiers that their format proves, and keys that are assigned to a credential's name. The words around
+all identifiers, proven or not, are patterns, and together they form a graph. A pattern is trusted if most of its
+distinct identifiers are believed to be of one kind; its other identifiers are then believed too, which may carry
+further patterns over the bar.
 """
 
 from __future__ import annotations

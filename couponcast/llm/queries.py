@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponcast.llm import mixing
 from couponcast.llm.chat import ChatFormatter
-from couponcast.llm.identifiers import KINDS
+from couponcast.llm.identifiers import KINDS, SECRET
 from couponcast.llm.language import LanguageModel, read_vocabulary
 from couponcast.llm.near_duplicates import near_duplicate_classes
 from couponcast.llm.packing import pack_documents
@@ -71,14 +73,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those that their format proves."""
+    """Each document's spans of personal data and secrets, with counts and a digest of those that a format proves."""
     found = find_personal_data(DOCUMENTS.read(spark, data_dir)).spans()
     proven = F.filter("spans", lambda span: span["proven"])
     return found.select(
         "doc_id",
         *(F.size(_of_kind(proven, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(_listed(proven), 256).alias("base_sha256"),
-        _listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(proven, KINDS), 256).alias("base_sha256"),
+        _listed(F.col("spans"), (*KINDS, SECRET)).alias("spans"),
+        F.size(_of_kind(proven, SECRET)).cast("long").alias("n_secret"),
         (F.size("spans") - F.size(proven)).cast("long").alias("n_discovered"),
     )
 
@@ -109,7 +112,7 @@ def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: span["kind"] == kind)
 
 
-def _listed(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, by kind and then by start, joined with commas."""
-    ordered = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+def _listed(spans: Column, kinds: Sequence[str]) -> Column:
+    """The spans of ``kinds`` as ``kind:start:end``, in that order and then by start, joined with commas."""
+    ordered = F.concat(*(_of_kind(spans, kind) for kind in kinds))
     return F.array_join(F.transform(ordered, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

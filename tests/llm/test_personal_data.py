@@ -46,7 +46,7 @@ def test_proven_spans_are_those_of_the_plain_patterns(text):
     assert all(mention.value == text[mention.start : mention.end] != "" for mention in found)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", "(", "a@b.c "])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", "(", "a@b.c ", "=", "=a", ": ", "token="])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     identifiers.mentions(f"{unit * (200_000 // len(unit))} 7")
@@ -58,6 +58,43 @@ def test_patterns_never_quote_a_neighbouring_identifier():
     assert phone.patterns == ["<number> today", "dial <number>", "dial <number> today", "or dial <number>"]
 
 
+def made_up_key(number):
+    """A key that is made up for the tests and opens nothing."""
+    return f"madeUpKey{number}forTestsOnly"
+
+
+@pytest.mark.parametrize(
+    ("template", "is_secret"),
+    [
+        ('token = "{}"', True),
+        ("export CLOUD_API_KEY={}", True),
+        ("{{'db-password': '{}'}}", True),
+        ("Access key:\t{}.", True),
+        ("checksum = {}", False),
+        ("the token {} expired", False),
+        ("token\n= {}", False),
+        ("password: see-the-page-about-passwords 1", False),
+        ("token = 42", False),
+    ],
+)
+def test_only_a_key_under_a_credential_name_is_a_seed(template, is_secret):
+    found = identifiers.mentions(template.format(made_up_key(1)))
+    assert [mention.value for mention in found if mention.kind] == [made_up_key(1)] * is_secret
+
+
+def test_assigned_secrets_teach_the_other_places_of_secrets(spark):
+    # The last key holds a made-up card number, which must not leave the rest of it standing.
+    texts = {
+        **{f"token={made_up_key(number)}": "token=[SECRET]" for number in range(8)},
+        **{f"Send Bearer {made_up_key(number)} along": "Send Bearer [SECRET] along" for number in range(10)},
+        f"Fixed in commit {made_up_key(10)}": f"Fixed in commit {made_up_key(10)}",
+        "secret: madeUp4111111111111111forTests": "secret: [SECRET]",
+    }
+    rows = plain_rows(list(texts))
+    redacted = find_personal_data(documents(spark, rows)).redacted()
+    assert sorted(row[:2] for row in redacted.collect()) == [(doc_id, texts[text]) for doc_id, text, *_ in rows]
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Each text with what is left of it. ``fax`` is only trusted through numbers that ``call me on`` discovers."""
@@ -108,5 +145,7 @@ def test_the_corpus_report_lists_every_proven_span(spark, usual_data):
         spans = plain_spans(texts[row.doc_id])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        secrets = re.finditer('token = "([0-9a-f]{40})"', texts[row.doc_id] or "")
+        listed += ["secret:{}:{}".format(*match.span(1)) for match in secrets]
         assert set(listed) <= set(row.spans.split(","))
         assert +Counter({kind: row[f"n_{kind}"] for kind in identifiers.KINDS}) == Counter(span[0] for span in spans)
