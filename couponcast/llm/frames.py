@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from couponcast.session import shuffle_width, written
 
-SPACE = r"[\x20\x09-\x0D]"
-NOT_SPACE = r"[^\x20\x09-\x0D]"
+# Java tests a class of listed characters with one lookup, which is several times faster than a class of ranges.
+SPACE = f"[{string.whitespace}]"
+NOT_SPACE = f"[^{string.whitespace}]"
 # With rows of a few fixed-width fields, a table of this many takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 

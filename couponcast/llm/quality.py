@@ -5,6 +5,7 @@ Everything here is a built-in SQL function or aggregate; no Python runs on the e
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ STATISTICS = {
 # Shares are noisier in short texts. Their variance counts as twice the peers' at this many words.
 NOISY_WORDS = 30
 
+_UNUSUAL = f"[^{string.ascii_lowercase}{string.whitespace}]+"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -99,7 +102,7 @@ def text_counts(rows: DataFrame) -> DataFrame:
         frames.words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "").alias("lines"),
         # The few characters that are left are all that the counts of character classes need to read.
-        F.concat_ws("", F.regexp_extract_all(text, F.lit(r"[^a-z\x20\x09-\x0D]+"), 0)).alias("unusual"),
+        F.concat_ws("", F.regexp_extract_all(text, F.lit(_UNUSUAL), 0)).alias("unusual"),
     )
     counts = {
         "n_words": F.size("words"),
