@@ -20,6 +20,12 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A card as it is usually written: unbroken, or in four blocks, of which the first can't be a recent year.
+_WRITTEN_CARD = re.compile(
+    r"(?<!\w)(?<![0-9][.-])(?:[0-9]{13,19}|(?:2[2-7]|[3-6][0-9])[0-9]{2}(?:[ -][0-9]{4}){3})(?!\w|[.-][0-9])", re.ASCII
+)
+# A plus and as many whole blocks of digits as a phone number has room for.
+_LEADING_PHONE = re.compile(r"(?<!\w)\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?!\w|[.-][0-9])", re.ASCII)
 # At least 20 characters of a hexadecimal or base-64 alphabet, one of them a digit.
 _KEY = re.compile(r"(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+")
 _ASSIGNED_KEY = re.compile(rf"""[:=][ \t]*+["']?({_KEY.pattern})""")
@@ -39,11 +45,12 @@ class Span(NamedTuple):
 
 
 class Mention(NamedTuple):
-    """A span, what it says, and the lexical patterns that it stands in."""
+    """A span, whether its format proves it as it stands, what it says, and the lexical patterns around it."""
 
     kind: str | None
     start: int
     end: int
+    proven: bool
     value: str
     patterns: list[str]
 
@@ -68,16 +75,26 @@ def assigned_secrets(text: str) -> Iterator[Span]:
             yield Span(SECRET, *match.span(1))
 
 
+def crowded_spans(rest: str) -> list[Span]:
+    """Cards and phone numbers that ran into a neighbouring number, in a text whose proven spans are blanked."""
+    cards = [Span("card", *match.span()) for match in _WRITTEN_CARD.finditer(rest) if _is_card(match[0])]
+    return cards + [Span("phone", *match.span()) for match in _LEADING_PHONE.finditer(_blanked(rest, cards))]
+
+
 def mentions(text: str) -> list[Mention]:
     """A text's proven spans and assigned secrets and, in the rest of it, all else that is shaped like an identifier."""
     if not _DIGIT_OR_AT.search(text):
         return []
-    spans = [*proven_spans(text), *assigned_secrets(text)]
+    proven = [*proven_spans(text), *assigned_secrets(text)]
+    spans = proven + crowded_spans(_blanked(text, proven))
     spans += _candidates(_blanked(text, spans))
     # Patterns are stored and shown to people, so they must not quote a neighbouring identifier.
     context = _blanked(text, spans)
     values = (text[start:end] for _, start, end in spans)
-    return [Mention(*span, value, _patterns(context, span, _shape(value))) for span, value in zip(spans, values)]
+    return [
+        Mention(*span, place < len(proven), value, _patterns(context, span, _shape(value)))
+        for place, (span, value) in enumerate(zip(spans, values))
+    ]
 
 
 def _emails(text: str) -> Iterator[Span]:

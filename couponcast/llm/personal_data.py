@@ -1,9 +1,9 @@
 """Personal data found by bootstrapping, after Agichtein and Gravano (*Snowball*, 2000).
 
-The seeds are identifiers that their format proves, and keys that are assigned to a credential's name. The words around
-all identifiers, proven or not, are patterns, and together they form a graph. A pattern is trusted if most of its
-distinct identifiers are believed to be of one kind; its other identifiers are then believed too, which may carry
-further patterns over the bar.
+The seeds are identifiers that their format proves, as they stand or once parted from a neighbouring number, and keys
+that are assigned to a credential's name. The words around all identifiers, proven or not, are patterns, and together
+they form a graph. A pattern is trusted if most of its distinct identifiers are believed to be of one kind; its other
+identifiers are then believed too, which may carry further patterns over the bar.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ from couponcast.session import written, written_with
 # Beliefs have settled when a step discovers nothing and raises the weakest by less than this.
 TOLERANCE = 0.01
 
-_MENTIONS = "array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
-_MENTION_TYPE = pa.struct(
-    {"kind": pa.utf8(), "start": pa.int32(), "end": pa.int32(), "value": pa.utf8(), "patterns": pa.list_(pa.utf8())}
-)
+_MENTIONS = "array<struct<kind: string, start: int, end: int, proven: boolean, value: string, patterns: array<string>>>"
+_SPAN_FIELDS = {"kind": pa.utf8(), "start": pa.int32(), "end": pa.int32(), "proven": pa.bool_()}
+_MENTION_TYPE = pa.struct({**_SPAN_FIELDS, "value": pa.utf8(), "patterns": pa.list_(pa.utf8())})
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ def find_personal_data(
 
     judged = lookup(mentions, beliefs.selectExpr("instance", "kind AS believed"), ["instance"], ["key", "start"])
     kind = F.coalesce("kind", "believed")
-    span = F.struct("start", "end", kind.alias("kind"), F.isnotnull("kind").alias("proven"))
+    span = F.struct("start", "end", kind.alias("kind"), "proven")
     found = judged.where(kind.isNotNull()).groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     return Findings(docs, patterns, written(found))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 import time
 from collections import Counter
@@ -42,11 +43,11 @@ def plain_spans(text):
 @given(text=st.lists(PARTS, max_size=16).map("".join))
 def test_proven_spans_are_those_of_the_plain_patterns(text):
     found = identifiers.mentions(text)
-    assert [mention[:3] for mention in found if mention.kind] == plain_spans(text)
+    assert [mention[:3] for mention in found if mention.proven] == plain_spans(text)
     assert all(mention.value == text[mention.start : mention.end] != "" for mention in found)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", "(", "a@b.c ", "=", "=a", ": ", "token="])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", "(", "a@b.c ", "=", "=a", ": ", "token=", "4111 "])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     identifiers.mentions(f"{unit * (200_000 // len(unit))} 7")
@@ -58,6 +59,32 @@ def test_patterns_never_quote_a_neighbouring_identifier():
     assert phone.patterns == ["<number> today", "dial <number>", "dial <number> today", "or dial <number>"]
 
 
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"])
+@pytest.mark.parametrize("phone", ["+1 (555) 010-0001", "+1 555 010 0001", "+15550100001"])
+def test_neighbouring_identifiers_do_not_hide_each_other(card, phone):
+    values = [("card", card), ("phone", phone), ("ip", "192.0.2.7"), ("email", "7@example.org")]
+    for neighbours in itertools.product(values, repeat=3):
+        text = " ".join(value for _, value in neighbours)
+        found = [mention for mention in identifiers.mentions(text) if mention.kind]
+        covered = {place for mention in found for place in range(mention.start, mention.end)}
+        assert covered >= {digit.start() for digit in re.finditer("[0-9]", text)}, text
+        assert [mention[:3] for mention in found if mention.proven] == plain_spans(text)
+
+
+def test_crowded_identifiers_are_redacted_and_rows_of_other_numbers_stay(spark):
+    years = " ".join(map(str, range(1900, 2100)))
+    texts = {
+        "Pay 4111111111111111 4111111111111111 now": "Pay [CARD] [CARD] now",
+        "Seen +1 (555) 010-0001 192.0.2.177": "Seen [PHONE] [IP]",
+        "Dial +1 555 010 0002 4111111111111112": "Dial [PHONE] 4111111111111112",
+        "Ratios 0.5555555555554444 1234567": "Ratios 0.5555555555554444 1234567",
+        years: years,
+    }
+    findings = find_personal_data(documents(spark, plain_rows(list(texts))))
+    assert [row.text for row in findings.redacted().orderBy("doc_id").collect()] == list(texts.values())
+    assert [span.kind for row in findings.spans().collect() for span in row.spans if span.proven] == ["ip"]
+
+
 def made_up_key(number):
     """A key that is made up for the tests and opens nothing."""
     return f"madeUpKey{number}forTestsOnly"
