@@ -14,8 +14,8 @@ from couponcast.session import checkpointed
 from couponcast.sources.tables import Columns, ddl
 from couponcast.sources.versions import FULL, Version, VersionedFolder
 
-# Upserts are folded into a full version once they weigh half as much as the table and at least the minimum, so all
-# rewrites together stay in proportion to what was upserted. Even a tiny one weighs what opening its files costs.
+# Batches are folded into a full version once they add half the table's size to the work of a reader, and at least the
+# minimum, so all rewrites together stay in proportion to the work they save. Opening a batch counts as reading bytes.
 MIN_PENDING_BYTES = 96 * 2**20
 OPENING_COST_BYTES = 4 * 2**20
 
@@ -60,10 +60,20 @@ class Table:
         elif not self.has_batch(batch):
             self.versions.add(lambda path: self._write(rows, path), f"batch-{batch}")
 
+    def compact_if_due(self) -> None:
+        """Rewrite the table as one version if its pending batches slow readers down. Their names stay known."""
+        sizes = [self.versions.size(version) for version in self._current_versions()]
+        if len(sizes) > 1 and self._is_worth_rewriting(sizes):
+            self.replace(self.read())
+
     def read(self) -> DataFrame:
         """The table as it is now, empty before the first write. Later writes don't affect the result."""
         return self._scan(self._current_paths())
 
+    def _is_worth_rewriting(self, sizes: Sequence[int]) -> bool:
+        """Appended rows have to be read anyway, so only batches that are smaller than their opening cost count."""
+        return sum(max(OPENING_COST_BYTES - size, 0) for size in sizes) > max(MIN_PENDING_BYTES, sum(sizes) / 2)
+
     def _current_versions(self) -> Iterator[Version]:
         for version in self.versions.finished():
             yield version
@@ -103,9 +113,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: str | int | None = None) -> None:
         """Merge in ``rows``, which hold each key at most once."""
         self.append(rows, batch)
-        *upserts, base = map(self.versions.size, self._current_versions())
-        if sum(max(size, OPENING_COST_BYTES) for size in upserts) > max(MIN_PENDING_BYTES, base / 2):
-            self.replace(self.read())
+        self.compact_if_due()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -116,6 +124,11 @@ class KeyedTable(Table):
         """Like ``read``, for callers that scan the result several times: pending upserts are merged only once."""
         return checkpointed(self.read()) if len(self._current_paths()) > 1 else self.read()
 
+    def _is_worth_rewriting(self, sizes: Sequence[int]) -> bool:
+        """Every reader has to merge the upserts, so they count in full."""
+        *upserts, base = sizes
+        return sum(max(size, OPENING_COST_BYTES) for size in upserts) > max(MIN_PENDING_BYTES, base / 2)
+
     def _merged(self, paths: Sequence[str]) -> DataFrame:
         """The bulk of the table meets the changes in an anti join, so it isn't shuffled while they are few."""
         *upserts, base = paths

@@ -73,6 +73,8 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             self.store(rows, batch)
+        for table in self.targets:
+            table.compact_if_due()
 
 
 @contextmanager

@@ -76,6 +76,18 @@ def test_a_large_table_is_not_rewritten_for_a_few_small_upserts(spark, tmp_path,
     assert table.read().where("name = 'a'").collect() == [("a", 2)]
 
 
+@pytest.mark.parametrize(("opening_cost", "folders_read"), [(2**22, 1), (1, 5)])
+def test_only_small_appended_batches_are_folded_together(spark, tmp_path, monkeypatch, opening_cost, folders_read):
+    monkeypatch.setattr(stored, "OPENING_COST_BYTES", opening_cost)
+    monkeypatch.setattr(stored, "MIN_PENDING_BYTES", 2 * opening_cost)
+    table = Table(spark, tmp_path, COLUMNS)
+    for number in (0, 1, 2, 1, 3, 4, 0):
+        table.compact_if_due()
+        table.append(rows_of(spark, ("a", number)), number)
+    assert sorted(table.read().collect()) == [("a", number) for number in range(5)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders_read
+
+
 def test_a_batch_costs_the_same_after_thousands_of_others(spark, tmp_path):
     def file_system_calls(earlier):
         for number in range(1, earlier + 1):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from couponcast.features.rows import ROW_FEATURES, labelled_receipts, with_row_features
 from couponcast.models.trees import fit_regression_trees
 from couponcast.plans import streams
+from couponcast.sources import stored
 from couponcast.sources.tables import LOG_LINES, LOGGED_SCORES, OFFLINE_LOG, SCORING_RECEIPTS
 from couponcast.streaming.aggregates import CouponEntities, DailyRedemptions, UserCounts
 from couponcast.streaming.ingest import FeedLoader
@@ -63,6 +64,14 @@ def test_restarts_lose_and_repeat_nothing(spark, hostile_data, tmp_path, job, so
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_a_stream_compacts_its_tables_without_repeating_rows(spark, hostile_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MIN_PENDING_BYTES", 0)
+    folder = tmp_path / "job"
+    result = run_with_a_crash(spark, hostile_data, tmp_path / "inbox", lambda: FeedLoader(spark, folder), [LOG_LINES])
+    assert_matches_sql(result, hostile_data, streams.STREAM_INGEST_FILES_SQL)
+    assert all("-full/" in file for file in result.inputFiles())
+
+
 def test_a_batch_that_reached_only_some_tables_is_completed(spark, hostile_data, tmp_path):
     def fail(rows, batch):
         raise RuntimeError("table offline")
