@@ -42,6 +42,8 @@ STOP_WORDS = frozenset(
     y o del al con por para se no su lo como
     """.split()
 )
+# Signatures are sparse and each reaches over several words, so one edit weighs far more than among word shingles.
+THRESHOLD = 0.45
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 
@@ -64,7 +66,7 @@ class SpotSigs:
         """
         return text_function(lambda texts: self.bags(texts).as_sets(), "array<long>")(whole_text(text))
 
-    def classes(self, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    def classes(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """One row per row of ``docs`` (doc_id, text): doc_id, ``class_id``, ``kept`` and the text's ``digest``.
 
         A class is what chains of fingerprints that are at least ``threshold`` alike join, and no link is missed. Its id

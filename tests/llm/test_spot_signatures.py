@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from couponcast.llm import queries
 from couponcast.llm.overlap import jaccard
 from couponcast.llm.spot_signatures import ANCHORS, STOP_WORDS, SpotSigs
 from couponcast.sources.tables import small_table, text_columns
@@ -68,5 +69,14 @@ def test_classes_equal_those_from_all_pairs(spark):
     assert Counter(map(tuple, found)) == made_up.classes_by_all_pairs(rows, [spots(row[1]) for row in rows], 0.7)
 
 
+def test_the_corpus_query_joins_near_copies_and_nothing_else(spark, tmp_path):
+    originals = [prose(seed, 120) for seed in range(60)]
+    copies = [edited(text, 3, seed) for seed, text in enumerate(originals[:40])]
+    docs = documents(spark, plain_rows(originals + copies)).select(*made_up.COLUMNS)
+    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.same_prose_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(doc_id, doc_id % 60, doc_id < 60) for doc_id in range(100)]
+
+
 def test_no_documents_have_no_classes(spark):
     assert SpotSigs().classes(documents(spark, [])).collect() == []
