@@ -21,7 +21,7 @@ from couponcast.llm.arrays import Words, owners, scramble, string_hashes
 from couponcast.llm.bags import Bags
 from couponcast.llm.frames import whole_text
 from couponcast.llm.graph import connected_components
-from couponcast.llm.tasks import text_function
+from couponcast.llm.tasks import map_slices, text_function
 from couponcast.session import written
 
 # Articles and auxiliary verbs of English, French, German and Spanish, a line for each.
@@ -44,6 +44,12 @@ STOP_WORDS = frozenset(
 )
 # Signatures are sparse and each reaches over several words, so one edit weighs far more than among word shingles.
 THRESHOLD = 0.45
+# Anchors speak for a text if it has this many, and one in so many words. Prose has about one in eight, and fewer may
+# all stand in one footer.
+MIN_SPOTS = 8
+MAX_WORDS_PER_SPOT = 20
+# With less than this many times the anchors that it needs, a text may have a near copy with too few.
+NARROW_MARGIN = 1.5
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 
@@ -60,9 +66,9 @@ class SpotSigs:
     def fingerprint(self, text: Column | str) -> Column:
         """The multiset of a whole text's spot signatures, as a list of longs that ``overlap.jaccard`` compares.
 
-        Case and the punctuation around words are ignored, and a chain stops short at the text's end. In a text
-        without anchors every word is one, so that lists and unknown languages don't all look alike. Null, empty and
-        blank texts have the empty fingerprint.
+        Case and the punctuation around words are ignored, and a chain stops short at the text's end. An anchor with
+        an empty chain doesn't count. In a text with few anchors for its length every word is signed, so that short
+        texts, lists and unknown languages don't look alike. Null, empty and blank texts have the empty fingerprint.
         """
         return text_function(lambda texts: self.bags(texts).as_sets(), "array<long>")(whole_text(text))
 
@@ -71,39 +77,65 @@ class SpotSigs:
 
         A class is what chains of fingerprints that are at least ``threshold`` alike join, and no link is missed. Its id
         is its lowest doc_id, and that document is ``kept``. Only fingerprints of neighbouring length partitions that
-        share a rare signature are compared.
+        share a rare signature are compared. A text with barely enough anchors also takes part with every word signed,
+        so that it still meets a copy that has lost some.
 
         Texts with the empty fingerprint form one class. Null ids count as highest, and equal ids are ordered by
         digest. Repeated rows get equal results, other columns are ignored, and an empty table gives no rows.
         """
         overlap.check_threshold(threshold)
-        bag = self.fingerprint("text").alias("bag")
-        documents = written(docs.select(F.col("doc_id").cast("long"), overlap.text_digest().alias("digest"), bag))
-        texts = overlap.distinct_texts(documents, {"bag": F.expr("if(size(bag) > 0, bag, array(0L))")})
-        entries = overlap.prefix_entries(texts, threshold)
+
+        def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+            bag, spare = (bags.as_sets() for bags in self._readings(batch["text"]))
+            return batch.drop_columns("text").append_column("bag", bag).append_column("spare", spare)
+
+        digest = overlap.text_digest().alias("digest")
+        rows = docs.select(F.col("doc_id").cast("long"), digest, whole_text().alias("text"))
+        documents = written(map_slices(rows, sign, "doc_id long, digest binary, bag array<long>, spare array<long>"))
+        content = {"bag": F.expr("if(size(bag) > 0, bag, array(0L))"), "spare": F.col("spare")}
+        texts = overlap.distinct_texts(documents, content)
+        # A spare bag is a node of its own, with a negative number, that is linked to its text from the start.
+        spares = texts.where("size(spare) > 0").selectExpr("-1 - node AS node", "node AS other", "spare AS bag")
+        bags = texts.select("node", "bag").union(spares.drop("other"))
+        entries = overlap.prefix_entries(bags, threshold)
         spokes = overlap.spokes(overlap.shared_buckets(entries.where("indexed").select("bucket", "node")))
-        components = connected_components(overlap.verified(spokes, texts, threshold))
-        links = components.union(overlap.remaining_links(entries, texts, components, threshold))
+        components = connected_components(overlap.verified(spokes, bags, threshold).union(spares.drop("bag")))
+        links = components.union(overlap.remaining_links(entries, bags, components, threshold))
         return overlap.document_classes(documents, texts, connected_components(links))
 
     def bags(self, texts: pa.Array) -> Bags:
         """The spot signatures of texts without nulls."""
+        return self._readings(texts)[0]
+
+    def _readings(self, texts: pa.Array) -> tuple[Bags, Bags]:
+        """Each text's signatures, and a spare bag with those of all its words if it has barely enough anchors."""
         words = Words.of(texts)
         bare = pc.utf8_trim(pc.utf8_lower(words.distinct), _PUNCTUATION)
         hashes = string_hashes(pc.if_else(pc.equal(bare, ""), words.distinct, bare))[words.codes]
         owner = owners(words.offsets)
         is_anchor = _among(bare, self.anchors)[words.codes]
-        is_anchor |= (np.bincount(owner[is_anchor], minlength=len(texts)) == 0)[owner]
         is_content = ~_among(bare, self.anchors | self.stop_words | {""})[words.codes]
-
-        spots = np.flatnonzero(is_anchor)
-        content = np.append(np.flatnonzero(is_content), len(hashes))
-        last_passed, ends = np.cumsum(is_content)[spots] - 1, words.offsets[owner[spots] + 1]
-        signatures = hashes[spots]
-        for step in range(1, self.chain_length + 1):
-            link = content.take(last_passed + step * self.spot_distance, mode="clip")
-            signatures = np.where(link < ends, scramble(signatures) ^ hashes.take(link, mode="clip"), signatures)
-        return Bags.counting(signatures, np.searchsorted(spots, words.offsets))
+        content, last_passed = np.append(np.flatnonzero(is_content), len(hashes)), np.cumsum(is_content) - 1
+
+        def follow(spots: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+            link = content.take(last_passed[spots] + step * self.spot_distance, mode="clip")
+            return hashes.take(link, mode="clip"), link < words.offsets[owner[spots] + 1]
+
+        def signed(is_spot: np.ndarray) -> Bags:
+            spots = np.flatnonzero(is_spot)
+            signatures = hashes[spots]
+            for step in range(1, self.chain_length + 1):
+                word, in_text = follow(spots, step)
+                signatures = np.where(in_text, scramble(signatures) ^ word, signatures)
+            return Bags.counting(signatures, np.searchsorted(spots, words.offsets))
+
+        anchors = np.flatnonzero(is_anchor)
+        is_anchor[anchors] = follow(anchors, 1)[1]
+        found = np.bincount(owner[is_anchor], minlength=len(texts))
+        needed = np.maximum(np.diff(words.offsets) / MAX_WORDS_PER_SPOT, MIN_SPOTS)
+        too_few = found < needed
+        barely_enough = ~too_few & (found < NARROW_MARGIN * needed)
+        return signed(is_anchor | too_few[owner]), signed(barely_enough[owner])
 
 
 def _among(words: pa.Array, vocabulary: frozenset[str]) -> np.ndarray:
