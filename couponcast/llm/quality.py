@@ -29,8 +29,10 @@ STATISTICS = {
     "sqrt(n_stutters / n_words)": 0.05,
     "sqrt(n_dup_lines / n_lines)": 0.1,
 }
-# Shares are noisier in short texts. Their variance counts as twice the peers' at this many words.
+# Word length, capitals and punctuation vary more in short clean texts: their variance counts as twice the peers' at
+# this many words. Symbols, stutters and repeated lines are rare in clean texts of any length, and get no allowance.
 NOISY_WORDS = 30
+NOISY_AXES = (0, 2, 3)
 
 _UNUSUAL = f"[^{string.ascii_lowercase}{string.whitespace}]+"
 
@@ -70,8 +72,9 @@ class QualityRules:
         points = written(passed.select(F.explode("groups").alias("group"), "point").join(in_use, "group"))
         estimates = robust.fit_estimates(points, list(STATISTICS.values()))
 
-        judged = robust.with_distance(lookup(rows, peers, ["groups"], ["key"]), estimates, len(STATISTICS))
-        judged = judged.withColumn("distance", F.expr(f"distance * n_words / (n_words + {NOISY_WORDS})"))
+        allowance = f"sqrt(n_words / (n_words + {NOISY_WORDS}))"
+        weights = [allowance if axis in NOISY_AXES else "1" for axis in range(len(STATISTICS))]
+        judged = robust.with_distance(lookup(rows, peers, ["groups"], ["key"]), estimates, len(STATISTICS), weights)
         outlier = F.col("distance") > robust.chi_square_quantile(1 - self.tail, len(STATISTICS))
         kept = ~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False))
         return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance", "key")

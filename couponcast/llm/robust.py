@@ -65,8 +65,13 @@ def fit_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     return written(_estimates(inside.groupBy("group").agg(_sums(size)), floors, 0.975).drop("log_det"))
 
 
-def with_distance(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
-    """Add the squared Mahalanobis ``distance`` of each ``point`` from the stored estimate of its ``group``, or null."""
+def with_distance(
+    points: DataFrame, estimates: DataFrame, dimensions: int, weights: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the squared Mahalanobis ``distance`` of each ``point`` from the stored estimate of its ``group``, or null.
+
+    ``weights`` has an SQL expression for each coordinate, by which its deviation from the mean is multiplied.
+    """
     if estimates.count() <= MAX_BROADCAST_ESTIMATES:
         rows = points.join(F.broadcast(estimates), "group", "left")
     else:
@@ -75,7 +80,8 @@ def with_distance(points: DataFrame, estimates: DataFrame, dimensions: int) -> D
     names = [f"z{i}" for i in range(dimensions)]
     for i, name in enumerate(names):
         known = "".join(f" - factor[{i}][{k}] * z{k}" for k in range(i))
-        rows = rows.withColumn(name, F.expr(f"(point[{i}] - mean[{i}]{known}) / factor[{i}][{i}]"))
+        deviation = f"(point[{i}] - mean[{i}])" + (f" * ({weights[i]})" if weights else "")
+        rows = rows.withColumn(name, F.expr(f"({deviation}{known}) / factor[{i}][{i}]"))
     # Exploding one element keeps a later filter from copying the substitution, doubled at each step.
     distance = F.explode_outer(F.array(F.expr(" + ".join(f"{z} * {z}" for z in names))))
     return rows.withColumn("distance", distance).drop("mean", "factor", *names)

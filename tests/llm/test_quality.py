@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -85,6 +86,16 @@ def test_junk_goes_unless_it_is_usual_for_its_source(spark):
     assert Counter(row[:4] for row in kept.collect()) == Counter(expected)
 
 
+def test_short_junk_goes_and_short_prose_stays(spark):
+    clean = [prose(seed, 200) for seed in range(150)] + [prose(seed, 10 + seed % 10) for seed in range(150, 180)]
+    # Deliberately corrupted prose, made up for this test: 16 words, each of them doubled.
+    junk = [" ".join(f"{word} {word}" for word in words(prose(seed, 8))) for seed in range(5)]
+    # Clean texts seldom say a word twice in a row.
+    clean = [" ".join(word for word, _ in itertools.groupby(text.split(" "))) + " over." for text in clean]
+    judged = QualityRules().judge(documents(spark, plain_rows(clean + junk))).orderBy("doc_id").collect()
+    assert [row.kept for row in judged] == [True] * len(clean) + [False] * len(junk)
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_without_peers_the_base_rules_decide(spark, rows):
     judged = QualityRules().judge(documents(spark, rows)).select("doc_id", "kept", "distance").collect()
