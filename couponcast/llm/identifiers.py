@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +33,9 @@ _ASSIGNED_KEY = re.compile(rf"""[:=][ \t]*+["']?({_KEY.pattern})""")
 _CANDIDATE = re.compile(r"(?<![\w@.%+/()-])[A-Za-z_.%+/()-]*+[0-9@][\w@.%+/()-]*+(?: \(?[0-9][0-9./()-]*+)*+", re.ASCII)
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _CONTEXT_TOKEN = re.compile(r"[^\W\d]+|[^\w\s]")
+# Thai, Lao, Japanese and Chinese put no spaces between words, so each of their characters stands alone.
+_UNSPACED = "\u0e00-\u0eff\u3040-\u9fff"
+_WORD = re.compile(rf"([^\W_{_UNSPACED}]+)|[{_UNSPACED}]")
 _BLANK = "\0"
 
 
@@ -81,20 +84,53 @@ def crowded_spans(rest: str) -> list[Span]:
     return cards + [Span("phone", *match.span()) for match in _LEADING_PHONE.finditer(_blanked(rest, cards))]
 
 
-def mentions(text: str) -> list[Mention]:
-    """A text's proven spans and assigned secrets and, in the rest of it, all else that is shaped like an identifier."""
-    if not _DIGIT_OR_AT.search(text):
+def form_of(text: str) -> str:
+    """The text with each word reduced to its length and its sort: ``Kim 12 b3`` has the form ``AAA 99 xx``."""
+    return _WORD.sub(lambda match: _sort_of(match[1]) * len(match[1]) if match[1] else "·", text)
+
+
+def mentions(text: str, forms: Collection[str] = ()) -> list[Mention]:
+    """A text's proven spans and assigned secrets and, in the rest of it, all else that is shaped like an identifier.
+
+    Whole words that have one of the non-empty ``forms`` are candidates too, wherever they stand. They fill slots of
+    their own, so that a context of phone numbers doesn't claim a day of the month.
+    """
+    if not forms and not _DIGIT_OR_AT.search(text):
         return []
     proven = [*proven_spans(text), *assigned_secrets(text)]
     spans = proven + crowded_spans(_blanked(text, proven))
     spans += _candidates(_blanked(text, spans))
-    # Patterns are stored and shown to people, so they must not quote a neighbouring identifier.
-    context = _blanked(text, spans)
+    rest = _blanked(text, spans)
+    alike = sorted(set(_with_forms(text, forms)) - {span._replace(kind=None) for span in spans}) if forms else []
+    # Patterns are stored and shown to people, so they must not quote a neighbouring identifier. Candidates without a
+    # digit or an @ are mostly the ordinary words that patterns are made of.
+    context = _blanked(rest, [span for span in alike if _DIGIT_OR_AT.search(text, span.start, span.end)])
     values = (text[start:end] for _, start, end in spans)
-    return [
+    found = [
         Mention(*span, place < len(proven), value, _patterns(context, span, _shape(value)))
         for place, (span, value) in enumerate(zip(spans, values))
     ]
+    for span in alike:
+        value = text[span.start : span.end]
+        # The words around a longer identifier say nothing about a part of it.
+        is_part = _BLANK in rest[span.start : span.end]
+        found.append(Mention(*span, False, value, [] if is_part else _patterns(context, span, _short_shape(value))))
+    return found
+
+
+def _sort_of(word: str) -> str:
+    return "9" if word.isdigit() else "x" if not word.isalpha() else "A" if word[0].isupper() else "a"
+
+
+def _with_forms(text: str, forms: Collection[str]) -> Iterator[Span]:
+    """All stretches that have one of ``forms`` and split no word. They may overlap."""
+    own = form_of(text)
+    for form in forms:
+        start = -1
+        while (start := own.find(form, start + 1)) >= 0:
+            ends = start, start + len(form)
+            if not any(0 < place < len(own) and own[place - 1 : place + 1].isalnum() for place in ends):
+                yield Span(None, *ends)
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -148,6 +184,10 @@ def _shape(value: str) -> str:
     return "<address>" if "@" in value else "<code>" if any(map(str.isalpha, value)) else "<number>"
 
 
+def _short_shape(value: str) -> str:
+    return _shape(value).replace("<", "<short ") if _DIGIT_OR_AT.search(value) else "<words>"
+
+
 def _patterns(context: str, span: Span, slot: str) -> list[str]:
     """The slot with one to three tokens before it, with one on each side, and with two after it, if one is a word."""
     behind = context[max(span.start - CONTEXT_CHARS, 0) : span.start].rpartition(_BLANK)[2]

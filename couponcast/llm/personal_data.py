@@ -72,8 +72,12 @@ def find_personal_data(
     An identifier's belief is 1 for a seed, else the confidence of its best trusted pattern; the last kind in the
     alphabet wins a tie. Steps go on until the beliefs settle, or ``max_steps`` are done. A discovered identifier is
     found wherever it stands. Only hashes of identifiers are stored.
+
+    A seed is found whatever its shape, unless that would split a word, and all strings of its ``identifiers.form_of``
+    can be discovered. Null seeds are ignored, and a blank one is refused.
     """
-    scan = text_function(_scan, _MENTIONS)
+    forms = [] if seeds is None else _seed_forms(seeds.dropna(subset=["kind", "value"]))
+    scan = text_function(lambda texts: _scan(texts, forms), _MENTIONS)
     scanned = docs.select(_row_key().alias("key"), F.inline_outer(scan(frames.whole_text()))).where("start IS NOT NULL")
     mentions = written(scanned.withColumn("instance", F.xxhash64("value")).drop("value"))
     edges = written(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
@@ -116,8 +120,17 @@ def _surest(claims: DataFrame) -> DataFrame:
     return claims.groupBy("instance").agg(F.expr("max((confidence, kind)) AS best")).select("instance", "best.*")
 
 
-def _scan(texts: pa.Array) -> pa.Array:
-    return pa.array(map(identifiers.mentions, texts.to_pylist()), pa.list_(_MENTION_TYPE))
+def _seed_forms(seeds: DataFrame) -> list[str]:
+    """The seeds' distinct forms. The seeds themselves, which may be far more, stay on the executors."""
+    form = text_function(lambda values: pa.array(map(identifiers.form_of, values.to_pylist()), pa.string()), "string")
+    forms = [row[0] for row in seeds.select(form(frames.whole_text("value"))).distinct().collect()]
+    if not all(map(str.strip, forms)):
+        raise ValueError("a seed's value may not be empty or blank")
+    return forms
+
+
+def _scan(texts: pa.Array, forms: list[str]) -> pa.Array:
+    return pa.array((identifiers.mentions(text, forms) for text in texts.to_pylist()), pa.list_(_MENTION_TYPE))
 
 
 def _row_key() -> Column:

@@ -153,6 +153,29 @@ def test_contexts_discover_unseen_identifiers_step_by_step(spark, texts, as_if_l
     assert (trusted["call me on <number>"], trusted["fax : <number>"]) == ("phone", "phone")
 
 
+def test_seeds_of_any_shape_are_found_and_teach_their_like(spark):
+    given = [("member", f"AB{number}") for number in range(120, 128)]
+    given += [("name", "Jane Doe"), ("name", "山田"), ("pin", "4711"), ("password", "open!sesame")]
+    texts = {
+        **{f"Member no. AB{number} joined": "Member no. [MEMBER] joined" for number in range(120, 128)},
+        "Member no. CD456 joined": "Member no. [MEMBER] joined",
+        "See files/AB123/20240101 or AB1234 in room EF789": "See files/[MEMBER]/20240101 or AB1234 in room EF789",
+        "Dear Jane Doe, say open!sesame at Palm Bay": "Dear [NAME], say [PASSWORD] at Palm Bay",
+        "山田様の番号はAB123です": "[NAME]様の番号は[MEMBER]です",
+        "Typed 4711 in 2024": "Typed [PIN] in 2024",
+        **{f"Dial +1 555 010 00{number} now": "Dial [PHONE] now" for number in range(10, 20)},
+        "Dial 2024 now": "Dial 2024 now",
+    }
+    seeds = small_table(spark, given, text_columns("kind", "value"))
+    redacted = find_personal_data(documents(spark, plain_rows(list(texts))), seeds).redacted()
+    assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_a_blank_seed_is_refused(spark):
+    with pytest.raises(ValueError, match="blank"):
+        find_personal_data(documents(spark, []), small_table(spark, [("name", " ")], text_columns("kind", "value")))
+
+
 def test_one_step_does_not_reach_the_second_pattern(spark, texts):
     found = find_personal_data(documents(spark, plain_rows(list(texts))), max_steps=1).spans()
     spans = {row.text: row.spans for row in found.collect()}
