@@ -11,14 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from couponcast.llm.arrays import offsets_of, pack, unpack
+from couponcast.llm.arrays import offsets_of, pack, scramble, unpack
 
 # A rule takes as much room as four 16-bit symbols, so rarer pairs would save nothing.
 MIN_PAIR_COUNT = 5
 # A pass takes the pairs that are at most this many times rarer than its most frequent one.
 COUNT_SPREAD = 32
-# Passes end with the first that shortens the sequence by less than this share although no pair had to wait.
-MIN_GAIN = 0.05
 # Symbols are 16 bits wide if that leaves room for this many rules, and otherwise 32.
 MIN_ROOM = 4096
 
@@ -39,18 +37,17 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        """The grammar of a sequence of ids below 2**31."""
+        """The grammar of a sequence of ids below 2**31. Passes end when no pair pays for a rule or no rule fits."""
         first_rule = int(ids.max(initial=0)) + 1
         symbols = ids.astype(_symbol_type(first_rule))
         rules, lengths = np.empty((0, 2), symbols.dtype), np.empty(0, _LENGTH_TYPE)
         while (room := np.iinfo(symbols.dtype).max - first_rule - len(rules)) and len(symbols) > MIN_PAIR_COUNT:
-            before = len(symbols)
-            pairs, others_wait = _frequent_pairs(symbols, room)
+            pairs = _frequent_pairs(symbols, room)
+            if not len(pairs):
+                break
             symbols, added = _replace(symbols, pairs, first_rule + len(rules))
             spans = cls(first_rule, rules, lengths, symbols)._spans(added)
             rules, lengths = np.vstack([rules, added]), np.append(lengths, spans.sum(axis=1).astype(_LENGTH_TYPE))
-            if not len(added) or (not others_wait and before - len(symbols) < MIN_GAIN * before):
-                break
         return cls(first_rule, rules, lengths, symbols)
 
     @classmethod
@@ -99,16 +96,25 @@ def _pair_keys(symbols: np.ndarray) -> np.ndarray:
     return np.ndarray(len(symbols) - 1, f"<u{2 * symbols.itemsize}", symbols, strides=symbols.strides).copy()
 
 
-def _frequent_pairs(symbols: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
-    """The pairs to replace next, the most frequent first, and whether rarer ones wait for a later pass."""
-    keys = _pair_keys(symbols)
+def _frequent_pairs(symbols: np.ndarray, room: int) -> np.ndarray:
+    """The pairs to replace next, the most frequent first. Overlaps don't count, so the first always gets its rule."""
+    doubles = np.flatnonzero(symbols[1:] == symbols[:-1])
+    keys = np.delete(_pair_keys(symbols), doubles[_overlapping(doubles)])
     keys.sort()
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     counts = np.diff(starts)
     least = max(MIN_PAIR_COUNT, counts.max() // COUNT_SPREAD)
     frequent = np.flatnonzero(counts >= least)
-    chosen = frequent[np.argsort(-counts[frequent], kind="stable")[:room]]
-    return keys[starts[chosen]], least > MIN_PAIR_COUNT
+    pairs = keys[starts[frequent]]
+    # Ties go by hash. In the order of their ids, a repeated passage of rising ids would lose only one pair a pass.
+    return pairs[np.lexsort((scramble(pairs.astype(np.uint64)), -counts[frequent]))[:room]]
+
+
+def _overlapping(places: np.ndarray) -> np.ndarray:
+    """Where in the ascending ``places`` every second one of a run of neighbours stands."""
+    in_run = np.flatnonzero(np.diff(places) == 1) + 1
+    run_start = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run - 1, 0))
+    return in_run[(in_run - run_start) % 2 == 1]
 
 
 def _replace(symbols: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +123,7 @@ def _replace(symbols: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[
     own = ranks[1:-1]
     places = np.flatnonzero((own < len(pairs)) & (own <= ranks[:-2]) & (own <= ranks[2:]))
     # Neighbours only tie within a run of one symbol, where every other pair is taken.
-    in_run = np.flatnonzero(np.diff(places) == 1) + 1
-    run_start = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run - 1, 0))
-    places = np.delete(places, in_run[(in_run - run_start) % 2 == 1])
+    places = np.delete(places, _overlapping(places))
 
     chosen = own.take(places)
     # A pair that lost too many of its places to its neighbours no longer pays for a rule.

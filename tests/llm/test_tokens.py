@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from couponcast.llm import queries, tokens
-from couponcast.llm.grammar import Grammar
+from couponcast.llm.grammar import MIN_PAIR_COUNT, Grammar
 from couponcast.llm.tasks import slices
 from couponcast.llm.token_store import TokenStore
 from tests.llm.made_up import documents, odd_rows, plain_rows, prose, token_ids
@@ -82,6 +82,18 @@ def test_the_most_frequent_pair_is_replaced_first_and_rules_nest():
     assert grammar.lengths.max() >= 24 and len(grammar.symbols) < 20
 
 
+@pytest.mark.parametrize("copies", [5, 20])
+def test_a_passage_is_folded_whole_however_little_of_the_sequence_it_is(copies):
+    rng, passage = np.random.default_rng(0), np.arange(100, 300)
+    parts = [part for _ in range(copies) for part in (rng.integers(1000, 50_000, 5000), passage)]
+    ids = np.concatenate([*parts, [7] * 5]).astype(np.uint32)
+    grammar = Grammar.compress(ids)
+    symbols = grammar.symbols.tolist()
+    assert max(Counter(zip(symbols, symbols[1:])).values()) < MIN_PAIR_COUNT
+    assert grammar.lengths.max() == len(passage)
+    assert grammar.decode().tolist() == ids.tolist()
+
+
 def test_a_store_returns_every_document_in_order(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = plain_rows([prose(seed, 150) for seed in range(80)])[::-1] + odd_rows()
