@@ -88,8 +88,8 @@ def test_junk_goes_unless_it_is_usual_for_its_source(spark):
 
 def test_short_junk_goes_and_short_prose_stays(spark):
     clean = [prose(seed, 200) for seed in range(150)] + [prose(seed, 10 + seed % 10) for seed in range(150, 180)]
-    # Deliberately corrupted prose, made up for this test: 16 words, each of them doubled.
-    junk = [" ".join(f"{word} {word}" for word in words(prose(seed, 8))) for seed in range(5)]
+    # Deliberately corrupted prose, made up for this test: eight words, every second one doubled.
+    junk = [" ".join(np.repeat(words(prose(seed, 8)), [1, 2] * 4)) for seed in range(5)]
     # Clean texts seldom say a word twice in a row.
     clean = [" ".join(word for word, _ in itertools.groupby(text.split(" "))) + " over." for text in clean]
     judged = QualityRules().judge(documents(spark, plain_rows(clean + junk))).orderBy("doc_id").collect()
