@@ -25,14 +25,20 @@ HOT_KEYS_PER_PARTITION = 4
 SHARDS_PER_PARTITION = 16
 # Sampled rows expected for a key that is just hot: enough to size it within about 10%.
 SAMPLED_ROWS_PER_HOT_KEY = 100
+# A task may sort its rows several times over, so a large table gets more partitions rather than fuller ones.
+ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the frequent values of ``keys``, grouped by the number of shards each is cut into."""
+    """Hashes of the frequent values of ``keys``, grouped by the number of shards each is cut into.
+
+    ``partitions`` is how many the table needs for none to hold much more than ``ROWS_PER_PARTITION``.
+    """
 
     keys: tuple[str, ...]
     hashes_by_shards: Mapping[int, Sequence[int]]
+    partitions: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_shards)
@@ -54,6 +60,12 @@ class HotKeys:
         """The row's shard. It follows from the row's own values, so a retried task sends it to the same place."""
         return F.pmod(F.hash(*spread_by), self.shards)
 
+    def divide(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Shuffle the table's rows into partitions of bounded size. Spark chooses their number for a small table."""
+        spark = rows.sparkSession
+        is_small = self.partitions <= min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+        return rows.repartition(*by) if is_small else rows.repartition(self.partitions, *by)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Values of ``keys``, null included, that would make one shuffle partition much larger than the rest.
@@ -65,7 +77,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
     """``find_hot_keys`` for several keys of one table, from one count and one sample."""
-    total, width = rows.count(), shuffle_width(rows.sparkSession)
+    total = rows.count()
+    partitions = max(math.ceil(total / ROWS_PER_PARTITION), 1)
+    width = max(shuffle_width(rows.sparkSession), partitions)
     hashes_by_shards = [defaultdict(list) for _ in key_sets]
     if total >= MIN_HOT_ROWS:
         hot_rows = max(MIN_HOT_ROWS, total / (HOT_KEYS_PER_PARTITION * width))
@@ -76,4 +90,4 @@ def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) ->
         for index, key_hash, sampled in frequent.collect():
             needed = SHARDS_PER_PARTITION * width * sampled / (share * total)
             hashes_by_shards[index][2 ** math.ceil(math.log2(needed))].append(key_hash)
-    return [HotKeys(tuple(keys), dict(found)) for keys, found in zip(key_sets, hashes_by_shards)]
+    return [HotKeys(tuple(keys), dict(found), partitions) for keys, found in zip(key_sets, hashes_by_shards)]

@@ -47,7 +47,7 @@ def with_group_aggregates(rows: DataFrame, owner: HotKeys, spread_by: Sequence[s
     Ordinary owners are shuffled once, and all windows run on that partitioning. A frequent owner would fill one task
     that way, so its rows are cut into shards by ``spread_by``, and each shard is sent the results that it needs.
     """
-    ordinary = (rows.where(~owner.is_hot) if owner else rows).repartition(*owner.keys)
+    ordinary = owner.divide(rows.where(~owner.is_hot) if owner else rows, owner.keys)
     for step in steps:
         direct = {
             name: spec.merge(spec.value).over(spec.frame([*owner.keys, *spec.within])) for name, spec in step.items()
@@ -57,7 +57,7 @@ def with_group_aggregates(rows: DataFrame, owner: HotKeys, spread_by: Sequence[s
         return ordinary
     sharded = rows.where(owner.is_hot).withColumn(SHARD, owner.shard(spread_by))
     for step in steps:
-        sharded = _deliver(sharded, _shard_results(sharded, owner.keys, step), [*owner.keys, SHARD], step)
+        sharded = _deliver(sharded, _shard_results(sharded, owner.keys, step), owner, step)
     return ordinary.unionByName(sharded.drop(SHARD))
 
 
@@ -81,9 +81,10 @@ def _shard_results(rows: DataFrame, owner: Sequence[str], step: Step) -> DataFra
     return partial.withColumns(merged)
 
 
-def _deliver(rows: DataFrame, results: DataFrame, shard: Sequence[str], step: Step) -> DataFrame:
+def _deliver(rows: DataFrame, results: DataFrame, owner: HotKeys, step: Step) -> DataFrame:
     """Shuffle the results in among the rows and copy each across its cell: one shuffle in place of a join per cell."""
-    mixed = rows.unionByName(results, allowMissingColumns=True).repartition(*shard)
+    shard = [*owner.keys, SHARD]
+    mixed = owner.divide(rows.unionByName(results, allowMissingColumns=True), shard)
     copies = {name: F.max(name).over(Window.partitionBy(*shard, *spec.cell)) for name, spec in step.items()}
     return _add_windows(mixed, shard, step, copies).where(F.col(_CELL).isNull()).drop(_CELL)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from couponcast.features.counts import with_user_counts
+from couponcast.operators import skew
 from couponcast.operators.joins import lookup
 from couponcast.operators.ordering import with_row_number
 from couponcast.operators.skew import find_hot_keys
@@ -26,6 +27,13 @@ def lopsided(spark, configure):
     return spark.range(ROWS).select(F.col("id").alias("row_id"), *fields)
 
 
+def even_log(spark, count):
+    """A made-up combined log in which every user has four rows and every coupon two."""
+    ids = f"string(id % {count // 4}) AS user_id", "string(id div 2) AS coupon_id", "string(id div 10) AS merchant_id"
+    terms = "'20:5' AS discount_rate", "'1' AS distance", "'20240302' AS date_received", "string(null) AS date_used"
+    return spark.range(count).selectExpr("'train' AS split", "id AS row_id", *ids, *terms)
+
+
 def test_only_the_frequent_key_is_hot(lopsided):
     hot = find_hot_keys(lopsided, ["user_id"])
     assert lopsided.where(hot.is_hot).select("user_id").distinct().collect() == [(None,)]
@@ -47,6 +55,15 @@ def test_counts_spread_a_group_of_copies(lopsided):
     assert largest_partition_share(counted) < 0.2
 
 
+@pytest.mark.parametrize("count", [4000, 12_000])
+def test_a_larger_log_gets_more_partitions_for_its_counts(spark, configure, monkeypatch, count):
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 1000)
+    counted = with_user_counts(even_log(spark, count))
+    assert counted.groupBy("user_rows").count().collect() == [(4, count)]
+    assert largest_partition_share(counted) * count < 1300
+
+
 def test_numbering_spreads_ids_that_crowd_together(lopsided):
     crowded = lopsided.select(F.when(F.col("row_id") == 0, -(2**62)).otherwise(F.col("row_id")).alias("row_id"))
     assert largest_partition_share(with_row_number(crowded, ["row_id"], "row_no")) < 0.3
