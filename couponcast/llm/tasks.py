@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponcast.session import new_run_folder
+from couponcast.shipping import supply_library
 
 # Working arrays are some tens of times larger than their text, so Spark's batches are cut further.
 SLICE_BYTES = 2**21
 SLICE_ROWS = 1000
 
-_LIBRARY = __name__.partition(".")[0]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Consecutive stretches of at most ``max_rows`` texts and ``max_bytes``. A longer text is one stretch, whole."""
@@ -66,32 +57,3 @@ def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callabl
 
     supply_library(SparkSession.active())
     return F.arrow_udf(each_slice, return_type)
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable on present and future executors, through an archive in the shared folder."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for name, source in _sources(resources.files(_LIBRARY), _LIBRARY):
-            files.writestr(name, source)
-    path = f"{new_run_folder(spark, _LIBRARY)}.zip"
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = file_system.create(target, False)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(target).toString())
-    _supplied.add(context)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
