@@ -1,7 +1,8 @@
 """Re-Pair compression of one sequence of ids (Larsson and Moffat, *Off-line dictionary-based compression*, 2000).
 
 Frequent pairs of neighbouring symbols are replaced by new symbols again and again. One pass replaces many pairs at
-once, and where two overlap the more frequent wins, as it would if they were replaced one at a time.
+once, and where two overlap the more frequent wins, as it would if they were replaced one at a time. Replacing never
+makes two neighbours more frequent, so stretches without a frequent pair are final, and later passes skip them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ MIN_PAIR_COUNT = 5
 COUNT_SPREAD = 32
 # Symbols are 16 bits wide if that leaves room for this many rules, and otherwise 32.
 MIN_ROOM = 4096
+# Final stretches are set aside once fewer than this share of the neighbours are frequent pairs.
+MIN_OPEN_SHARE = 0.2
 
 _LENGTH_TYPE = np.dtype("<u4")
 
@@ -41,14 +44,20 @@ class Grammar:
         first_rule = int(ids.max(initial=0)) + 1
         symbols = ids.astype(_symbol_type(first_rule))
         rules, lengths = np.empty((0, 2), symbols.dtype), np.empty(0, _LENGTH_TYPE)
-        while (room := np.iinfo(symbols.dtype).max - first_rule - len(rules)) and len(symbols) > MIN_PAIR_COUNT:
-            pairs = _frequent_pairs(symbols, room)
+        gap = _gap(symbols)
+        final, places = np.full_like(symbols, gap), np.arange(len(ids), dtype=np.min_scalar_type(len(ids)))
+        while (room := gap - first_rule - len(rules)) and len(symbols) > MIN_PAIR_COUNT:
+            pairs, counts = _frequent_pairs(symbols)
             if not len(pairs):
                 break
-            symbols, added = _replace(symbols, pairs, first_rule + len(rules))
+            if counts.sum() < MIN_OPEN_SHARE * len(symbols):
+                symbols, places = _set_aside(symbols, places, pairs, final)
+            symbols, stays, added = _replace(symbols, _leading(pairs, counts)[:room], first_rule + len(rules))
+            places = places.take(stays)
             spans = cls(first_rule, rules, lengths, symbols)._spans(added)
             rules, lengths = np.vstack([rules, added]), np.append(lengths, spans.sum(axis=1).astype(_LENGTH_TYPE))
-        return cls(first_rule, rules, lengths, symbols)
+        final[places[symbols != gap]] = symbols[symbols != gap]
+        return cls(first_rule, rules, lengths, final.compress(final != gap))
 
     @classmethod
     def from_bytes(cls, first_rule: int, rules: bytes, lengths: bytes, symbols: bytes) -> Grammar:
@@ -91,23 +100,50 @@ def _symbol_type(first_rule: int) -> np.dtype:
     return np.dtype("<u2" if first_rule + MIN_ROOM < 2**16 else "<u4")
 
 
+def _gap(symbols: np.ndarray) -> int:
+    """The symbol that stands for a stretch that was set aside. No id or rule has it."""
+    return np.iinfo(symbols.dtype).max
+
+
 def _pair_keys(symbols: np.ndarray) -> np.ndarray:
     """Each symbol and its successor as one integer of twice the width."""
     return np.ndarray(len(symbols) - 1, f"<u{2 * symbols.itemsize}", symbols, strides=symbols.strides).copy()
 
 
-def _frequent_pairs(symbols: np.ndarray, room: int) -> np.ndarray:
-    """The pairs to replace next, the most frequent first. Overlaps don't count, so the first always gets its rule."""
-    doubles = np.flatnonzero(symbols[1:] == symbols[:-1])
-    keys = np.delete(_pair_keys(symbols), doubles[_overlapping(doubles)])
+def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that would pay for a rule, and their counts. Overlaps don't count, so the commonest always gets one."""
+    doubles, is_symbol = np.flatnonzero(symbols[1:] == symbols[:-1]), symbols != _gap(symbols)
+    counted = is_symbol[1:] & is_symbol[:-1]
+    counted[doubles[_overlapping(doubles)]] = False
+    keys = _pair_keys(symbols)[counted]
     keys.sort()
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-    counts = np.diff(starts)
-    least = max(MIN_PAIR_COUNT, counts.max() // COUNT_SPREAD)
-    frequent = np.flatnonzero(counts >= least)
-    pairs = keys[starts[frequent]]
+    # Leaving out the first few of each pair leaves out the many rare pairs altogether.
+    later = keys[MIN_PAIR_COUNT - 1 :]
+    later = later[later == keys[: len(later)]]
+    starts = np.flatnonzero(np.diff(later, prepend=~later[:1]))
+    return later[starts], np.diff(starts, append=len(later)) + MIN_PAIR_COUNT - 1
+
+
+def _leading(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The pairs to replace next, the most frequent first."""
+    leads = counts >= counts.max() // COUNT_SPREAD
     # Ties go by hash. In the order of their ids, a repeated passage of rising ids would lose only one pair a pass.
-    return pairs[np.lexsort((scramble(pairs.astype(np.uint64)), -counts[frequent]))[:room]]
+    return pairs[leads][np.lexsort((scramble(pairs[leads].astype(np.uint64)), -counts[leads]))]
+
+
+def _set_aside(
+    symbols: np.ndarray, places: np.ndarray, pairs: np.ndarray, final: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move symbols that are in none of ``pairs`` to their ``places`` in ``final``; returns the rest, with gaps."""
+    slot_bits, gap = len(pairs).bit_length() + 6, _gap(symbols)
+    table = np.zeros(2**slot_bits, bool)
+    table[_slots(pairs, slot_bits)] = True
+    may_pair = np.pad(table.take(_slots(_pair_keys(symbols), slot_bits)), 1)
+    is_open = may_pair[1:] | may_pair[:-1]
+    moved = np.flatnonzero(~is_open & (symbols != gap))
+    final[places.take(moved)] = symbols.take(moved)
+    stays = np.flatnonzero(is_open | np.roll(is_open, 1))
+    return np.where(is_open.take(stays), symbols.take(stays), gap), places.take(stays)
 
 
 def _overlapping(places: np.ndarray) -> np.ndarray:
@@ -117,8 +153,8 @@ def _overlapping(places: np.ndarray) -> np.ndarray:
     return in_run[(in_run - run_start) % 2 == 1]
 
 
-def _replace(symbols: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence with ``pairs`` replaced by symbols from ``next_symbol`` on, and the rules that were put to use."""
+def _replace(symbols: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequence with ``pairs`` replaced by symbols from ``next_symbol`` on, its old places, and the rules used."""
     ranks = np.pad(_ranks(_pair_keys(symbols), pairs), 1, constant_values=len(pairs))
     own = ranks[1:-1]
     places = np.flatnonzero((own < len(pairs)) & (own <= ranks[:-2]) & (own <= ranks[2:]))
@@ -133,16 +169,21 @@ def _replace(symbols: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[
     replaced, stays = symbols.copy(), np.ones(len(symbols), bool)
     replaced[places] = (next_symbol + np.cumsum(used) - 1).astype(symbols.dtype).take(chosen)
     stays[1:][places] = False
-    return replaced.compress(stays), pairs[used].view(symbols.dtype).reshape(-1, 2)
+    stays = np.flatnonzero(stays)
+    return replaced.take(stays), stays, pairs[used].view(symbols.dtype).reshape(-1, 2)
 
 
 def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Each key's position in ``pairs``, or ``len(pairs)``. Of two pairs with one hash, the rarer has to wait."""
-    key_bits, slot_bits = 8 * keys.itemsize, len(pairs).bit_length() + 5
-    multiplier = (0x9E3779B97F4A7C15 >> (64 - key_bits)) | 1
+    slot_bits = len(pairs).bit_length() + 5
     table = np.full(2**slot_bits, len(pairs), np.min_scalar_type(len(pairs)))
-    slots, firsts = np.unique((pairs * multiplier) >> (key_bits - slot_bits), return_index=True)
+    slots, firsts = np.unique(_slots(pairs, slot_bits), return_index=True)
     table[slots] = firsts
-    ranks = table.take((keys * multiplier) >> (key_bits - slot_bits))
+    ranks = table.take(_slots(keys, slot_bits))
     strangers = np.append(pairs, pairs.dtype.type(0)).take(ranks) != keys
     return np.maximum(ranks, strangers * table.dtype.type(len(pairs)))
+
+
+def _slots(keys: np.ndarray, slot_bits: int) -> np.ndarray:
+    key_bits = 8 * keys.itemsize
+    return (keys * ((0x9E3779B97F4A7C15 >> (64 - key_bits)) | 1)) >> (key_bits - slot_bits)
