@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -145,3 +146,17 @@ def _close(got: object, wanted: object, tolerance: float) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
+
+
+def counted_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many tasks Spark runs for ``action``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(None, map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}))
+    return sum(stage.numCompletedTasks for stage in stages)
