@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 from unittest import mock
 
@@ -38,3 +39,22 @@ def test_carried_rows_keep_their_places_and_only_two_rounds_are_cached(spark):
             assert [rows for rows in rounds if rows.storageLevel.useMemory] == rounds[1:][-2:]
     assert not any(rows.storageLevel.useMemory for rows in rounds)
     assert arrangement(rounds[-1]) == arrangement(first.withColumn("total", F.lit(count)))
+
+
+def test_the_holdout_is_measured_beside_the_rounds_that_are_due_anyway(spark):
+    rows = spark.range(200).selectExpr("id AS row_id", "id % 7 AS x", "int(id % 7 > 3) AS target")
+    fitted, all_fitted = [], threading.Event()
+
+    def fit(learner, steps):
+        fitted.append(training.fit_in_turn(learner, steps))
+        if len(fitted) == 6:
+            all_fitted.set()
+        return fitted[-1]
+
+    def slow_areas(scored, models, *_):
+        assert all_fitted.wait(120)
+        return dict.fromkeys(models, 0.5)
+
+    with mock.patch.multiple(boosting, fit_in_turn=fit, model_roc_areas=(areas := mock.Mock(side_effect=slow_areas))):
+        model = boosting.fit_classifier(rows, rows, ["x"], replace(TINY.classifier, rounds=20, patience=5))
+    assert (len(fitted), model.holdout_curve, areas.call_count) == (6, [0.5] * 6, 2)
